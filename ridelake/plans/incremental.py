@@ -1,0 +1,131 @@
+"""Incremental ingestion: each newly landed trip file is ingested exactly once.
+
+Files are taken in landing order (modification time, then name). Each file
+goes through three steps, and a stop at any point is repaired by running the
+job again:
+
+1. stage: the file's enriched rows are written to its own staging folder
+   (overwrite, so a retry replaces a half-written stage); Spark's ``_SUCCESS``
+   marker says the stage is complete and it is never rewritten after that;
+2. publish: each staged data file is renamed into the dataset under a name
+   derived from the source file and the staged file, skipping names already
+   there, so repeating the step after a stop neither loses nor doubles rows;
+3. commit: the file name is appended to the commit log, and committed files
+   are skipped by later runs.
+
+De-duplication is per file, as if each file were ingested alone.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+from ridelake.plans.ingest import enriched_from_raw
+from ridelake.sinks import parquet
+from ridelake.sources import files
+
+COMMIT_LOG_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("path", StringType()), StructField("committed_at", TimestampType())]
+)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def landed_files(spark: SparkSession, folder: str) -> list[tuple[int, str, str]]:
+    """``(modification time, name, path)`` of the ``*.csv`` files directly in ``folder``, oldest first."""
+    fs, root = _fs(spark, folder)
+    out = []
+    for s in fs.listStatus(root):
+        name = s.getPath().getName()
+        if s.isFile() and name.endswith(".csv"):
+            out.append((s.getModificationTime(), name, s.getPath().toString()))
+    return sorted(out)
+
+
+def committed_files(spark: SparkSession, state_dir: str) -> set[str]:
+    log = f"{state_dir.rstrip('/')}/committed_files"
+    if not _exists(spark, log):
+        return set()
+    return {r.file_name for r in spark.read.schema(COMMIT_LOG_SCHEMA).parquet(log).select("file_name").collect()}
+
+
+def _stem(name: str) -> str:
+    return re.sub(r"[^A-Za-z0-9_.-]", "_", name)
+
+
+def _publish(spark: SparkSession, stage: str, dataset: str, stem: str) -> None:
+    fs, stage_root = _fs(spark, stage)
+    it = fs.listFiles(stage_root, True)
+    root_path = stage_root.toUri().getPath().rstrip("/")
+    while it.hasNext():
+        status = it.next()
+        src = status.getPath()
+        name = src.getName()
+        if not name.endswith(".parquet") or name.startswith((".", "_")):
+            continue
+        rel_dir = src.getParent().toUri().getPath()[len(root_path):].strip("/")
+        target_dir = f"{dataset.rstrip('/')}/{rel_dir}" if rel_dir else dataset.rstrip("/")
+        target = f"{target_dir}/{stem}-{name}"
+        _, tdir = _fs(spark, target_dir)
+        fs.mkdirs(tdir)
+        _, tpath = _fs(spark, target)
+        if not fs.exists(tpath) and not fs.rename(src, tpath):
+            raise RuntimeError(f"could not publish {src} to {target}")
+
+
+def _commit(spark: SparkSession, state_dir: str, name: str, path: str) -> None:
+    row = [(name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    spark.createDataFrame(row, COMMIT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{state_dir.rstrip('/')}/committed_files"
+    )
+
+
+def ingest_new_files(
+    spark: SparkSession,
+    input_dir: str,
+    zones: DataFrame,
+    output_dir: str,
+    state_dir: str,
+    partition_by: list[str] | tuple[str, ...] = ("date",),
+    max_files: int | None = None,
+) -> str:
+    """Ingest the landed files not yet committed, oldest first; return the dataset path.
+
+    ``zones`` is the zone dimension. ``max_files`` bounds the files taken in
+    this run (the rest wait for the next run).
+    """
+    cols = parquet.parse_partition_columns(list(partition_by))
+    dataset = parquet.dataset_path(output_dir, cols)
+    done = committed_files(spark, state_dir)
+    pending = [(name, path) for _, name, path in landed_files(spark, input_dir) if name not in done]
+    if max_files is not None:
+        pending = pending[:max_files]
+    for name, path in pending:
+        stem = _stem(name)
+        stage = f"{state_dir.rstrip('/')}/staging/{stem}"
+        if not _exists(spark, f"{stage}/_SUCCESS"):
+            raw = files.read_trip_csv_files(spark, [path], strict=True)
+            rows = parquet.repartition_by_columns(enriched_from_raw(raw, zones), cols)
+            rows.write.mode("overwrite").partitionBy(*cols).parquet(stage)
+        _publish(spark, stage, dataset, stem)
+        _commit(spark, state_dir, name, path)
+    return dataset
+
+
+def compacted_copy(spark: SparkSession, dataset: str, target_rows_per_file: int = 1_000_000) -> str:
+    """Compact a date-partitioned dataset into a new folder; returns its path."""
+    return parquet.compact_partitioned(spark, dataset, ["date"], target_rows_per_file)
+

@@ -120,13 +120,13 @@ def compact_partitioned(
     very large partition is written by several tasks in parallel.
     """
     data = read_partitioned(spark, path, schema)
-    counts = data.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = [f"_key{i}" for i in range(len(partition_by))]
+    counts = data.groupBy(*[F.col(c).alias(k) for c, k in zip(partition_by, keys)]).agg(F.count(F.lit(1)).alias("_rows"))
     files = counts.select(
-        *partition_by, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).alias("_files")
-    )
-    keyed = data.join(maybe_broadcast(files), [data[c].eqNullSafe(files[c]) for c in partition_by], "left").select(
-        *[data[c] for c in data.columns], files["_files"]
+        *keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).alias("_files")
     )
+    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
+    keyed = data.join(maybe_broadcast(files), cond, "left").drop(*keys)
     bucket = F.pmod(F.xxhash64(*data.columns), F.col("_files"))
     target = f"{path.rstrip('/')}.compacted-{uuid.uuid4().hex[:12]}"
     (
