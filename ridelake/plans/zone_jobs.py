@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridelake.functions.parsing import trim_spaces
+from ridelake.operators import geometry as G
 from ridelake.operators import zones as Z
 from ridelake.plans import sql_text as S
 from ridelake.sources import tables
@@ -94,3 +97,89 @@ SELECT * FROM (
   FROM o FULL OUTER JOIN n ON o.location_id IS NOT DISTINCT FROM n.location_id)
 WHERE change_type IS NOT NULL
 """
+
+
+def zone_geometry_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices, bounding box, planar area and perimeter of each zone object."""
+    return G.zone_geometry_stats(_latest_features(spark, folder))
+
+
+_RING_AREA = (
+    "(abs(list_sum(list_transform(range(len(r)), lambda i: "
+    "r[i + 1][1] * r[(i + 1) % len(r) + 1][2] - r[(i + 1) % len(r) + 1][1] * r[i + 1][2]))) / 2)"
+)
+_RING_LENGTH = (
+    "list_sum(list_transform(range(len(r)), lambda i: "
+    "sqrt(pow(r[(i + 1) % len(r) + 1][1] - r[i + 1][1], 2) + pow(r[(i + 1) % len(r) + 1][2] - r[i + 1][2], 2))))"
+)
+
+ZONE_GEOMETRY_STATS_SQL = f"""
+WITH o AS (SELECT DISTINCT trim(f.properties.location_id, ' ') AS location_id, trim(f.properties.objectid, ' ') AS objectid,
+    f.geometry.coordinates AS c FROM (SELECT unnest(features) AS f FROM {S.LATEST_DOC})),
+m AS (SELECT location_id, objectid,
+    list_sum(list_transform(flatten(c), lambda r: len(r) - CASE WHEN len(r) > 1 AND r[1] = r[len(r)] THEN 1 ELSE 0 END)) AS n_vertices,
+    list_min(list_transform(flatten(flatten(c)), lambda p: p[1])) AS min_lon,
+    list_max(list_transform(flatten(flatten(c)), lambda p: p[1])) AS max_lon,
+    list_min(list_transform(flatten(flatten(c)), lambda p: p[2])) AS min_lat,
+    list_max(list_transform(flatten(flatten(c)), lambda p: p[2])) AS max_lat,
+    list_sum(list_transform(c, lambda poly: list_transform([poly[1]], lambda r: {_RING_AREA})[1]
+        - coalesce(list_sum(list_transform(poly[2:], lambda r: {_RING_AREA})), 0))) AS area,
+    list_sum(list_transform(flatten(c), lambda r: {_RING_LENGTH})) AS perimeter
+  FROM o)
+SELECT location_id, objectid, CAST(sum(n_vertices) AS BIGINT) AS n_vertices, min(min_lon) AS min_lon, max(max_lon) AS max_lon,
+  min(min_lat) AS min_lat, max(max_lat) AS max_lat, sum(area) AS area, sum(perimeter) AS perimeter
+FROM m GROUP BY location_id, objectid
+"""
+
+
+def zone_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of zones whose polygons share at least one exact vertex."""
+    return G.shared_vertex_pairs(G.zone_positions(_latest_features(spark, folder)))
+
+
+_POSITIONS = f"""pos AS (SELECT DISTINCT location_id, p[1] AS lon, p[2] AS lat FROM (
+    SELECT trim(f.properties.location_id, ' ') AS location_id, unnest(flatten(flatten(f.geometry.coordinates))) AS p
+    FROM (SELECT unnest(features) AS f FROM {S.LATEST_DOC})))"""
+
+ZONE_ADJACENCY_SQL = f"""
+WITH {_POSITIONS}
+SELECT a.location_id AS location_a, b.location_id AS location_b, CAST(count(*) AS BIGINT) AS shared_vertices
+FROM pos a JOIN pos b ON a.lon = b.lon AND a.lat = b.lat
+WHERE (try_cast(a.location_id AS BIGINT), a.location_id) < (try_cast(b.location_id AS BIGINT), b.location_id)
+GROUP BY ALL
+"""
+
+
+def borough_zone_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone with the smallest zone id of its connected area of touching, same-borough zones."""
+    features = _latest_features(spark, folder)
+    positions = G.zone_positions(features)
+    nodes = features.select(
+        trim_spaces(F.col("feature.properties.location_id")).alias("id"),
+        trim_spaces(F.col("feature.properties.borough")).alias("borough"),
+    ).groupBy("id").agg(F.min("borough").alias("borough"))
+    pairs = G.shared_vertex_pairs(positions)
+    na = nodes.select(F.col("id").alias("location_a"), F.col("borough").alias("borough_a"))
+    nb = nodes.select(F.col("id").alias("location_b"), F.col("borough").alias("borough_b"))
+    edges = (
+        pairs.join(na, "location_a")
+        .join(nb, "location_b")
+        .where(F.col("borough_a").eqNullSafe(F.col("borough_b")))
+        .select(F.col("location_a").alias("src"), F.col("location_b").alias("dst"))
+    )
+    labels = G.connected_components(spark, nodes.select("id"), edges)
+    return nodes.join(labels, "id").select(F.col("id").alias("location_id"), "borough", "component")
+
+
+BOROUGH_ZONE_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_POSITIONS},
+nodes AS (SELECT trim(f.properties.location_id, ' ') AS id, min(trim(f.properties.borough, ' ')) AS borough
+  FROM (SELECT unnest(features) AS f FROM {S.LATEST_DOC}) GROUP BY 1),
+edges AS (SELECT DISTINCT a.location_id AS src, b.location_id AS dst FROM pos a JOIN pos b ON a.lon = b.lon AND a.lat = b.lat
+  JOIN nodes na ON na.id = a.location_id JOIN nodes nb ON nb.id = b.location_id
+  WHERE a.location_id <> b.location_id AND na.borough IS NOT DISTINCT FROM nb.borough),
+reach(src, dst) AS (SELECT id, id FROM nodes UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
+SELECT n.id AS location_id, n.borough,
+  arg_min(r.dst, (try_cast(r.dst AS BIGINT), r.dst)) AS component
+FROM nodes n JOIN reach r ON r.src = n.id GROUP BY n.id, n.borough
+"""
