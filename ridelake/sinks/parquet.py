@@ -115,9 +115,9 @@ def compact_partitioned(
     The compacted copy is written to a new sibling folder whose path is
     returned, so readers of the old path never see a half-rewritten
     partition; switching readers over is one pointer change. Each partition
-    value gets ``ceil(rows / target_rows_per_file)`` files: rows are spread
-    over that many buckets by hash, and one task writes each bucket, so a
-    very large partition is written by several tasks in parallel.
+    value is spread over ``ceil(rows / target_rows_per_file)`` buckets so a
+    very large partition is written by several tasks in parallel, and no
+    file holds more than ``target_rows_per_file`` rows.
     """
     data = read_partitioned(spark, path, schema)
     keys = [f"_key{i}" for i in range(len(partition_by))]
@@ -127,13 +127,16 @@ def compact_partitioned(
     )
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
     keyed = data.join(maybe_broadcast(files), cond, "left").drop(*keys)
-    bucket = F.pmod(F.xxhash64(*data.columns), F.col("_files"))
+    # Spread rows by their position in the scan (stable for a given set of
+    # files), so even identical rows can go to different writer tasks.
+    bucket = F.pmod(F.monotonically_increasing_id(), F.col("_files"))
     target = f"{path.rstrip('/')}.compacted-{uuid.uuid4().hex[:12]}"
     (
         keyed.withColumn("_bucket", bucket)
         .repartition(*partition_by, "_bucket")
         .drop("_bucket", "_files")
         .write.mode("errorifexists")
+        .option("maxRecordsPerFile", target_rows_per_file)
         .partitionBy(*partition_by)
         .parquet(target)
     )
