@@ -120,3 +120,41 @@ def reprocess_date_range(
     """
     enriched = build_enriched(spark, opts).where(F.col("date").between(first_date, last_date))
     parquet.replace_partitions(enriched, dataset, ["date"])
+
+
+def parse_args(argv: list[str] | None = None) -> IngestOptions:
+    """Command-line options of the ingestion job."""
+    import argparse
+
+    p = argparse.ArgumentParser(prog="ridelake", description="Ingest trip CSV files into partitioned Parquet.")
+    p.add_argument("--input-dir", required=True, help="folder (any Hadoop URI) holding the CSV and GeoJSON files")
+    p.add_argument("--output-dir", required=True, help="folder under which trips_by_<columns> is written")
+    p.add_argument("--zones-file", required=True, help="zone GeoJSON file name inside --input-dir")
+    which = p.add_mutually_exclusive_group(required=True)
+    which.add_argument("--trips-file", help="one trip CSV file name inside --input-dir")
+    which.add_argument("--load-all", action="store_true", help="read every *.csv directly in --input-dir")
+    p.add_argument("--partition-by", default="date", help="comma-separated partition columns (default: date)")
+    p.add_argument("--overwrite", action="store_true", help="replace the whole dataset instead of appending")
+    p.add_argument("--limit", type=int, default=None, help="take at most this many raw rows (trial runs)")
+    p.add_argument("--detect-time-layout", action="store_true", help="read month-first files as month first")
+    a = p.parse_args(argv)
+    return IngestOptions(
+        input_dir=a.input_dir,
+        output_dir=a.output_dir,
+        zones_file=a.zones_file,
+        trips_file=a.trips_file,
+        load_all=a.load_all,
+        partition_by=a.partition_by,
+        overwrite=a.overwrite,
+        limit=a.limit,
+        detect_time_layout=a.detect_time_layout,
+    )
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the ingestion with the active (or a new) Spark session; errors propagate as a failed run."""
+    opts = parse_args(argv)
+    spark = SparkSession.builder.appName("ridelake-ingest").getOrCreate()
+    path = ingest_trips(spark, opts)
+    print(path)
+    return 0

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that the tests run next to each job.
+"""Shared pieces of the DuckDB statements that state what each job returns.
 
 The statements read the landing tables as views named ``trip_records``,
 ``trip_files`` and ``zone_documents``. They are written from the rules the

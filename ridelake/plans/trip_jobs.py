@@ -1,8 +1,8 @@
 """Jobs over the raw trip rows of a landing folder: cleaning, typing and checks.
 
 Each job takes a Spark session and the folder holding the landing tables and
-returns a DataFrame; nothing is collected. Next to each job is its DuckDB
-reference statement (``*_SQL``), which the tests compare it with.
+returns a DataFrame; nothing is collected. Next to each job is a DuckDB
+statement (``*_SQL``) of the rows it must return, which the tests compare it with.
 """
 
 from __future__ import annotations

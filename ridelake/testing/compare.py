@@ -3,7 +3,7 @@
 Values are normalized before comparison: decimals by value, floats to ten
 significant digits (NaN equal to NaN), timestamps as naive UTC wall clocks,
 and arrays element-wise. Used by the test-suite to check each job against its
-DuckDB reference statement.
+DuckDB statement of expected rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every job that has a reference statement returns the same rows as DuckDB.
+"""Every job that has a DuckDB statement of its rows returns exactly those rows.
 
 A job ``name`` in a ``ridelake.plans`` module is paired with the constant
 ``NAME_SQL`` in the same module. Results are compared as multisets after
@@ -32,12 +32,12 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_every_module_has_reference_statements():
+def test_jobs_have_expected_statements():
     assert len(PAIRS) >= 50
 
 
 @pytest.mark.parametrize("job, sql", PAIRS)
-def test_job_matches_reference_sql(spark, small_tables, job, sql):
+def test_job_matches_expected_sql(spark, small_tables, job, sql):
     got = normalize_rows(spark_rows(job(spark, small_tables)))
     want = normalize_rows(duckdb_over(small_tables).execute(sql).fetchall())
     assert got == want, diff(got, want)
@@ -47,7 +47,7 @@ def test_job_matches_reference_sql(spark, small_tables, job, sql):
     "job, sql",
     [p for p in PAIRS if p.id.split(".")[1] in {"clean_trips", "trip_quality_report", "enrich_both", "zone_version_diff"}],
 )
-def test_job_matches_reference_sql_on_larger_tables(spark, data_dir, job, sql):
+def test_job_matches_expected_sql_on_larger_tables(spark, data_dir, job, sql):
     folder = f"{data_dir}/sf0.01"
     got = normalize_rows(spark_rows(job(spark, folder)))
     want = normalize_rows(duckdb_over(folder).execute(sql).fetchall())
