@@ -23,6 +23,10 @@ from ridelake.schemas import ESSENTIAL_COLUMNS, RAW_TRIP_COLUMNS
 
 MIN_DURATION_SECONDS = 60
 
+# Columns holding the parsed pickup and dropoff times while rows are checked.
+PICKUP_TIME = "_pickup_time"
+DROPOFF_TIME = "_dropoff_time"
+
 # Rule names in the order they are checked; the first failing one is the
 # reason a row is rejected.
 RULE_ORDER = ["missing_essential", "passenger_count", "trip_distance", "fare_amount", "duration"]
@@ -44,21 +48,48 @@ def positive_fare() -> Column:
     return F.coalesce(cast_money("fare_amount") > 0, F.lit(False))
 
 
-def long_enough(layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS) -> Column:
-    seconds = duration_seconds(
-        parse_trip_time("tpep_pickup_datetime", layout), parse_trip_time("tpep_dropoff_datetime", layout)
-    )
-    return F.coalesce(seconds > min_seconds, F.lit(False))
+Times = tuple[Column, Column]
+
+
+def parsed_times(layout: str | Column = DAY_FIRST) -> Times:
+    """Pickup and dropoff times parsed from the raw text."""
+    return parse_trip_time("tpep_pickup_datetime", layout), parse_trip_time("tpep_dropoff_datetime", layout)
+
+
+def with_parsed_times(raw: DataFrame, layout: str | Column = DAY_FIRST) -> DataFrame:
+    """Add the parsed pickup and dropoff times as ``_pickup_time`` and ``_dropoff_time``.
+
+    Both the validity rules and the typed projection need these times.
+    Catalyst would otherwise copy the parsing expression into the filter and
+    again into the projection, so each text would be parsed twice. A
+    one-row ``inline`` generator produces the two columns once per row, and
+    later expressions refer to its output instead of repeating the parse.
+    """
+    pickup, dropoff = parsed_times(layout)
+    return raw.select("*", F.inline(F.array(F.struct(pickup.alias(PICKUP_TIME), dropoff.alias(DROPOFF_TIME)))))
+
+
+def long_enough(
+    layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS, times: Times | None = None
+) -> Column:
+    pickup, dropoff = times or parsed_times(layout)
+    return F.coalesce(duration_seconds(pickup, dropoff) > min_seconds, F.lit(False))
+
 
+def rules(
+    layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS, times: Times | None = None
+) -> dict[str, Column]:
+    """The five validity rules by name, in checking order.
 
-def rules(layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS) -> dict[str, Column]:
-    """The five validity rules by name, in checking order."""
+    ``times`` are already parsed pickup and dropoff columns (see
+    ``with_parsed_times``); by default they are parsed from the text.
+    """
     return {
         "missing_essential": has_essentials(),
         "passenger_count": positive_passenger_count(),
         "trip_distance": nonzero_trip_distance(),
         "fare_amount": positive_fare(),
-        "duration": long_enough(layout, min_seconds),
+        "duration": long_enough(layout, min_seconds, times),
     }
 
 
@@ -69,14 +100,18 @@ def _all(conditions: list[Column]) -> Column:
     return out
 
 
-def is_clean(layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS) -> Column:
-    return _all(list(rules(layout, min_seconds).values()))
+def is_clean(
+    layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS, times: Times | None = None
+) -> Column:
+    return _all(list(rules(layout, min_seconds, times).values()))
 
 
-def first_failed_rule(layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS) -> Column:
+def first_failed_rule(
+    layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS, times: Times | None = None
+) -> Column:
     """Name of the first rule a row breaks, NULL for a clean row."""
     out = None
-    for name, ok in rules(layout, min_seconds).items():
+    for name, ok in rules(layout, min_seconds, times).items():
         out = F.when(~ok, F.lit(name)) if out is None else out.when(~ok, F.lit(name))
     return out
 
@@ -102,9 +137,15 @@ def filter_min_duration(raw: DataFrame, layout: str | Column = DAY_FIRST, min_se
     return raw.where(long_enough(layout, min_seconds))
 
 
+def parsed() -> Times:
+    """The columns added by ``with_parsed_times``."""
+    return F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
+
+
 def clean_trips(raw: DataFrame, layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS) -> DataFrame:
     """Rows passing all five rules; columns stay raw text and repeats are kept."""
-    return raw.where(is_clean(layout, min_seconds))
+    checked = with_parsed_times(raw, layout).where(is_clean(layout, min_seconds, parsed()))
+    return checked.drop(PICKUP_TIME, DROPOFF_TIME)
 
 
 def quarantine_invalid_trips(
@@ -118,7 +159,8 @@ def quarantine_invalid_trips(
     if keep is None:
         keep = RAW_TRIP_COLUMNS + (["source_file"] if "source_file" in raw.columns else [])
     return (
-        raw.select(*keep, first_failed_rule(layout).alias("reject_reason"))
+        with_parsed_times(raw, layout)
+        .select(*keep, first_failed_rule(layout, times=parsed()).alias("reject_reason"))
         .where(F.col("reject_reason").isNotNull())
     )
 

@@ -5,25 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.parsing import (
-    DAY_FIRST,
-    cast_distance,
-    cast_money,
-    cast_passenger_count,
-    date_key_from_text,
-    parse_trip_time,
-)
-from ridelake.operators.cleaning import clean_trips
+from ridelake.functions.parsing import DAY_FIRST, MONTH_FIRST, cast_distance, cast_money, cast_passenger_count
+from ridelake.operators import cleaning as C
 from ridelake.schemas import MONEY_COLUMNS, TYPED_TRIP_COLUMNS, TYPED_TRIP_SCHEMA
 
 
-def typed_columns(layout: str | Column = DAY_FIRST) -> list[Column]:
-    """The 18 typed trip columns as expressions over the raw text columns."""
+def typed_columns(layout: str | Column = DAY_FIRST, times: C.Times | None = None) -> list[Column]:
+    """The 18 typed trip columns as expressions over the raw text columns.
+
+    ``times`` are already parsed pickup and dropoff columns; by default the
+    times are parsed here.
+    """
+    pickup, dropoff = times or C.parsed_times(layout)
     return [
-        date_key_from_text("tpep_pickup_datetime", layout).alias("date"),
+        _date_key(pickup, layout).alias("date"),
         F.col("VendorID").alias("vendor_id"),
-        parse_trip_time("tpep_pickup_datetime", layout).alias("pickup_timestamp"),
-        parse_trip_time("tpep_dropoff_datetime", layout).alias("dropoff_timestamp"),
+        pickup.alias("pickup_timestamp"),
+        dropoff.alias("dropoff_timestamp"),
         cast_passenger_count("passenger_count").alias("passenger_count"),
         cast_distance("trip_distance").alias("trip_distance"),
         F.col("RatecodeID").alias("ratecode_id"),
@@ -34,6 +32,19 @@ def typed_columns(layout: str | Column = DAY_FIRST) -> list[Column]:
     ] + [cast_money(c).alias(c) for c in MONEY_COLUMNS]
 
 
+def _date_key(pickup: Column, layout: str | Column) -> Column:
+    # The time is a wall clock in the zone it was read in, so its day is the
+    # day written in the text; take those digits where the time parsed.
+    s = F.col("tpep_pickup_datetime")
+    if isinstance(layout, str):
+        day, month = (s.substr(1, 2), s.substr(4, 2)) if layout == DAY_FIRST else (s.substr(4, 2), s.substr(1, 2))
+    else:
+        month_first = layout == F.lit(MONTH_FIRST)
+        day = F.when(month_first, s.substr(4, 2)).otherwise(s.substr(1, 2))
+        month = F.when(month_first, s.substr(1, 2)).otherwise(s.substr(4, 2))
+    return F.when(pickup.isNotNull(), F.concat(s.substr(7, 4), month, day))
+
+
 def type_trips(clean: DataFrame, layout: str | Column = DAY_FIRST, carry: list[str] | None = None) -> DataFrame:
     """Turn clean raw rows into the fixed typed schema, one row per input row.
 
@@ -87,6 +98,15 @@ def duplicate_trip_report(typed: DataFrame) -> DataFrame:
     )
 
 
+def typed_clean_trips(raw: DataFrame, layout: str | Column = DAY_FIRST, carry: list[str] | None = None) -> DataFrame:
+    """Clean raw rows in the typed schema, parsing each time text once.
+
+    The same rows and values as ``type_trips(clean_trips(raw))``.
+    """
+    checked = C.with_parsed_times(raw, layout).where(C.is_clean(layout, times=C.parsed()))
+    return checked.select(*typed_columns(layout, C.parsed()), *(carry or []))
+
+
 def distinct_clean_trips(raw: DataFrame, layout: str | Column = DAY_FIRST) -> DataFrame:
     """Clean, type and de-duplicate raw trip rows: the trip fact table."""
-    return dedup_trips(type_trips(clean_trips(raw, layout), layout))
+    return dedup_trips(typed_clean_trips(raw, layout))

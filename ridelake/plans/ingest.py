@@ -84,7 +84,7 @@ def with_detected_layout(raw: DataFrame) -> DataFrame:
 
 def enriched_from_raw(raw: DataFrame, zones: DataFrame, layout: str | Column = DAY_FIRST) -> DataFrame:
     """Clean, type, de-duplicate and enrich raw trip rows."""
-    fact = T.dedup_trips(T.type_trips(C.clean_trips(raw, layout), layout))
+    fact = T.distinct_clean_trips(raw, layout)
     return E.enrich_both(fact, zones)
 
 

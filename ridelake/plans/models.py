@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import parsing as P
-from ridelake.operators import cleaning as C
 from ridelake.operators import trips as T
 from ridelake.operators import zones as Z
 from ridelake.operators.enrich import maybe_broadcast
@@ -141,7 +140,7 @@ def pickup_demand_forecast(spark: SparkSession, folder: str, weeks: int = HISTOR
     """
     raw = with_detected_layout(tables.trip_records(spark, folder))
     layout = F.col("time_layout")
-    fact = T.dedup_trips(T.type_trips(C.clean_trips(raw, layout), layout)).select(
+    fact = T.distinct_clean_trips(raw, layout).select(
         "pickup_location_id", _hour_start(F.col("pickup_timestamp")).alias("hour_start")
     )
     daily = fact.groupBy(F.to_date(P.utc_wall_clock("hour_start")).alias("day")).agg(F.count(F.lit(1)).alias("trips"))

@@ -90,9 +90,9 @@ def trip_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     aggregation folds those groups into one row per file.
     """
     raw = tables.trip_records(spark, folder)
-    with_reason = raw.select("*", C.first_failed_rule().alias("reason"))
+    with_reason = C.with_parsed_times(raw).select("*", C.first_failed_rule(times=C.parsed()).alias("reason"))
     kept_values = [
-        F.when(F.col("reason").isNull(), expr).alias(f"v{i}") for i, expr in enumerate(T.typed_columns())
+        F.when(F.col("reason").isNull(), expr).alias(f"v{i}") for i, expr in enumerate(T.typed_columns(times=C.parsed()))
     ]
     value_names = [f"v{i}" for i in range(len(kept_values))]
     grouped = (
@@ -203,7 +203,7 @@ CAST_TRIP_MEASURES_SQL = (
 
 def type_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw rows in the fixed 18-column typed schema, repeats kept."""
-    return T.type_trips(C.clean_trips(tables.trip_records(spark, folder)))
+    return T.typed_clean_trips(tables.trip_records(spark, folder))
 
 
 TYPE_TRIPS_SQL = f"SELECT {S.typed_select()} FROM trip_records WHERE {S.clean_where()}"
@@ -211,7 +211,7 @@ TYPE_TRIPS_SQL = f"SELECT {S.typed_select()} FROM trip_records WHERE {S.clean_wh
 
 def conform_trip_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows bound to the fixed schema, values unchanged."""
-    return T.conform_trip_schema(T.type_trips(C.clean_trips(tables.trip_records(spark, folder))))
+    return T.conform_trip_schema(T.typed_clean_trips(tables.trip_records(spark, folder)))
 
 
 CONFORM_TRIP_SCHEMA_SQL = TYPE_TRIPS_SQL
@@ -227,7 +227,7 @@ DEDUP_TRIPS_SQL = f"WITH {S.FACT_CTE} SELECT * FROM fact"
 
 def duplicate_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Typed trips that occur more than once, with how often."""
-    return T.duplicate_trip_report(T.type_trips(C.clean_trips(tables.trip_records(spark, folder))))
+    return T.duplicate_trip_report(T.typed_clean_trips(tables.trip_records(spark, folder)))
 
 
 DUPLICATE_TRIP_REPORT_SQL = (
@@ -358,7 +358,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def late_trip_arrivals(spark: SparkSession, folder: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per pickup day: typed rows, rows whose file landed over 35 days after pickup, largest delay."""
-    typed = T.type_trips(C.clean_trips(tables.trip_records(spark, folder)), carry=["source_file"])
+    typed = T.typed_clean_trips(tables.trip_records(spark, folder), carry=["source_file"])
     files = maybe_broadcast(tables.trip_files(spark, folder).select(F.col("file_name").alias("source_file"), "landed_at"))
     delay = F.unix_micros("landed_at") - F.unix_micros("pickup_timestamp")
     return (
