@@ -118,7 +118,7 @@ def ingest_new_files(
         stage = f"{state_dir.rstrip('/')}/staging/{stem}"
         if not _exists(spark, f"{stage}/_SUCCESS"):
             raw = files.read_trip_csv_files(spark, [path], strict=True)
-            rows = parquet.repartition_by_columns(enriched_from_raw(raw, zones), cols)
+            rows = enriched_from_raw(raw, zones).hint("rebalance", *cols)
             rows.write.mode("overwrite").partitionBy(*cols).parquet(stage)
         _publish(spark, stage, dataset, stem)
         _commit(spark, state_dir, name, path)

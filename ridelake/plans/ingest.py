@@ -32,7 +32,9 @@ class IngestOptions:
     ``trips_paths`` (explicit file paths) or ``load_all`` (every ``*.csv``
     directly in ``input_dir``) selects the trip input. ``partition_by`` is a
     list or a comma-separated string; names are trimmed. ``limit`` of None or
-    0 or less means no limit.
+    0 or less means no limit. ``regroup`` is passed to
+    ``sinks.parquet.write_partitioned`` (``"repartition"`` for one file per
+    folder).
     """
 
     input_dir: str
@@ -46,6 +48,7 @@ class IngestOptions:
     limit: int | None = None
     time_layout: str = DAY_FIRST
     detect_time_layout: bool = False
+    regroup: str | None = "rebalance"
 
 
 def _join(folder: str, name: str) -> str:
@@ -105,7 +108,7 @@ def ingest_trips(spark: SparkSession, opts: IngestOptions) -> str:
     """
     cols = parquet.parse_partition_columns(opts.partition_by)
     enriched = build_enriched(spark, opts)
-    return parquet.write_partitioned(enriched, opts.output_dir, cols, overwrite=opts.overwrite)
+    return parquet.write_partitioned(enriched, opts.output_dir, cols, overwrite=opts.overwrite, regroup=opts.regroup)
 
 
 def reprocess_date_range(
@@ -137,6 +140,7 @@ def parse_args(argv: list[str] | None = None) -> IngestOptions:
     p.add_argument("--overwrite", action="store_true", help="replace the whole dataset instead of appending")
     p.add_argument("--limit", type=int, default=None, help="take at most this many raw rows (trial runs)")
     p.add_argument("--detect-time-layout", action="store_true", help="read month-first files as month first")
+    p.add_argument("--one-file-per-folder", action="store_true", help="write each partition value from one task")
     a = p.parse_args(argv)
     return IngestOptions(
         input_dir=a.input_dir,
@@ -148,6 +152,7 @@ def parse_args(argv: list[str] | None = None) -> IngestOptions:
         overwrite=a.overwrite,
         limit=a.limit,
         detect_time_layout=a.detect_time_layout,
+        regroup="repartition" if a.one_file_per_folder else "rebalance",
     )
 
 

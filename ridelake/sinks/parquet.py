@@ -52,14 +52,21 @@ def write_partitioned(
     output_dir: str,
     partition_by: str | list[str] = ("date",),
     overwrite: bool = False,
-    regroup: str | None = "repartition",
+    regroup: str | None = "rebalance",
 ) -> str:
     """Write ``df`` as a partitioned Parquet dataset and return its path.
 
     ``overwrite=False`` appends files and removes nothing. ``overwrite=True``
     replaces the whole dataset, every earlier partition included, even when
-    ``df`` is empty. ``regroup`` is ``"repartition"`` (one file per value
-    folder), ``"rebalance"`` (adaptive, skew-tolerant) or ``None``.
+    ``df`` is empty.
+
+    ``regroup`` says how rows meet their writer tasks before the write:
+    ``"rebalance"`` (default) hashes on the partition columns and lets
+    adaptive execution split a large value over several tasks of the
+    advisory size and merge small ones, so a day holding a large share of
+    the data does not land in one task; ``"repartition"`` keeps every value
+    in exactly one task (one file per folder, however large); ``None``
+    writes the rows where they are.
     """
     cols = parse_partition_columns(partition_by)
     missing = [c for c in cols if c not in df.columns]
@@ -86,7 +93,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     overwrite), so a date range can be recomputed in place.
     """
     (
-        repartition_by_columns(df, partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
