@@ -77,8 +77,8 @@ def enrich_pickup_as_of_zone_version(spark: SparkSession, folder: str) -> DataFr
 
 ENRICH_PICKUP_AS_OF_ZONE_VERSION_SQL = f"""
 WITH {S.FACT_CTE},
-docs AS (SELECT *, published_at AS valid_from,
-    lead(published_at) OVER (ORDER BY published_at, doc_id) AS valid_to FROM zone_documents),
+docs AS (SELECT *, timezone('UTC', published_at) AS valid_from,
+    timezone('UTC', lead(published_at) OVER (ORDER BY published_at, doc_id)) AS valid_to FROM zone_documents),
 vz AS (SELECT DISTINCT * FROM ({S.zone_rows_sql('docs', 'doc_id, valid_from, valid_to, ')}))
 SELECT t.*, z.borough AS pickup_borough, z.zone AS pickup_zone, z.shape_area AS pickup_shape_area,
   z.shape_leng AS pickup_shape_leng
