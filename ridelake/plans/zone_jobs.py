@@ -9,6 +9,7 @@ from ridelake.functions.parsing import trim_spaces
 from ridelake.operators import geometry as G
 from ridelake.operators import zones as Z
 from ridelake.plans import sql_text as S
+from ridelake.schemas import ZONE_COLUMNS
 from ridelake.sources import tables
 
 
@@ -16,6 +17,40 @@ def _latest_features(spark: SparkSession, folder: str) -> DataFrame:
     return Z.explode_features(Z.latest_document(tables.zone_documents(spark, folder)))
 
 
+def explode_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per feature of the latest document: its type, properties and geometry."""
+    return _latest_features(spark, folder).select(
+        F.col("feature.type").alias("feature_type"),
+        F.col("feature.properties").alias("properties"),
+        F.col("feature.geometry").alias("geometry"),
+    )
+
+
+EXPLODE_FEATURES_SQL = (
+    "SELECT f.type AS feature_type, f.properties AS properties, f.geometry AS geometry "
+    f"FROM (SELECT unnest(features) AS f FROM {S.LATEST_DOC})"
+)
+
+
+def zone_dimension_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct normalized zones of every document with the interval it was in force.
+
+    A document is in force from its ``published_at`` until the next one is
+    published; ``valid_to`` is NULL for the newest.
+    """
+    return Z.zone_dimension_versions(tables.zone_documents(spark, folder)).select(
+        "valid_from", "valid_to", *ZONE_COLUMNS
+    )
+
+
+ZONE_DIMENSION_VERSIONS_SQL = f"""
+WITH docs AS (SELECT *, timezone('UTC', published_at) AS valid_from,
+    timezone('UTC', lead(published_at) OVER (ORDER BY published_at, doc_id)) AS valid_to FROM zone_documents)
+SELECT valid_from, valid_to, borough, location_id, objectid, shape_area, shape_leng, zone
+FROM (SELECT DISTINCT * FROM ({S.zone_rows_sql('docs', 'doc_id, valid_from, valid_to, ')}))
+"""
+
+
 def flatten_zone_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Properties of every feature of the latest document, untouched."""
     return Z.flatten_zone_properties(_latest_features(spark, folder))

@@ -2,7 +2,7 @@
 
 Values are normalized before comparison: decimals by value, floats to ten
 significant digits (NaN equal to NaN), timestamps as naive UTC wall clocks,
-and arrays element-wise. Used by the test-suite to check each job against its
+arrays element-wise and structs by field name. Used by the test-suite to check each job against its
 DuckDB statement of expected rows.
 """
 
@@ -13,7 +13,7 @@ import math
 from collections import Counter
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 def _norm(v):
@@ -35,6 +35,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", v.isoformat())
+    if isinstance(v, Row):
+        return ("map", tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
