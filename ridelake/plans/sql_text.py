@@ -121,6 +121,4 @@ def enriched_sql(fact: str = "fact") -> str:
         "LEFT JOIN dim d ON t.dropoff_location_id = d.location_id"
     )
 
-
-MINUTES = "((epoch(dropoff_timestamp) - epoch(pickup_timestamp)) / 60.0)"
 EARNINGS = "(fare_amount + coalesce(tip_amount, 0))"

@@ -15,7 +15,7 @@ from ridelake.operators import cleaning as C
 from ridelake.operators import trips as T
 from ridelake.operators.enrich import maybe_broadcast
 from ridelake.plans import sql_text as S
-from ridelake.schemas import MONEY_COLUMNS, RAW_TRIP_COLUMNS, TYPED_TRIP_COLUMNS
+from ridelake.schemas import MONEY_COLUMNS, RAW_TRIP_COLUMNS
 from ridelake.sources import tables
 
 # ---------------------------------------------------------------- filters
@@ -421,6 +421,3 @@ SELECT file_name, list_filter(req, lambda x: NOT list_contains(names, x)) AS mis
 FROM p
 """
 
-
-# Typed trip columns as a SQL list, for statements that restate them.
-TYPED_COLUMNS_SQL = ", ".join(TYPED_TRIP_COLUMNS)
