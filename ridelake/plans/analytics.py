@@ -1,5 +1,10 @@
 """Reports over the distinct clean trips.
 
+Each report ``name_of(fact[, names])`` is a DataFrame function over a trip
+fact table (distinct typed trips, for example one written once by the
+ingestion and read back with date partition pruning) and the zone-name
+lookup; ``name(spark, folder)`` builds both from the landing tables.
+
 Reports that group by zone or borough first aggregate by location id, which
 collapses the trips map-side, and only then join the small one-row-per-id
 zone lookup. So a hot pickup zone costs one partial aggregate per task and
@@ -28,26 +33,33 @@ def _earnings() -> Column:
     return F.col("fare_amount") + F.coalesce(F.col("tip_amount"), F.lit(0))
 
 
-def _lookup(spark: SparkSession, folder: str, role: str = "pickup") -> DataFrame:
-    """Per exact location id, the zone and borough names for ``role``."""
-    lookup = Z.zone_lookup(zone_dimension(spark, folder))
-    return maybe_broadcast(
-        lookup.select(
-            F.col("location_id").alias(f"{role}_location_id"),
-            F.col("zone").alias(f"{role}_zone"),
-            F.col("borough").alias(f"{role}_borough"),
-        )
+def zone_names(dimension: DataFrame) -> DataFrame:
+    """One row per exact location id with its smallest zone and borough text.
+
+    Broadcast after a size check; every report joins it onto per-id rows.
+    """
+    return maybe_broadcast(Z.zone_lookup(dimension))
+
+
+def _role(names: DataFrame, role: str = "pickup") -> DataFrame:
+    return names.select(
+        F.col("location_id").alias(f"{role}_location_id"),
+        F.col("zone").alias(f"{role}_zone"),
+        F.col("borough").alias(f"{role}_borough"),
     )
 
 
+def _fact_and_names(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return trip_fact(spark, folder), zone_names(zone_dimension(spark, folder))
+
+
 # ------------------------------------------------------------ per day
 
 
-def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+def daily_trip_summary_of(fact: DataFrame) -> DataFrame:
     """Per pickup day: trips, passengers, distance, fares, tips, totals and mean distance."""
     return (
-        trip_fact(spark, folder)
-        .groupBy("date")
+        fact.groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.sum("passenger_count").cast("bigint").alias("passengers"),
@@ -62,6 +74,10 @@ def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_trip_summary_of(trip_fact(spark, folder))
+
+
 DAILY_TRIP_SUMMARY_SQL = f"""
 WITH {S.FACT_CTE}
 SELECT date, CAST(count(*) AS BIGINT) AS trips, CAST(sum(passenger_count) AS BIGINT) AS passengers,
@@ -78,9 +94,13 @@ def _share_of_day(df: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("share", F.col("trips") / day_total.cast("double"))
 
 
-def vendor_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_daily_share_of(fact: DataFrame) -> DataFrame:
     """Per pickup day and vendor: trips and the vendor's share of the day."""
-    return _share_of_day(trip_fact(spark, folder), "vendor_id")
+    return _share_of_day(fact, "vendor_id")
+
+
+def vendor_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    return vendor_daily_share_of(trip_fact(spark, folder))
 
 
 VENDOR_DAILY_SHARE_SQL = f"""
@@ -89,9 +109,13 @@ SELECT *, trips / sum(trips) OVER (PARTITION BY date) AS share FROM c
 """
 
 
-def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def passenger_count_distribution_of(fact: DataFrame) -> DataFrame:
     """Per pickup day and passenger count: trips and share of the day."""
-    return _share_of_day(trip_fact(spark, folder), "passenger_count")
+    return _share_of_day(fact, "passenger_count")
+
+
+def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return passenger_count_distribution_of(trip_fact(spark, folder))
 
 
 PASSENGER_COUNT_DISTRIBUTION_SQL = f"""
@@ -100,12 +124,11 @@ SELECT *, trips / sum(trips) OVER (PARTITION BY date) AS share FROM c
 """
 
 
-def payment_type_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
+def payment_type_tip_rates_of(fact: DataFrame) -> DataFrame:
     """Per payment type: trips, tipped trips and tips as a fraction of fares."""
     both = F.col("tip_amount").isNotNull() & F.col("fare_amount").isNotNull()
     return (
-        trip_fact(spark, folder)
-        .groupBy("payment_type")
+        fact.groupBy("payment_type")
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.count(F.when(F.col("tip_amount") > 0, 1)).alias("tipped_trips"),
@@ -117,6 +140,10 @@ def payment_type_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def payment_type_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_type_tip_rates_of(trip_fact(spark, folder))
+
+
 PAYMENT_TYPE_TIP_RATES_SQL = f"""
 WITH {S.FACT_CTE}
 SELECT payment_type, CAST(count(*) AS BIGINT) AS trips, CAST(count(*) FILTER (WHERE tip_amount > 0) AS BIGINT) AS tipped_trips,
@@ -126,14 +153,18 @@ FROM fact GROUP BY payment_type
 """
 
 
-def rolling_7day_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_7day_zone_trips_of(fact: DataFrame) -> DataFrame:
     """Per pickup id and day: trips that day and over that day and the six before it."""
-    daily = trip_fact(spark, folder).groupBy("pickup_location_id", "date").agg(F.count(F.lit(1)).alias("trips"))
+    daily = fact.groupBy("pickup_location_id", "date").agg(F.count(F.lit(1)).alias("trips"))
     day = F.unix_date(F.to_date("date", "yyyyMMdd"))
     trailing = Window.partitionBy("pickup_location_id").orderBy(day).rangeBetween(-6, 0)
     return daily.withColumn("trips_7d", F.sum("trips").over(trailing))
 
 
+def rolling_7day_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return rolling_7day_zone_trips_of(trip_fact(spark, folder))
+
+
 ROLLING_7DAY_ZONE_TRIPS_SQL = f"""
 WITH {S.FACT_CTE},
 d AS (SELECT pickup_location_id, date, CAST(count(*) AS BIGINT) AS trips,
@@ -146,11 +177,10 @@ FROM d
 # ---------------------------------------------------- per zone and hour
 
 
-def hourly_zone_earnings(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_zone_earnings_of(fact: DataFrame) -> DataFrame:
     """Per pickup id and hour of day: trips, mean total and earnings per minute."""
     return (
-        trip_fact(spark, folder)
-        .groupBy("pickup_location_id", P.utc_hour("pickup_timestamp").alias("hour"))
+        fact.groupBy("pickup_location_id", P.utc_hour("pickup_timestamp").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.try_divide(F.sum("total_amount").cast("double"), F.count("total_amount").cast("double")).alias("avg_total"),
@@ -162,6 +192,10 @@ def hourly_zone_earnings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hourly_zone_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    return hourly_zone_earnings_of(trip_fact(spark, folder))
+
+
 HOURLY_ZONE_EARNINGS_SQL = f"""
 WITH {S.FACT_CTE}
 SELECT pickup_location_id, CAST(hour(pickup_timestamp) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips,
@@ -173,11 +207,10 @@ FROM fact GROUP BY ALL
 MIN_TRIPS_FOR_SUGGESTION = 30
 
 
-def suggest_pickup_zone_by_hour(spark: SparkSession, folder: str, min_trips: int = MIN_TRIPS_FOR_SUGGESTION) -> DataFrame:
+def suggest_pickup_zone_by_hour_of(fact: DataFrame, names: DataFrame, min_trips: int = MIN_TRIPS_FOR_SUGGESTION) -> DataFrame:
     """Per hour of day, the zoned pickup id with the most earnings per driving minute."""
     per_id = (
-        trip_fact(spark, folder)
-        .groupBy(P.utc_hour("pickup_timestamp").alias("hour"), "pickup_location_id")
+        fact.groupBy(P.utc_hour("pickup_timestamp").alias("hour"), "pickup_location_id")
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.sum(_earnings()).alias("_earnings"),
@@ -186,7 +219,7 @@ def suggest_pickup_zone_by_hour(spark: SparkSession, folder: str, min_trips: int
         .where(F.col("trips") >= min_trips)
         .withColumn("earnings_per_minute", F.col("_earnings").cast("double") / (F.col("_seconds") / F.lit(60.0)))
     )
-    zoned = per_id.join(_lookup(spark, folder), "pickup_location_id", "inner")
+    zoned = per_id.join(_role(names), "pickup_location_id", "inner")
     best = Window.partitionBy("hour").orderBy(F.desc("earnings_per_minute"), F.asc("pickup_location_id"))
     return (
         zoned.withColumn("_pos", F.row_number().over(best))
@@ -195,6 +228,11 @@ def suggest_pickup_zone_by_hour(spark: SparkSession, folder: str, min_trips: int
     )
 
 
+def suggest_pickup_zone_by_hour(spark: SparkSession, folder: str, min_trips: int = MIN_TRIPS_FOR_SUGGESTION) -> DataFrame:
+    fact, names = _fact_and_names(spark, folder)
+    return suggest_pickup_zone_by_hour_of(fact, names, min_trips)
+
+
 SUGGEST_PICKUP_ZONE_BY_HOUR_SQL = f"""
 WITH {S.FACT_CTE}, {S.LOOKUP_CTE},
 h AS (SELECT CAST(hour(pickup_timestamp) AS INTEGER) AS hour, pickup_location_id, CAST(count(*) AS BIGINT) AS trips,
@@ -207,14 +245,13 @@ WHERE pos = 1
 """
 
 
-def pickup_zone_earnings_rank(spark: SparkSession, folder: str) -> DataFrame:
+def pickup_zone_earnings_rank_of(fact: DataFrame, names: DataFrame) -> DataFrame:
     """Pickup ids ranked by total earnings (fare plus tip), ties sharing a rank."""
     per_id = (
-        trip_fact(spark, folder)
-        .groupBy("pickup_location_id")
+        fact.groupBy("pickup_location_id")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum(_earnings()).cast(SUM_TYPE).alias("earnings"))
     )
-    named = per_id.join(_lookup(spark, folder).drop("pickup_borough"), "pickup_location_id", "left")
+    named = per_id.join(_role(names).drop("pickup_borough"), "pickup_location_id", "left")
     return named.select(
         "pickup_location_id",
         "pickup_zone",
@@ -224,6 +261,11 @@ def pickup_zone_earnings_rank(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pickup_zone_earnings_rank(spark: SparkSession, folder: str) -> DataFrame:
+    fact, names = _fact_and_names(spark, folder)
+    return pickup_zone_earnings_rank_of(fact, names)
+
+
 PICKUP_ZONE_EARNINGS_RANK_SQL = f"""
 WITH {S.FACT_CTE}, {S.LOOKUP_CTE},
 e AS (SELECT pickup_location_id, CAST(count(*) AS BIGINT) AS trips, CAST(sum({S.EARNINGS}) AS DECIMAL(27,4)) AS earnings
@@ -236,10 +278,10 @@ FROM e LEFT JOIN lookup l ON e.pickup_location_id = l.location_id
 TOP_ZONES_PER_BOROUGH = 5
 
 
-def top_pickup_zones_per_borough(spark: SparkSession, folder: str, k: int = TOP_ZONES_PER_BOROUGH) -> DataFrame:
+def top_pickup_zones_per_borough_of(fact: DataFrame, names: DataFrame, k: int = TOP_ZONES_PER_BOROUGH) -> DataFrame:
     """Within each borough, the ``k`` zoned pickup ids with the most trips."""
-    per_id = trip_fact(spark, folder).groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("trips"))
-    zoned = per_id.join(_lookup(spark, folder), "pickup_location_id", "inner")
+    per_id = fact.groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("trips"))
+    zoned = per_id.join(_role(names), "pickup_location_id", "inner")
     order = Window.partitionBy("pickup_borough").orderBy(F.desc("trips"), F.asc("pickup_location_id"))
     return (
         zoned.withColumn("rank", F.row_number().over(order))
@@ -248,6 +290,11 @@ def top_pickup_zones_per_borough(spark: SparkSession, folder: str, k: int = TOP_
     )
 
 
+def top_pickup_zones_per_borough(spark: SparkSession, folder: str, k: int = TOP_ZONES_PER_BOROUGH) -> DataFrame:
+    fact, names = _fact_and_names(spark, folder)
+    return top_pickup_zones_per_borough_of(fact, names, k)
+
+
 TOP_PICKUP_ZONES_PER_BOROUGH_SQL = f"""
 WITH {S.FACT_CTE}, {S.LOOKUP_CTE},
 c AS (SELECT pickup_location_id, CAST(count(*) AS BIGINT) AS trips FROM fact GROUP BY pickup_location_id),
@@ -258,21 +305,25 @@ SELECT borough, rank, pickup_location_id, pickup_zone, trips FROM z WHERE rank <
 """
 
 
-def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def borough_flow_matrix_of(fact: DataFrame, names: DataFrame) -> DataFrame:
     """Trips and revenue for each (pickup borough, dropoff borough) pair."""
     per_route = (
-        trip_fact(spark, folder)
-        .groupBy("pickup_location_id", "dropoff_location_id")
+        fact.groupBy("pickup_location_id", "dropoff_location_id")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total"))
     )
-    named = per_route.join(_lookup(spark, folder, "pickup"), "pickup_location_id", "left").join(
-        _lookup(spark, folder, "dropoff"), "dropoff_location_id", "left"
+    named = per_route.join(_role(names, "pickup"), "pickup_location_id", "left").join(
+        _role(names, "dropoff"), "dropoff_location_id", "left"
     )
     return named.groupBy("pickup_borough", "dropoff_borough").agg(
         F.sum("trips").cast("bigint").alias("trips"), F.sum("total").cast(SUM_TYPE).alias("total")
     )
 
 
+def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    fact, names = _fact_and_names(spark, folder)
+    return borough_flow_matrix_of(fact, names)
+
+
 BOROUGH_FLOW_MATRIX_SQL = f"""
 WITH {S.FACT_CTE}, {S.LOOKUP_CTE}
 SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, CAST(count(*) AS BIGINT) AS trips,
@@ -285,7 +336,7 @@ GROUP BY ALL
 TOP_ROUTES = 20
 
 
-def top_routes(spark: SparkSession, folder: str, k: int = TOP_ROUTES) -> DataFrame:
+def top_routes_of(fact: DataFrame, k: int = TOP_ROUTES) -> DataFrame:
     """The ``k`` most frequent (pickup id, dropoff id) routes with mean distance and minutes.
 
     The top-k runs as a distributed take-ordered: each task keeps its own
@@ -293,8 +344,7 @@ def top_routes(spark: SparkSession, folder: str, k: int = TOP_ROUTES) -> DataFra
     """
     distance = F.when(~F.isnan("trip_distance"), F.col("trip_distance"))
     routes = (
-        trip_fact(spark, folder)
-        .groupBy("pickup_location_id", "dropoff_location_id")
+        fact.groupBy("pickup_location_id", "dropoff_location_id")
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.avg(distance).alias("avg_distance"),
@@ -313,6 +363,10 @@ def top_routes(spark: SparkSession, folder: str, k: int = TOP_ROUTES) -> DataFra
     )
 
 
+def top_routes(spark: SparkSession, folder: str, k: int = TOP_ROUTES) -> DataFrame:
+    return top_routes_of(trip_fact(spark, folder), k)
+
+
 TOP_ROUTES_SQL = f"""
 WITH {S.FACT_CTE},
 r AS (SELECT pickup_location_id, dropoff_location_id, CAST(count(*) AS BIGINT) AS trips,
@@ -324,14 +378,13 @@ SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_locati
 """
 
 
-def zone_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+def zone_revenue_cube_of(fact: DataFrame, names: DataFrame) -> DataFrame:
     """Trips and revenue for every subset of (pickup borough, payment type, month)."""
     pre = (
-        trip_fact(spark, folder)
-        .groupBy("pickup_location_id", "payment_type", F.substring("date", 1, 6).alias("pickup_month"))
+        fact.groupBy("pickup_location_id", "payment_type", F.substring("date", 1, 6).alias("pickup_month"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total"))
     )
-    named = pre.join(_lookup(spark, folder), "pickup_location_id", "left").withColumnRenamed("pickup_borough", "borough")
+    named = pre.join(_role(names), "pickup_location_id", "left").withColumnRenamed("pickup_borough", "borough")
     return named.cube("borough", "payment_type", "pickup_month").agg(
         F.grouping_id().cast("int").alias("grouping_level"),
         F.sum("trips").cast("bigint").alias("trips"),
@@ -339,6 +392,11 @@ def zone_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def zone_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    fact, names = _fact_and_names(spark, folder)
+    return zone_revenue_cube_of(fact, names)
+
+
 ZONE_REVENUE_CUBE_SQL = f"""
 WITH {S.FACT_CTE}, {S.LOOKUP_CTE},
 b AS (SELECT l.borough, t.payment_type, substr(t.date, 1, 6) AS pickup_month, t.total_amount
@@ -352,20 +410,24 @@ BUCKET_MINUTES = 5
 LAST_BUCKET = 120
 
 
-def trip_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def trip_duration_histogram_of(fact: DataFrame, names: DataFrame) -> DataFrame:
     """Trips per pickup borough and five-minute duration bucket (120 and over together)."""
     bucket = F.least(F.floor(_seconds() / (BUCKET_MINUTES * 60)) * BUCKET_MINUTES, F.lit(LAST_BUCKET)).cast("int")
     pre = (
-        trip_fact(spark, folder)
-        .groupBy("pickup_location_id", bucket.alias("bucket_start"))
+        fact.groupBy("pickup_location_id", bucket.alias("bucket_start"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    named = pre.join(_lookup(spark, folder), "pickup_location_id", "left")
+    named = pre.join(_role(names), "pickup_location_id", "left")
     return named.groupBy(F.col("pickup_borough").alias("borough"), "bucket_start").agg(
         F.sum("trips").cast("bigint").alias("trips")
     )
 
 
+def trip_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    fact, names = _fact_and_names(spark, folder)
+    return trip_duration_histogram_of(fact, names)
+
+
 TRIP_DURATION_HISTOGRAM_SQL = f"""
 WITH {S.FACT_CTE}, {S.LOOKUP_CTE}
 SELECT l.borough, CAST(least(floor((epoch(dropoff_timestamp) - epoch(pickup_timestamp)) / {BUCKET_MINUTES * 60}) * {BUCKET_MINUTES}, {LAST_BUCKET}) AS INTEGER) AS bucket_start,

@@ -19,11 +19,10 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
-def approx_fare_quantiles_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+def approx_fare_quantiles_by_zone_of(fact: DataFrame) -> DataFrame:
     """Per pickup id: exact trips and approximate median and 90th percentile fare."""
     return (
-        trip_fact(spark, folder)
-        .groupBy("pickup_location_id")
+        fact.groupBy("pickup_location_id")
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.count("fare_amount").alias("_fares"),
@@ -34,11 +33,14 @@ def approx_fare_quantiles_by_zone(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-def approx_distinct_dropoffs_per_pickup(spark: SparkSession, folder: str) -> DataFrame:
+def approx_fare_quantiles_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_fare_quantiles_by_zone_of(trip_fact(spark, folder))
+
+
+def approx_distinct_dropoffs_per_pickup_of(fact: DataFrame) -> DataFrame:
     """Per pickup id: exact trips and an estimate of distinct dropoff ids."""
     return (
-        trip_fact(spark, folder)
-        .groupBy("pickup_location_id")
+        fact.groupBy("pickup_location_id")
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.approx_count_distinct("dropoff_location_id", DISTINCT_RSD).cast("double").alias("distinct_dropoffs"),
@@ -46,6 +48,10 @@ def approx_distinct_dropoffs_per_pickup(spark: SparkSession, folder: str) -> Dat
     )
 
 
+def approx_distinct_dropoffs_per_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_distinct_dropoffs_per_pickup_of(trip_fact(spark, folder))
+
+
 SAMPLE_FRACTION = 0.01
 
 
@@ -62,7 +68,7 @@ def sample_distinct_trips(spark: SparkSession, folder: str, fraction: float = SA
 HEAVY_HITTER_SHARE = 0.01
 
 
-def heavy_hitter_pickup_zones(spark: SparkSession, folder: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+def heavy_hitter_pickup_zones_of(fact: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Pickup ids holding at least ``share`` of all distinct trips, with their trip counts.
 
     Counts per id are exact (a count is itself a mergeable sketch, combined
@@ -70,11 +76,15 @@ def heavy_hitter_pickup_zones(spark: SparkSession, folder: str, share: float = H
     aggregate, so Spark reuses that shuffle instead of recomputing the trips
     and no single task sees all ids.
     """
-    per_id = trip_fact(spark, folder).groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("est_trips"))
+    per_id = fact.groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("est_trips"))
     total = per_id.select(F.sum("est_trips")).scalar()
     return per_id.where(F.col("est_trips") >= F.lit(share) * total)
 
 
+def heavy_hitter_pickup_zones(spark: SparkSession, folder: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    return heavy_hitter_pickup_zones_of(trip_fact(spark, folder), share)
+
+
 HEAVY_HITTER_PICKUP_ZONES_SQL = f"""
 WITH {S.FACT_CTE}, c AS (SELECT pickup_location_id, CAST(count(*) AS BIGINT) AS est_trips FROM fact GROUP BY pickup_location_id)
 SELECT * FROM c WHERE est_trips >= {HEAVY_HITTER_SHARE} * (SELECT sum(est_trips) FROM c)

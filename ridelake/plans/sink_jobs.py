@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.plans.enrich_jobs import ENRICH_BOTH_SQL, enriched_trips
+from ridelake.plans.enrich_jobs import ENRICH_BOTH_SQL, enriched_trips, trip_fact
+from ridelake.plans.trip_jobs import DEDUP_TRIPS_SQL
+from ridelake.schemas import TYPED_TRIP_SCHEMA
 from ridelake.sinks import parquet, workspace
 
 
@@ -58,3 +60,26 @@ def sink_parquet_overwrite(spark: SparkSession, folder: str, before: str = OVERW
 
 
 SINK_PARQUET_OVERWRITE_SQL = f"SELECT * FROM ({ENRICH_BOTH_SQL}) WHERE date < '{OVERWRITE_BEFORE_DATE}'"
+
+
+def write_trip_fact(spark: SparkSession, folder: str, output_dir: str) -> str:
+    """Write the distinct clean trips once, partitioned by pickup date; return the path.
+
+    Reports (``analytics.*_of``, ``approx.*_of``) can then read this table
+    instead of cleaning and de-duplicating the raw rows again, and a date
+    filter on it prunes whole partitions.
+    """
+    return parquet.write_partitioned(trip_fact(spark, folder), output_dir, ["date"])
+
+
+def read_trip_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored trip fact table with its fixed 18-column schema."""
+    return parquet.read_partitioned(spark, path, TYPED_TRIP_SCHEMA)
+
+
+def build_trip_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the distinct clean trips by pickup date and return them as read back."""
+    return read_trip_fact(spark, write_trip_fact(spark, folder, workspace.run_folder(spark, "trip-fact")))
+
+
+BUILD_TRIP_FACT_TABLE_SQL = DEDUP_TRIPS_SQL

@@ -43,3 +43,23 @@ def test_unhinted_enrichment_leaves_the_strategy_to_spark(spark, small_tables):
     df = enrich_jobs.enrich_pickup_unhinted(spark, small_tables)
     logical = df._jdf.queryExecution().logical().toString()
     assert "broadcast" not in logical.lower()
+
+
+def test_reports_over_the_stored_fact_table(spark, small_tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ridelake.plans import approx, sink_jobs
+    from ridelake.plans.enrich_jobs import trip_fact, zone_dimension
+
+    path = sink_jobs.write_trip_fact(spark, small_tables, str(tmp_path))
+    stored = sink_jobs.read_trip_fact(spark, path)
+    names = analytics.zone_names(zone_dimension(spark, small_tables))
+    fresh = trip_fact(spark, small_tables)
+    for report in (analytics.borough_flow_matrix_of, analytics.zone_revenue_cube_of):
+        assert report(stored, names).exceptAll(report(fresh, names)).count() == 0
+        assert report(fresh, names).exceptAll(report(stored, names)).count() == 0
+    assert approx.heavy_hitter_pickup_zones_of(stored).exceptAll(approx.heavy_hitter_pickup_zones_of(fresh)).count() == 0
+    january = analytics.daily_trip_summary_of(stored.where(F.col("date").between("20170101", "20170131")))
+    text = _formatted(january)
+    assert "PartitionFilters: [isnotnull(date" in text and "20170101" in text
+    assert "Python" not in _plan(january)
