@@ -8,6 +8,7 @@ Spark as given, so any Hadoop file-system URI works.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,25 +46,29 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
-def read_header_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+def read_header_lines(spark: SparkSession, paths: list[str], parallelism: int = 32) -> dict[str, str]:
     """The first line of each file, read through the Hadoop file system.
 
-    This touches only the first bytes of each file; the data itself is read
-    later by Spark tasks.
+    Only the first bytes of each file are touched; the data itself is read
+    later by Spark tasks. Files are opened ``parallelism`` at a time, since
+    on an object store each open is a round trip.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    headers = {}
-    for path in paths:
+
+    def first_line(path: str) -> str:
         p = jvm.org.apache.hadoop.fs.Path(path)
         stream = p.getFileSystem(conf).open(p)
         try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            line = reader.readLine()
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
         finally:
             stream.close()
-        headers[path] = (line or "").lstrip("\ufeff").rstrip("\r")
-    return headers
+        return (line or "").lstrip("\ufeff").rstrip("\r")
+
+    if len(paths) <= 1:
+        return {p: first_line(p) for p in paths}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(paths))) as pool:
+        return dict(zip(paths, pool.map(first_line, paths)))
 
 
 def read_trip_csv_files(

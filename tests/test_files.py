@@ -178,3 +178,24 @@ def test_compaction_keeps_rows_and_layout(spark, tmp_path):
     assert sorted({f.parent.name for f in new_files}) == ["date=20170103", "date=20170104"]
     assert len(new_files) < len(old_files)
     assert max(spark.read.parquet(str(f)).count() for f in new_files) <= 2
+
+
+def test_headers_are_read_concurrently_and_in_order(spark, tmp_path):
+    paths = [_write(tmp_path / f"f{i}.csv", HEADER + (",extra" if i % 2 else ""), []) for i in range(40)]
+    headers = files.read_header_lines(spark, paths)
+    assert list(headers) == paths
+    assert all(headers[p].endswith(",extra") == (i % 2 == 1) for i, p in enumerate(paths))
+
+
+def test_command_line_options():
+    from ridelake.plans import ingest
+
+    opts = ingest.parse_args(
+        ["--input-dir", "in", "--output-dir", "out", "--zones-file", "z.geojson", "--load-all",
+         "--partition-by", "date, pickup_borough", "--limit", "5"]
+    )
+    assert opts.load_all and opts.trips_file is None and opts.limit == 5 and opts.regroup == "rebalance"
+    with pytest.raises(SystemExit):
+        ingest.parse_args(["--input-dir", "in", "--output-dir", "out", "--zones-file", "z", "--load-all", "--trips-file", "a.csv"])
+    with pytest.raises(ValueError):
+        ingest.read_raw_trips(None, ingest.IngestOptions("in", "out", "z", trips_file="a.csv", load_all=True))
