@@ -42,8 +42,8 @@ def parse_trip_time(text: Column | str, layout: str | Column = DAY_FIRST, time_z
     (unpadded fields, leading spaces, trailing text, impossible dates) is NULL.
     """
     s = _col(text)
-    first = s.substr(1, 2).cast("int")
-    second = s.substr(4, 2).cast("int")
+    first = s.substr(1, 2).try_cast("int")
+    second = s.substr(4, 2).try_cast("int")
     if isinstance(layout, str):
         if layout not in TIME_LAYOUTS:
             raise ValueError(f"unknown time layout {layout!r}")
@@ -52,15 +52,15 @@ def parse_trip_time(text: Column | str, layout: str | Column = DAY_FIRST, time_z
         month_first = layout == F.lit(MONTH_FIRST)
         day = F.when(month_first, second).otherwise(first)
         month = F.when(month_first, first).otherwise(second)
-    hour12 = s.substr(12, 2).cast("int")
+    hour12 = s.substr(12, 2).try_cast("int")
     hour = hour12 % 12 + F.when(s.substr(21, 2) == "PM", 12).otherwise(0)
     parsed = F.try_make_timestamp(
-        s.substr(7, 4).cast("int"),
+        s.substr(7, 4).try_cast("int"),
         month,
         day,
         hour,
-        s.substr(15, 2).cast("int"),
-        s.substr(18, 2).cast("int"),
+        s.substr(15, 2).try_cast("int"),
+        s.substr(18, 2).try_cast("int"),
         F.lit(time_zone),
     )
     return F.when(s.rlike(TIME_TEXT_PATTERN), parsed)

@@ -15,49 +15,57 @@ from pyspark.sql import functions as F
 from ridelake.functions.parsing import trim_spaces
 
 
-def _next(ring: Column, i: Column) -> Column:
-    return ring[(i + 1) % F.size(ring)]
+def _at(arr: Column, i: Column | int) -> Column:
+    """Element ``i`` (0-based) of an array, NULL when out of range, in any ANSI mode."""
+    return F.try_element_at(arr, (i if isinstance(i, Column) else F.lit(i)) + 1)
 
 
-def ring_area(ring: Column) -> Column:
-    """Absolute shoelace area of one ring (closing edge included if the ring is open)."""
-    cross = F.aggregate(
-        F.sequence(F.lit(0), F.size(ring) - 1),
+def _edges(ring: Column, edge) -> Column:
+    """Sum of ``edge(a, b)`` over consecutive positions, the last one joined to the first.
+
+    A ring with fewer than two positions has no edges and sums to 0.
+    """
+    n = F.size(ring)
+    total = F.aggregate(
+        F.sequence(F.lit(0), n - 1),
         F.lit(0.0),
-        lambda acc, i: acc + ring[i][0] * _next(ring, i)[1] - _next(ring, i)[0] * ring[i][1],
+        lambda acc, i: acc + edge(_at(ring, i), _at(ring, F.pmod(i + 1, n))),
     )
+    return F.when(n >= 2, total).otherwise(F.lit(0.0))
+
+
+def ring_area(ring: Column) -> Column:
+    """Absolute shoelace area of one ring (closing edge included if the ring is open)."""
+    cross = _edges(ring, lambda a, b: _at(a, 0) * _at(b, 1) - _at(b, 0) * _at(a, 1))
     return F.abs(cross) / 2.0
 
 
 def ring_length(ring: Column) -> Column:
     """Length of one ring's boundary, edge by edge."""
-    return F.aggregate(
-        F.sequence(F.lit(0), F.size(ring) - 1),
-        F.lit(0.0),
-        lambda acc, i: acc + F.hypot(_next(ring, i)[0] - ring[i][0], _next(ring, i)[1] - ring[i][1]),
-    )
+    return _edges(ring, lambda a, b: F.hypot(_at(b, 0) - _at(a, 0), _at(b, 1) - _at(a, 1)))
 
 
 def ring_vertices(ring: Column) -> Column:
     """Positions of a ring, not counting a closing position that repeats the first."""
-    closed = (F.size(ring) > 1) & (ring[0] == ring[F.size(ring) - 1])
-    return F.size(ring) - F.when(closed, 1).otherwise(0)
+    n = F.coalesce(F.size(ring), F.lit(0))
+    closed = F.when(n > 1, _at(ring, 0) == _at(ring, n - 1)).otherwise(F.lit(False))
+    return F.greatest(n, F.lit(0)) - F.when(closed, 1).otherwise(0)
 
 
 def polygon_area(polygon: Column) -> Column:
-    """Outer ring area minus the areas of the later rings (holes)."""
+    """Outer ring area minus the areas of the later rings (holes); 0 for no rings."""
     holes = F.aggregate(
         F.slice(polygon, 2, F.greatest(F.size(polygon) - 1, F.lit(0))), F.lit(0.0), lambda acc, r: acc + ring_area(r)
     )
-    return ring_area(polygon[0]) - holes
+    return F.when(F.size(polygon) > 0, ring_area(_at(polygon, 0)) - holes).otherwise(F.lit(0.0))
 
 
 def geometry_measures(coordinates: Column) -> list[Column]:
     """n_vertices, bounding box, area and perimeter of a MultiPolygon's coordinates."""
     rings = F.flatten(coordinates)
     positions = F.flatten(rings)
-    lons = F.transform(positions, lambda p: p[0])
-    lats = F.transform(positions, lambda p: p[1])
+    lons = F.transform(positions, lambda p: _at(p, 0))
+    lats = F.transform(positions, lambda p: _at(p, 1))
     return [
         F.aggregate(rings, F.lit(0), lambda acc, r: acc + ring_vertices(r)).cast("bigint").alias("n_vertices"),
         F.array_min(lons).alias("min_lon"),
@@ -100,7 +108,7 @@ def zone_positions(features: DataFrame, keep: list[Column] | None = None) -> Dat
             *(keep or []),
             F.explode(F.flatten(F.flatten(F.col("feature.geometry.coordinates")))).alias("p"),
         )
-        .select("*", F.col("p")[0].alias("lon"), F.col("p")[1].alias("lat"))
+        .select("*", _at(F.col("p"), 0).alias("lon"), _at(F.col("p"), 1).alias("lat"))
         .drop("p")
         .dropDuplicates()
     )

@@ -140,12 +140,13 @@ def zone_geometry_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _RING_AREA = (
-    "(abs(list_sum(list_transform(range(len(r)), lambda i: "
-    "r[i + 1][1] * r[(i + 1) % len(r) + 1][2] - r[(i + 1) % len(r) + 1][1] * r[i + 1][2]))) / 2)"
+    "(CASE WHEN len(r) >= 2 THEN abs(list_sum(list_transform(range(len(r)), lambda i: "
+    "r[i + 1][1] * r[(i + 1) % len(r) + 1][2] - r[(i + 1) % len(r) + 1][1] * r[i + 1][2]))) / 2 ELSE 0 END)"
 )
 _RING_LENGTH = (
-    "list_sum(list_transform(range(len(r)), lambda i: "
-    "sqrt(pow(r[(i + 1) % len(r) + 1][1] - r[i + 1][1], 2) + pow(r[(i + 1) % len(r) + 1][2] - r[i + 1][2], 2))))"
+    "(CASE WHEN len(r) >= 2 THEN list_sum(list_transform(range(len(r)), lambda i: "
+    "sqrt(pow(r[(i + 1) % len(r) + 1][1] - r[i + 1][1], 2) + pow(r[(i + 1) % len(r) + 1][2] - r[i + 1][2], 2)))) "
+    "ELSE 0 END)"
 )
 
 ZONE_GEOMETRY_STATS_SQL = f"""
@@ -157,8 +158,8 @@ m AS (SELECT location_id, objectid,
     list_max(list_transform(flatten(flatten(c)), lambda p: p[1])) AS max_lon,
     list_min(list_transform(flatten(flatten(c)), lambda p: p[2])) AS min_lat,
     list_max(list_transform(flatten(flatten(c)), lambda p: p[2])) AS max_lat,
-    list_sum(list_transform(c, lambda poly: list_transform([poly[1]], lambda r: {_RING_AREA})[1]
-        - coalesce(list_sum(list_transform(poly[2:], lambda r: {_RING_AREA})), 0))) AS area,
+    list_sum(list_transform(c, lambda poly: CASE WHEN len(poly) > 0 THEN list_transform([poly[1]], lambda r: {_RING_AREA})[1]
+        - coalesce(list_sum(list_transform(poly[2:], lambda r: {_RING_AREA})), 0) ELSE 0 END)) AS area,
     list_sum(list_transform(flatten(c), lambda r: {_RING_LENGTH})) AS perimeter
   FROM o)
 SELECT location_id, objectid, CAST(sum(n_vertices) AS BIGINT) AS n_vertices, min(min_lon) AS min_lon, max(max_lon) AS max_lon,

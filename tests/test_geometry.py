@@ -56,3 +56,21 @@ def test_shared_vertices_and_components(spark):
     same_borough = spark.createDataFrame([("9", "10"), ("9", "11")], "src string, dst string")
     labels = {r.id: r.component for r in G.connected_components(spark, nodes, same_borough).collect()}
     assert labels == {"10": "9", "9": "9", "11": "9", "3": "3", "12": "12"}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_degenerate_shapes_do_not_fail(spark, ansi):
+    shapes = [[[[]]], [[[[1.0, 1.0]]]], [[]], [], [[[[0.0, 0.0], [1.0, 0.0]]]]]
+    feats = _features(spark, [(str(i), str(i), "A", c) for i, c in enumerate(shapes)])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        rows = {r.location_id: r for r in G.zone_geometry_stats(feats).collect()}
+        pairs = G.shared_vertex_pairs(G.zone_positions(feats)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert set(rows) == {"0", "1", "2", "3", "4"}
+    assert rows["1"].n_vertices == 1 and rows["1"].area == 0.0 and rows["1"].perimeter == 0.0
+    assert rows["4"].area == 0.0 and rows["4"].perimeter == pytest.approx(2.0)
+    assert rows["3"].area == 0.0 and rows["3"].n_vertices == 0
+    assert pairs == []
