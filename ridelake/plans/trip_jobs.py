@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridelake.functions import parsing as P
 from ridelake.operators import cleaning as C
@@ -16,6 +17,7 @@ from ridelake.operators import trips as T
 from ridelake.operators.enrich import maybe_broadcast
 from ridelake.plans import sql_text as S
 from ridelake.schemas import MONEY_COLUMNS, RAW_TRIP_COLUMNS
+from ridelake.sinks import parquet, workspace
 from ridelake.sources import tables
 
 # ---------------------------------------------------------------- filters
@@ -71,9 +73,27 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 CLEAN_TRIPS_SQL = f"SELECT {S.RAW_COLUMNS} FROM trip_records WHERE {S.clean_where()}"
 
 
+QUARANTINE_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in RAW_TRIP_COLUMNS + ["source_file", "reject_reason"]]
+)
+
+
+def write_quarantine(rejected: DataFrame, output_dir: str) -> str:
+    """Append rejected rows to ``<output_dir>/quarantine``, one folder per reason; return its path."""
+    path = f"{output_dir.rstrip('/')}/quarantine"
+    rejected.hint("rebalance", "reject_reason").write.mode("append").partitionBy("reject_reason").parquet(path)
+    return path
+
+
 def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw row cleaning drops, with the first rule it breaks."""
-    return C.quarantine_invalid_trips(tables.trip_records(spark, folder))
+    """Every raw row cleaning drops, with the first rule it breaks, stored in a quarantine table.
+
+    The rows are appended to a quarantine table in a new folder under the
+    session's shared folder and returned as read back from it.
+    """
+    rejected = C.quarantine_invalid_trips(tables.trip_records(spark, folder))
+    path = write_quarantine(rejected, workspace.run_folder(spark, "quarantine"))
+    return parquet.read_partitioned(spark, path, QUARANTINE_SCHEMA)
 
 
 QUARANTINE_INVALID_TRIPS_SQL = (
@@ -244,9 +264,6 @@ def limit_trips(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
 # --------------------------------------------------------------- checks
 
 
-ISSUE_ORDER = ["negative_distance", "nan_distance", "null_total", "negative_total"]
-
-
 def negative_amount_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trips that pass cleaning with a negative or NaN distance, or a NULL or negative total."""
     fact = T.distinct_clean_trips(tables.trip_records(spark, folder))
