@@ -63,3 +63,11 @@ def test_reports_over_the_stored_fact_table(spark, small_tables, tmp_path):
     text = _formatted(january)
     assert "PartitionFilters: [isnotnull(date" in text and "20170101" in text
     assert "Python" not in _plan(january)
+
+
+def test_zone_broadcast_is_built_once_for_both_roles(spark, small_tables):
+    df = enrich_jobs.enrich_both(spark, small_tables)
+    df.collect()
+    final = _plan(df).split("+- == Initial Plan ==")[0]
+    assert final.count("BroadcastExchange HashedRelationBroadcastMode") == 1
+    assert "ReusedExchange" in final
