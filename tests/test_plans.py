@@ -69,5 +69,7 @@ def test_zone_broadcast_is_built_once_for_both_roles(spark, small_tables):
     df = enrich_jobs.enrich_both(spark, small_tables)
     df.collect()
     final = _plan(df).split("+- == Initial Plan ==")[0]
-    assert final.count("BroadcastExchange HashedRelationBroadcastMode") == 1
-    assert "ReusedExchange" in final
+    lines = final.splitlines()
+    built = [l for l in lines if "BroadcastExchange" in l and "ReusedExchange" not in l]
+    reused = [l for l in lines if "ReusedExchange" in l and "BroadcastExchange" in l]
+    assert len(built) == 1 and len(reused) == 1
