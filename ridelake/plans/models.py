@@ -126,29 +126,41 @@ def _hour_of_week(ts: Column) -> Column:
     return (F.dayofweek(P.utc_wall_clock(ts)) - 1) * 24 + P.utc_hour(ts)
 
 
-def pickup_demand_forecast(spark: SparkSession, folder: str, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Expected trips per pickup zone for each hour of the week after the history ends.
+def pickup_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """(pickup id, UTC hour start) of every distinct clean trip.
 
     Times are read in each file's detected layout (day or month first), so
-    a month-first file does not put its trips in the wrong month. The
-    history ends with the last day holding at least half the trips of a
-    median day, so a few stray far-off pickup times (misread or mistyped
-    dates) do not move it. The forecast for an hour is the mean
-    count of the same hour of the week over the last ``weeks`` weeks, with
-    hours without trips counting as zero. Each zone's future hours are
-    generated inside its row, and joined to the rates on (id, hour of week).
+    a month-first file does not put its trips in the wrong month.
     """
     raw = with_detected_layout(tables.trip_records(spark, folder))
     layout = F.col("time_layout")
-    fact = T.distinct_clean_trips(raw, layout).select(
+    return T.distinct_clean_trips(raw, layout).select(
         "pickup_location_id", _hour_start(F.col("pickup_timestamp")).alias("hour_start")
     )
-    daily = fact.groupBy(F.to_date(P.utc_wall_clock("hour_start")).alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def history_end(hours: DataFrame) -> Column:
+    """The last hour of the last day holding at least half the trips of a median day.
+
+    A few stray far-off pickup times (mistyped dates) do not move it. The
+    value is a scalar subquery over the per-day counts.
+    """
+    daily = hours.groupBy(F.to_date(P.utc_wall_clock("hour_start")).alias("day")).agg(F.count(F.lit(1)).alias("trips"))
     typical = daily.select(F.percentile_approx("trips", 0.5)).scalar()
     last_day = daily.where(F.col("trips") >= typical * MIN_DAY_SHARE).select(F.max("day")).scalar()
-    origin = F.to_utc_timestamp(F.date_add(last_day, 1).cast("timestamp_ntz"), "UTC") - F.make_interval(hours=F.lit(1))
+    return F.to_utc_timestamp(F.date_add(last_day, 1).cast("timestamp_ntz"), "UTC") - F.make_interval(hours=F.lit(1))
+
+
+def demand_forecast_of(hours: DataFrame, origin: Column, weeks: int = HISTORY_WEEKS) -> DataFrame:
+    """Expected trips per pickup id for each of the ``HORIZON_HOURS`` hours after ``origin``.
+
+    The forecast for an hour is the mean count of the same hour of the week
+    over the ``weeks`` weeks up to ``origin``, hours without trips counting
+    as zero. Each id's future hours are generated inside its row and joined
+    to the rates on (id, hour of week).
+    """
     start = origin - F.make_interval(days=F.lit(weeks * 7))
-    recent = fact.where((F.col("hour_start") > start) & (F.col("hour_start") <= origin))
+    recent = hours.where((F.col("hour_start") > start) & (F.col("hour_start") <= origin))
     rates = recent.groupBy("pickup_location_id", _hour_of_week(F.col("hour_start")).alias("hour_of_week")).agg(
         (F.count(F.lit(1)) / F.lit(float(weeks))).alias("expected_trips")
     )
@@ -163,20 +175,22 @@ def pickup_demand_forecast(spark: SparkSession, folder: str, weeks: int = HISTOR
         .select("pickup_location_id", F.explode(future).alias("hour_start"))
         .withColumn("hour_of_week", _hour_of_week(F.col("hour_start")))
     )
+    return grid.join(rates, ["pickup_location_id", "hour_of_week"], "left").select(
+        "pickup_location_id", "hour_start", F.coalesce("expected_trips", F.lit(0.0)).alias("expected_trips")
+    )
+
+
+def pickup_demand_forecast(spark: SparkSession, folder: str, weeks: int = HISTORY_WEEKS) -> DataFrame:
+    """Expected trips per pickup zone for each hour of the week after the history ends."""
+    hours = pickup_hours(spark, folder)
+    forecast = demand_forecast_of(hours, history_end(hours), weeks)
     lookup = maybe_broadcast(
         Z.zone_lookup(zone_dimension(spark, folder)).select(
             F.col("location_id").alias("pickup_location_id"), F.col("zone").alias("pickup_zone")
         )
     )
-    return (
-        grid.join(rates, ["pickup_location_id", "hour_of_week"], "left")
-        .join(lookup, "pickup_location_id", "left")
-        .select(
-            "pickup_location_id",
-            "pickup_zone",
-            "hour_start",
-            F.coalesce("expected_trips", F.lit(0.0)).alias("expected_trips"),
-        )
+    return forecast.join(lookup, "pickup_location_id", "left").select(
+        "pickup_location_id", "pickup_zone", "hour_start", "expected_trips"
     )
 
 

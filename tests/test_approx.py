@@ -62,3 +62,15 @@ def test_sample_is_a_bernoulli_subset(spark, data_dir):
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
     assert sample.exceptAll(fact).count() == 0
     assert approx.sample_distinct_trips(spark, folder, seed=3).exceptAll(sample).count() == 0
+
+
+def test_limit_trips_takes_whole_rows_before_cleaning(spark, small_tables):
+    from ridelake.plans import trip_jobs
+    from ridelake.sources import tables
+
+    raw = tables.trip_records(spark, small_tables)
+    n = raw.count()
+    for k in (0, -1, 10, n + 5):
+        got = trip_jobs.limit_trips(spark, small_tables, k)
+        assert got.count() == (n if k <= 0 else min(k, n))
+        assert got.exceptAll(raw).count() == 0

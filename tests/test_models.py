@@ -48,3 +48,29 @@ def test_profile_clusters(spark, data_dir):
     rows = out.collect()
     assert rows and all(0 <= r.cluster < models.PROFILE_CLUSTERS and 0 <= r.peak_hour < 24 for r in rows)
     assert all(r.trips >= models.MIN_PROFILE_TRIPS for r in rows)
+
+
+def test_forecast_beats_a_flat_rate_on_a_held_out_week(spark, data_dir):
+    hours = models.pickup_hours(spark, f"{data_dir}/sf0.01")
+    end = models.history_end(hours)
+    origin = end - F.make_interval(days=F.lit(7))
+    forecast = models.demand_forecast_of(hours, origin)
+    held_out = (
+        hours.where((F.col("hour_start") > origin) & (F.col("hour_start") <= end))
+        .groupBy("pickup_location_id", "hour_start")
+        .agg(F.count(F.lit(1)).alias("actual"))
+    )
+    # The flat baseline spreads each id's recent weekly trips evenly over the week's hours.
+    flat = forecast.groupBy("pickup_location_id").agg(F.avg("expected_trips").alias("flat"))
+    scored = (
+        forecast.join(held_out, ["pickup_location_id", "hour_start"], "left")
+        .join(flat, "pickup_location_id")
+        .select(F.coalesce("actual", F.lit(0)).alias("actual"), "expected_trips", "flat")
+    )
+    r = scored.select(
+        F.avg(F.abs(F.col("expected_trips") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat"),
+        F.sum("actual").alias("trips"),
+    ).first()
+    assert r.trips > 0
+    assert r.model < r.flat
