@@ -74,3 +74,28 @@ def test_forecast_beats_a_flat_rate_on_a_held_out_week(spark, data_dir):
     ).first()
     assert r.trips > 0
     assert r.model < r.flat
+
+
+def test_profile_clusters_are_a_k_means_fixed_point(spark, data_dir):
+    from ridelake.functions import parsing as P
+
+    folder = f"{data_dir}/sf0.01"
+    labels = {r.pickup_location_id: r.cluster for r in models.zone_hourly_profile_clusters(spark, folder).collect()}
+    counts = {}
+    per_hour = trip_fact(spark, folder).groupBy("pickup_location_id", P.utc_hour("pickup_timestamp").alias("h")).count()
+    for r in per_hour.collect():
+        if r.pickup_location_id in labels:
+            counts.setdefault(r.pickup_location_id, [0] * 24)[r.h] = r["count"]
+    profiles = {pid: [c / sum(v) for c in v] for pid, v in counts.items()}
+    centers = {}
+    for pid, vec in profiles.items():
+        acc = centers.setdefault(labels[pid], [[0.0] * 24, 0])
+        acc[0] = [a + b for a, b in zip(acc[0], vec)]
+        acc[1] += 1
+    means = {k: [x / n for x in total] for k, (total, n) in centers.items()}
+
+    def nearest(vec):
+        return min(means, key=lambda k: sum((a - b) ** 2 for a, b in zip(vec, means[k])))
+
+    agree = sum(1 for pid, vec in profiles.items() if nearest(vec) == labels[pid])
+    assert agree >= 0.95 * len(profiles)
