@@ -14,6 +14,11 @@ job again:
    are skipped by later runs.
 
 De-duplication is per file, as if each file were ingested alone.
+
+This variant needs no stream or manifest, but a reader can see part of a
+file's partitions while step 2 runs. ``streaming.ingest_stream.start_file_ingest``
+does the same work through Spark's file sink, whose commit log makes each
+file's rows visible at once.
 """
 
 from __future__ import annotations
