@@ -2,27 +2,57 @@
 
 The zone dimension is one row per zone object of a single document, so its
 size is bounded by the document, not by the trips. It is broadcast after its
-row count is checked against ``max_broadcast_rows``; a larger dimension falls
-back to a shuffle join, where adaptive execution splits skewed keys.
+rows and bytes are measured against ``MAX_BROADCAST_ROWS`` and
+``MAX_BROADCAST_BYTES``; a larger dimension falls back to a shuffle join,
+where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from ridelake.schemas import ZONE_ATTRIBUTES
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not guessed)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+# Bytes per value of fixed-width types, by type name.
+FIXED_WIDTHS = {
+    "boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "date": 4,
+    "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16,
+}
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def _value_bytes(field: StructField) -> Column:
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0))
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))
+    return F.lit(FIXED_WIDTHS.get(field.dataType.typeName(), 16))
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate size of a row: text and nested values by their encoded length, others by width."""
+    return sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    Both are measured in one small job over at most ``max_rows + 1`` rows,
+    not taken from plan estimates.
+    """
+    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")).first()
+    return stats.rows <= max_rows and (stats.bytes or 0) <= max_bytes
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when ``fits_broadcast`` says it is small enough."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def _role_zones(zones: DataFrame, role: str) -> DataFrame:

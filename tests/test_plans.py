@@ -73,3 +73,13 @@ def test_zone_broadcast_is_built_once_for_both_roles(spark, small_tables):
     built = [l for l in lines if "BroadcastExchange" in l and "ReusedExchange" not in l]
     reused = [l for l in lines if "ReusedExchange" in l and "BroadcastExchange" in l]
     assert len(built) == 1 and len(reused) == 1
+
+
+def test_broadcast_check_measures_rows_and_bytes(spark):
+    from ridelake.operators.enrich import fits_broadcast
+
+    df = spark.createDataFrame([("x" * 1000, 1.0)] * 50, "s string, d double")
+    assert fits_broadcast(df)
+    assert not fits_broadcast(df, max_rows=49)
+    assert not fits_broadcast(df, max_bytes=40_000)
+    assert fits_broadcast(df, max_bytes=60_000)
