@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import trim_spaces
-from ridelake.schemas import ZONE_COLUMNS
+from ridelake.schemas import ZONE_COLUMNS, ZONE_SCHEMA
 
 TEXT_PROPERTIES = ["borough", "location_id", "objectid", "zone"]
 MEASURE_PROPERTIES = ["shape_area", "shape_leng"]
@@ -43,6 +43,11 @@ def normalize_zones(properties: DataFrame, keep: list[str] | None = None) -> Dat
     return properties.select(*(keep or []), *out)
 
 
+def conform_zone_schema(zones: DataFrame) -> DataFrame:
+    """Bind normalized zones to the fixed zone schema by name, checking every type."""
+    return zones.to(ZONE_SCHEMA)
+
+
 def dedup_zones(zones: DataFrame) -> DataFrame:
     """One row per distinct combination of the six zone columns."""
     return zones.dropDuplicates()
@@ -55,7 +60,7 @@ def zones_of_documents(documents: DataFrame, keep: list[str] | None = None) -> D
 
 def build_zone_dimension(documents: DataFrame) -> DataFrame:
     """The enrichment dimension: distinct normalized zones of the latest document."""
-    return dedup_zones(zones_of_documents(latest_document(documents)))
+    return dedup_zones(conform_zone_schema(zones_of_documents(latest_document(documents))))
 
 
 def zone_dimension_versions(documents: DataFrame) -> DataFrame:
