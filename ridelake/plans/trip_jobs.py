@@ -284,6 +284,38 @@ SELECT * FROM (SELECT *, CASE WHEN trip_distance < 0 THEN 'negative_distance'
 """
 
 
+MAX_PLAUSIBLE_MPH = 100.0
+
+
+def implausible_speed_trips(spark: SparkSession, folder: str, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
+    """Distinct clean trips whose average speed, |distance| over duration, exceeds ``max_mph``."""
+    return implausible_speed_trips_of(T.distinct_clean_trips(tables.trip_records(spark, folder)), max_mph)
+
+
+def implausible_speed_trips_of(fact: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
+    """Trips of ``fact`` faster than ``max_mph`` on average, with their speed.
+
+    Such speeds point at a wrong distance or at times read in the wrong
+    layout; trips with a NaN or infinite distance are not judged.
+    """
+    hours = P.duration_seconds("pickup_timestamp", "dropoff_timestamp") / F.lit(3600.0)
+    distance = F.col("trip_distance")
+    finite = ~F.isnan(distance) & (F.abs(distance) != float("inf"))
+    return (
+        fact.where(finite)
+        .select("*", (F.abs(distance) / hours).alias("speed_mph"))
+        .where(F.col("speed_mph") > max_mph)
+    )
+
+
+IMPLAUSIBLE_SPEED_TRIPS_SQL = f"""
+WITH {S.FACT_CTE}
+SELECT * FROM (SELECT *, abs(trip_distance) / ((epoch(dropoff_timestamp) - epoch(pickup_timestamp)) / 3600.0) AS speed_mph
+  FROM fact WHERE NOT isnan(trip_distance) AND NOT isinf(trip_distance))
+WHERE speed_mph > {MAX_PLAUSIBLE_MPH}
+"""
+
+
 def fare_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows whose total differs from the exact sum of its charges.
 

@@ -176,3 +176,13 @@ def test_rules_hold_with_ansi_mode_off(spark):
         spark.conf.set("spark.sql.ansi.enabled", before)
     on = sorted(map(tuple, T.type_trips(C.clean_trips(raw)).collect()))
     assert off == on and len(on) == 1
+
+
+def test_implausible_speeds(spark):
+    from ridelake.plans.trip_jobs import implausible_speed_trips_of
+
+    rows = [_row("trip_distance", "2.5"), _row("trip_distance", "-20"), _row("trip_distance", "NaN"), _row("trip_distance", "Infinity")]
+    fact = T.dedup_trips(T.typed_clean_trips(spark.createDataFrame(rows, RAW_TRIP_SCHEMA)))
+    # Ten minutes: 2.5 miles is 15 mph, 20 miles is 120 mph; NaN and infinite distances are not judged.
+    got = implausible_speed_trips_of(fact).collect()
+    assert [(r.trip_distance, round(r.speed_mph, 6)) for r in got] == [(-20.0, 120.0)]
