@@ -1,6 +1,6 @@
 """Reading trip CSV and zone GeoJSON files, and writing partitioned Parquet.
 
-All inputs are small files written by the tests themselves.
+All inputs are small, made-up files written by the tests themselves.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from ridelake.sinks import parquet
 from ridelake.sources import files
 
 HEADER = ",".join(RAW_TRIP_COLUMNS)
+# A made-up trip line for the tests.
 LINE = "1,03/04/2017 01:00:00 PM,03/04/2017 01:10:00 PM,1,2.5,1,N,{pu},{do},1,10.5,0.5,0.5,2,0,0.3,13.8"
 
 

@@ -16,6 +16,7 @@ from ridelake.operators import cleaning as C
 from ridelake.operators import trips as T
 from ridelake.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TYPED_TRIP_SCHEMA
 
+# A made-up trip for the tests; each case below changes one of its raw values.
 BASE = {
     "VendorID": "1",
     "tpep_pickup_datetime": "03/04/2017 01:00:00 PM",
