@@ -73,13 +73,15 @@ def read_zone_dimension(spark: SparkSession, opts: IngestOptions) -> DataFrame:
 def with_detected_layout(raw: DataFrame) -> DataFrame:
     """Add a ``time_layout`` column: month first for files detected as such, else day first.
 
-    Detection aggregates the pickup texts per file (one row per file), which
-    is then broadcast back onto the rows after a size check.
+    Detection aggregates the pickup texts per file (one row per file). That
+    small table is checkpointed, so the size check and the join both read it
+    instead of scanning the trip files again, and it is then broadcast back
+    onto the rows.
     """
     per_file = time_layouts(raw).select(
         "source_file",
         F.when(F.col("layout") == "month_first", F.lit("month_first")).otherwise(F.lit(DAY_FIRST)).alias("time_layout"),
-    )
+    ).checkpoint()
     return raw.join(E.maybe_broadcast(per_file), "source_file", "left").withColumn(
         "time_layout", F.coalesce("time_layout", F.lit(DAY_FIRST))
     )
