@@ -129,9 +129,11 @@ def compact_partitioned(
     data = read_partitioned(spark, path, schema)
     keys = [f"_key{i}" for i in range(len(partition_by))]
     counts = data.groupBy(*[F.col(c).alias(k) for c, k in zip(partition_by, keys)]).agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per partition value; checkpointed so the size check and the join
+    # below read it instead of scanning the dataset again.
     files = counts.select(
         *keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).alias("_files")
-    )
+    ).checkpoint()
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
     keyed = data.join(maybe_broadcast(files), cond, "left").drop(*keys)
     # Spread rows by their position in the scan (stable for a given set of
