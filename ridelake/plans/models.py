@@ -143,9 +143,14 @@ def history_end(hours: DataFrame) -> Column:
     """The last hour of the last day holding at least half the trips of a median day.
 
     A few stray far-off pickup times (mistyped dates) do not move it. The
-    value is a scalar subquery over the per-day counts.
+    value is a scalar subquery over the per-day counts, which are
+    checkpointed (one row per day) so the trips are counted only once.
     """
-    daily = hours.groupBy(F.to_date(P.utc_wall_clock("hour_start")).alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+    daily = (
+        hours.groupBy(F.to_date(P.utc_wall_clock("hour_start")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .checkpoint()
+    )
     typical = daily.select(F.percentile_approx("trips", 0.5)).scalar()
     last_day = daily.where(F.col("trips") >= typical * MIN_DAY_SHARE).select(F.max("day")).scalar()
     return F.to_utc_timestamp(F.date_add(last_day, 1).cast("timestamp_ntz"), "UTC") - F.make_interval(hours=F.lit(1))
