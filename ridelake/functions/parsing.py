@@ -29,6 +29,11 @@ TIME_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-
 # fraction, with optional surrounding white space ("1.9" reads as 1).
 INTEGER_TEXT_PATTERN = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
 
+# A double written plainly or with an exponent, or NaN / Inf / Infinity in any
+# case, with optional sign and surrounding white space. Other text, such as a
+# type suffix ("1.5d"), a hexadecimal float or digit separators, is unreadable.
+DOUBLE_TEXT_PATTERN = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -119,7 +124,8 @@ def cast_passenger_count(text: Column | str) -> Column:
 
 def cast_distance(text: Column | str) -> Column:
     """Read a distance as double; NaN and Infinity are allowed, other text is NULL."""
-    return _col(text).try_cast("double")
+    s = _col(text)
+    return F.when(s.rlike(DOUBLE_TEXT_PATTERN), s.try_cast("double"))
 
 
 def trim_spaces(text: Column | str) -> Column:

@@ -31,11 +31,13 @@ def date_key_sql(col: str, layout: str = "day_first") -> str:
 
 
 PASSENGERS = r"try_cast(regexp_extract(passenger_count, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER)"
-DISTANCE = "try_cast(trip_distance AS DOUBLE)"
+DOUBLE_SHAPE = r"(?i)\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*"
+NUMBER_SHAPE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+DISTANCE = f"(CASE WHEN regexp_full_match(trip_distance, '{DOUBLE_SHAPE}') THEN try_cast(trip_distance AS DOUBLE) END)"
 
 
 def money_sql(col: str) -> str:
-    return f"try_cast({col} AS DECIMAL(17,4))"
+    return f"(CASE WHEN regexp_full_match({col}, '{NUMBER_SHAPE}') THEN try_cast({col} AS DECIMAL(17,4)) END)"
 
 
 def duration_sql(layout: str = "day_first") -> str:

@@ -61,6 +61,14 @@ CASES = [
     ("trip_distance", "-1.5", True, "trip_distance", -1.5),
     ("trip_distance", "NaN", True, "trip_distance", float("nan")),
     ("trip_distance", "n/a", False, None, None),
+    ("trip_distance", "1.5d", False, None, None),
+    ("trip_distance", "0x1p3", False, None, None),
+    ("trip_distance", "1_000", False, None, None),
+    ("trip_distance", " -Infinity ", True, "trip_distance", float("-inf")),
+    ("trip_distance", "2e1", True, "trip_distance", 20.0),
+    ("fare_amount", "1_000", False, None, None),
+    ("fare_amount", "1.5d", False, None, None),
+    ("fare_amount", " 1e1 ", True, "fare_amount", Decimal("10.0000")),
     ("fare_amount", "0.00004", False, None, None),
     ("fare_amount", "0.00005", True, "fare_amount", Decimal("0.0001")),
     ("fare_amount", "10000000000000", False, None, None),
