@@ -122,12 +122,17 @@ def cast_passenger_count(text: Column | str) -> Column:
     return F.regexp_extract(_col(text), INTEGER_TEXT_PATTERN, 1).try_cast("int")
 
 
-def cast_distance(text: Column | str) -> Column:
-    """Read a distance as double; NaN and Infinity are allowed, other text is NULL."""
+def cast_double(text: Column | str) -> Column:
+    """Read text as double (plain, exponent, NaN or Infinity); other text is NULL."""
     s = _col(text)
     return F.when(s.rlike(DOUBLE_TEXT_PATTERN), s.try_cast("double"))
 
 
+def cast_distance(text: Column | str) -> Column:
+    """Read a distance as double; NaN and Infinity are allowed, other text is NULL."""
+    return cast_double(text)
+
+
 def trim_spaces(text: Column | str) -> Column:
     """Strip leading and trailing U+0020 spaces only; tabs and no-break spaces stay."""
     return F.trim(_col(text))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.parsing import trim_spaces
+from ridelake.functions.parsing import cast_double, trim_spaces
 from ridelake.schemas import ZONE_COLUMNS, ZONE_SCHEMA
 
 TEXT_PROPERTIES = ["borough", "location_id", "objectid", "zone"]
@@ -37,7 +37,7 @@ def normalize_zones(properties: DataFrame, keep: list[str] | None = None) -> Dat
     out = []
     for c in ZONE_COLUMNS:
         if c in MEASURE_PROPERTIES:
-            out.append(trim_spaces(c).try_cast("double").alias(c))
+            out.append(cast_double(trim_spaces(c)).alias(c))
         else:
             out.append(trim_spaces(c).alias(c))
     return properties.select(*(keep or []), *out)

@@ -33,7 +33,13 @@ def date_key_sql(col: str, layout: str = "day_first") -> str:
 PASSENGERS = r"try_cast(regexp_extract(passenger_count, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER)"
 DOUBLE_SHAPE = r"(?i)\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\s*"
 NUMBER_SHAPE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
-DISTANCE = f"(CASE WHEN regexp_full_match(trip_distance, '{DOUBLE_SHAPE}') THEN try_cast(trip_distance AS DOUBLE) END)"
+
+
+def double_sql(expr: str) -> str:
+    return f"(CASE WHEN regexp_full_match({expr}, '{DOUBLE_SHAPE}') THEN try_cast({expr} AS DOUBLE) END)"
+
+
+DISTANCE = double_sql("trip_distance")
 
 
 def money_sql(col: str) -> str:
@@ -97,13 +103,17 @@ FACT_CTE = f"{TYPED_CTE}, fact AS (SELECT DISTINCT * FROM typed)"
 LATEST_DOC = "(SELECT features FROM zone_documents ORDER BY published_at DESC, doc_id DESC LIMIT 1)"
 
 
+_SHAPE_AREA = double_sql("trim(f.properties.shape_area, ' ')")
+_SHAPE_LENG = double_sql("trim(f.properties.shape_leng, ' ')")
+
+
 def zone_rows_sql(doc_query: str = LATEST_DOC, keep: str = "") -> str:
     """Normalized zone rows (repeats kept) of the documents selected by ``doc_query``."""
     return (
         f"SELECT {keep}trim(f.properties.borough, ' ') AS borough, trim(f.properties.location_id, ' ') AS location_id, "
         "trim(f.properties.objectid, ' ') AS objectid, "
-        "try_cast(trim(f.properties.shape_area, ' ') AS DOUBLE) AS shape_area, "
-        "try_cast(trim(f.properties.shape_leng, ' ') AS DOUBLE) AS shape_leng, "
+        f"{_SHAPE_AREA} AS shape_area, "
+        f"{_SHAPE_LENG} AS shape_leng, "
         "trim(f.properties.zone, ' ') AS zone "
         f"FROM (SELECT *, unnest(features) AS f FROM {doc_query})"
     )
