@@ -18,7 +18,7 @@ from ridelake.operators.enrich import maybe_broadcast
 from ridelake.plans import sql_text as S
 from ridelake.schemas import MONEY_COLUMNS, RAW_TRIP_COLUMNS
 from ridelake.sinks import parquet, workspace
-from ridelake.sources import tables
+from ridelake.sources import files, tables
 
 # ---------------------------------------------------------------- filters
 
@@ -442,11 +442,22 @@ def check_trip_file_headers(spark: SparkSession, folder: str) -> DataFrame:
     return header_report(tables.trip_files(spark, folder))
 
 
-def header_report(files: DataFrame) -> DataFrame:
+def landed_file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The header report for the ``*.csv`` files in a landing folder, read from the files.
+
+    Only each file's first line is read, so a landing folder can be checked
+    before it is ingested.
+    """
+    headers = files.read_header_lines(spark, files.list_csv_files(spark, landing_dir))
+    rows = [(path.rsplit("/", 1)[-1], line) for path, line in headers.items()]
+    return header_report(spark.createDataFrame(rows, "file_name string, header string"))
+
+
+def header_report(manifest: DataFrame) -> DataFrame:
     required = F.array(*[F.lit(c) for c in RAW_TRIP_COLUMNS])
     names = F.transform(F.split("header", ",", -1), lambda x: F.trim(x))
     present_required = F.filter(names, lambda x: F.array_contains(required, x))
-    out = files.select(
+    out = manifest.select(
         "file_name",
         F.filter(required, lambda x: ~F.array_contains(names, x)).alias("missing"),
         F.filter(names, lambda x: ~F.array_contains(required, x)).alias("extra"),

@@ -200,3 +200,17 @@ def test_command_line_options():
         ingest.parse_args(["--input-dir", "in", "--output-dir", "out", "--zones-file", "z", "--load-all", "--trips-file", "a.csv"])
     with pytest.raises(ValueError):
         ingest.read_raw_trips(None, ingest.IngestOptions("in", "out", "z", trips_file="a.csv", load_all=True))
+
+
+def test_landed_file_headers(spark, tmp_path):
+    from ridelake.plans.trip_jobs import landed_file_headers
+
+    _write(tmp_path / "ok.csv", HEADER, [])
+    _write(tmp_path / "swapped.csv", HEADER.replace("PULocationID,DOLocationID", "DOLocationID,PULocationID"), [])
+    _write(tmp_path / "short.csv", HEADER.replace(",fare_amount", "") + ",airport_fee", [])
+    got = {r.file_name: (r.status, r.missing, r.extra) for r in landed_file_headers(spark, str(tmp_path)).collect()}
+    assert got == {
+        "ok.csv": ("ok", [], []),
+        "swapped.csv": ("reordered", [], []),
+        "short.csv": ("missing_columns", ["fare_amount"], ["airport_fee"]),
+    }
