@@ -170,7 +170,10 @@ def test_repartition_puts_each_value_in_one_partition(spark):
 def test_compaction_keeps_rows_and_layout(spark, tmp_path):
     df = _enriched(spark, [_trip("20170103", "A")] * 5 + [_trip("20170104", "B")] * 3)
     path = parquet.write_partitioned(df.repartition(8), str(tmp_path), regroup=None)
+    original = {p: p.stat().st_mtime_ns for p in tmp_path.glob("trips_by_date/**/*")}
     new = parquet.compact_partitioned(spark, path, ["date"], target_rows_per_file=2)
+    # The original dataset is not touched, so its readers never see a partial rewrite.
+    assert {p: p.stat().st_mtime_ns for p in tmp_path.glob("trips_by_date/**/*")} == original
     before = parquet.read_partitioned(spark, path)
     after = parquet.read_partitioned(spark, new)
     assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
