@@ -217,3 +217,15 @@ def test_landed_file_headers(spark, tmp_path):
         "swapped.csv": ("reordered", [], []),
         "short.csv": ("missing_columns", ["fare_amount"], ["airport_fee"]),
     }
+
+
+def test_geojson_property_missing_everywhere_is_null(spark, tmp_path):
+    feats = []
+    for f in (_feature("1", "1"), _feature("2", "2")):
+        del f["properties"]["zone"]
+        del f["properties"]["shape_area"]
+        feats.append(f)
+    path = tmp_path / "zones.geojson"
+    path.write_text(json.dumps({"type": "FeatureCollection", "features": feats}))
+    rows = files.scan_zones_geojson(spark, str(path)).collect()
+    assert [(r.location_id, r.zone, r.shape_area, r.shape_leng) for r in rows] == [("1", None, None, 0.11), ("2", None, None, 0.11)]
