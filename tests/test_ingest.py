@@ -72,3 +72,18 @@ def test_trial_limit(spark, landing, tmp_path):
     opts = ingest.IngestOptions(str(folder), str(tmp_path / "out"), zones, load_all=True, limit=2)
     rows = parquet.read_partitioned(spark, ingest.ingest_trips(spark, opts)).count()
     assert 0 <= rows <= 4
+
+
+def test_command_line_fails_with_an_error_status(landing, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    folder, _ = landing
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = subprocess.run(
+        [sys.executable, "-m", "ridelake", "--input-dir", str(folder), "--output-dir", str(tmp_path / "out"),
+         "--zones-file", "missing.geojson", "--load-all"],
+        cwd=repo, capture_output=True, timeout=600,
+    )
+    assert run.returncode != 0
