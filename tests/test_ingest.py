@@ -87,3 +87,4 @@ def test_command_line_fails_with_an_error_status(landing, tmp_path):
         cwd=repo, capture_output=True, timeout=600,
     )
     assert run.returncode != 0
+    assert b"missing.geojson" in run.stderr
