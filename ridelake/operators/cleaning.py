@@ -33,18 +33,22 @@ RULE_ORDER = ["missing_essential", "passenger_count", "trip_distance", "fare_amo
 
 
 def has_essentials() -> Column:
+    """Pickup time, both location ids, fare and total are all present (not NULL)."""
     return _all([F.col(c).isNotNull() for c in ESSENTIAL_COLUMNS])
 
 
 def positive_passenger_count() -> Column:
+    """The integer part of the passenger count is above zero."""
     return F.coalesce(cast_passenger_count("passenger_count") > 0, F.lit(False))
 
 
 def nonzero_trip_distance() -> Column:
+    """The distance reads as a double other than zero (NaN and negatives pass)."""
     return F.coalesce(cast_distance("trip_distance") != 0, F.lit(False))
 
 
 def positive_fare() -> Column:
+    """The fare, read as decimal(17,4) rounded half up, is above zero."""
     return F.coalesce(cast_money("fare_amount") > 0, F.lit(False))
 
 
@@ -72,6 +76,7 @@ def with_parsed_times(raw: DataFrame, layout: str | Column = DAY_FIRST) -> DataF
 def long_enough(
     layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS, times: Times | None = None
 ) -> Column:
+    """Dropoff is more than ``min_seconds`` after pickup, both read strictly."""
     pickup, dropoff = times or parsed_times(layout)
     return F.coalesce(duration_seconds(pickup, dropoff) > min_seconds, F.lit(False))
 
@@ -103,6 +108,7 @@ def _all(conditions: list[Column]) -> Column:
 def is_clean(
     layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS, times: Times | None = None
 ) -> Column:
+    """All five rules hold."""
     return _all(list(rules(layout, min_seconds, times).values()))
 
 
@@ -122,18 +128,22 @@ def drop_missing_essentials(raw: DataFrame) -> DataFrame:
 
 
 def filter_passenger_count(raw: DataFrame) -> DataFrame:
+    """Keep rows whose passenger count is positive."""
     return raw.where(positive_passenger_count())
 
 
 def filter_trip_distance(raw: DataFrame) -> DataFrame:
+    """Keep rows whose distance is a double other than zero."""
     return raw.where(nonzero_trip_distance())
 
 
 def filter_fare_amount(raw: DataFrame) -> DataFrame:
+    """Keep rows whose rounded fare is positive."""
     return raw.where(positive_fare())
 
 
 def filter_min_duration(raw: DataFrame, layout: str | Column = DAY_FIRST, min_seconds: int = MIN_DURATION_SECONDS) -> DataFrame:
+    """Keep rows whose trip lasts more than ``min_seconds``."""
     return raw.where(long_enough(layout, min_seconds))
 
 

@@ -75,6 +75,7 @@ def daily_trip_summary_of(fact: DataFrame) -> DataFrame:
 
 
 def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """``daily_trip_summary_of`` over the distinct trips in ``folder``."""
     return daily_trip_summary_of(trip_fact(spark, folder))
 
 
@@ -100,6 +101,7 @@ def vendor_daily_share_of(fact: DataFrame) -> DataFrame:
 
 
 def vendor_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """``vendor_daily_share_of`` over the distinct trips in ``folder``."""
     return vendor_daily_share_of(trip_fact(spark, folder))
 
 
@@ -115,6 +117,7 @@ def passenger_count_distribution_of(fact: DataFrame) -> DataFrame:
 
 
 def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """``passenger_count_distribution_of`` over the distinct trips in ``folder``."""
     return passenger_count_distribution_of(trip_fact(spark, folder))
 
 
@@ -141,6 +144,7 @@ def payment_type_tip_rates_of(fact: DataFrame) -> DataFrame:
 
 
 def payment_type_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """``payment_type_tip_rates_of`` over the distinct trips in ``folder``."""
     return payment_type_tip_rates_of(trip_fact(spark, folder))
 
 
@@ -162,6 +166,7 @@ def rolling_7day_zone_trips_of(fact: DataFrame) -> DataFrame:
 
 
 def rolling_7day_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """``rolling_7day_zone_trips_of`` over the distinct trips in ``folder``."""
     return rolling_7day_zone_trips_of(trip_fact(spark, folder))
 
 
@@ -193,6 +198,7 @@ def hourly_zone_earnings_of(fact: DataFrame) -> DataFrame:
 
 
 def hourly_zone_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    """``hourly_zone_earnings_of`` over the distinct trips in ``folder``."""
     return hourly_zone_earnings_of(trip_fact(spark, folder))
 
 
@@ -229,6 +235,7 @@ def suggest_pickup_zone_by_hour_of(fact: DataFrame, names: DataFrame, min_trips:
 
 
 def suggest_pickup_zone_by_hour(spark: SparkSession, folder: str, min_trips: int = MIN_TRIPS_FOR_SUGGESTION) -> DataFrame:
+    """``suggest_pickup_zone_by_hour_of`` over the distinct trips in ``folder``."""
     fact, names = _fact_and_names(spark, folder)
     return suggest_pickup_zone_by_hour_of(fact, names, min_trips)
 
@@ -262,6 +269,7 @@ def pickup_zone_earnings_rank_of(fact: DataFrame, names: DataFrame) -> DataFrame
 
 
 def pickup_zone_earnings_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """``pickup_zone_earnings_rank_of`` over the distinct trips in ``folder``."""
     fact, names = _fact_and_names(spark, folder)
     return pickup_zone_earnings_rank_of(fact, names)
 
@@ -291,6 +299,7 @@ def top_pickup_zones_per_borough_of(fact: DataFrame, names: DataFrame, k: int =
 
 
 def top_pickup_zones_per_borough(spark: SparkSession, folder: str, k: int = TOP_ZONES_PER_BOROUGH) -> DataFrame:
+    """``top_pickup_zones_per_borough_of`` over the distinct trips in ``folder``."""
     fact, names = _fact_and_names(spark, folder)
     return top_pickup_zones_per_borough_of(fact, names, k)
 
@@ -320,6 +329,7 @@ def borough_flow_matrix_of(fact: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """``borough_flow_matrix_of`` over the distinct trips in ``folder``."""
     fact, names = _fact_and_names(spark, folder)
     return borough_flow_matrix_of(fact, names)
 
@@ -364,6 +374,7 @@ def top_routes_of(fact: DataFrame, k: int = TOP_ROUTES) -> DataFrame:
 
 
 def top_routes(spark: SparkSession, folder: str, k: int = TOP_ROUTES) -> DataFrame:
+    """``top_routes_of`` over the distinct trips in ``folder``."""
     return top_routes_of(trip_fact(spark, folder), k)
 
 
@@ -393,6 +404,7 @@ def zone_revenue_cube_of(fact: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def zone_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """``zone_revenue_cube_of`` over the distinct trips in ``folder``."""
     fact, names = _fact_and_names(spark, folder)
     return zone_revenue_cube_of(fact, names)
 
@@ -424,6 +436,7 @@ def trip_duration_histogram_of(fact: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def trip_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """``trip_duration_histogram_of`` over the distinct trips in ``folder``."""
     fact, names = _fact_and_names(spark, folder)
     return trip_duration_histogram_of(fact, names)
 

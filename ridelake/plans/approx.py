@@ -34,6 +34,7 @@ def approx_fare_quantiles_by_zone_of(fact: DataFrame) -> DataFrame:
 
 
 def approx_fare_quantiles_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """``approx_fare_quantiles_by_zone_of`` over the distinct trips in ``folder``."""
     return approx_fare_quantiles_by_zone_of(trip_fact(spark, folder))
 
 
@@ -49,6 +50,7 @@ def approx_distinct_dropoffs_per_pickup_of(fact: DataFrame) -> DataFrame:
 
 
 def approx_distinct_dropoffs_per_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    """``approx_distinct_dropoffs_per_pickup_of`` over the distinct trips in ``folder``."""
     return approx_distinct_dropoffs_per_pickup_of(trip_fact(spark, folder))
 
 
@@ -82,6 +84,7 @@ def heavy_hitter_pickup_zones_of(fact: DataFrame, share: float = HEAVY_HITTER_SH
 
 
 def heavy_hitter_pickup_zones(spark: SparkSession, folder: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """``heavy_hitter_pickup_zones_of`` over the distinct trips in ``folder``."""
     return heavy_hitter_pickup_zones_of(trip_fact(spark, folder), share)
 
 

@@ -20,6 +20,7 @@ def trip_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone dimension of the latest zone document in ``folder``."""
     return Z.build_zone_dimension(tables.zone_documents(spark, folder))
 
 

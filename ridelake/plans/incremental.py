@@ -61,6 +61,7 @@ def landed_files(spark: SparkSession, folder: str) -> list[tuple[int, str, str]]
 
 
 def committed_files(spark: SparkSession, state_dir: str) -> set[str]:
+    """Names of the files the commit log under ``state_dir`` records as ingested."""
     log = f"{state_dir.rstrip('/')}/committed_files"
     if not _exists(spark, log):
         return set()

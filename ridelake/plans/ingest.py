@@ -56,6 +56,7 @@ def _join(folder: str, name: str) -> str:
 
 
 def read_raw_trips(spark: SparkSession, opts: IngestOptions) -> DataFrame:
+    """The raw trip rows the options select, read by each file's header."""
     chosen = sum([opts.trips_file is not None, opts.trips_paths is not None, bool(opts.load_all)])
     if chosen != 1:
         raise ValueError("give exactly one of trips_file, trips_paths or load_all")
@@ -67,6 +68,7 @@ def read_raw_trips(spark: SparkSession, opts: IngestOptions) -> DataFrame:
 
 
 def read_zone_dimension(spark: SparkSession, opts: IngestOptions) -> DataFrame:
+    """Distinct normalized zones of the zone document named in the options."""
     return Z.dedup_zones(files.scan_zones_geojson(spark, _join(opts.input_dir, opts.zones_file)))
 
 
@@ -94,6 +96,7 @@ def enriched_from_raw(raw: DataFrame, zones: DataFrame, layout: str | Column = D
 
 
 def build_enriched(spark: SparkSession, opts: IngestOptions) -> DataFrame:
+    """Raw rows (limited, layout-detected as asked) cleaned, typed, de-duplicated and enriched."""
     raw = C.limit_trips(read_raw_trips(spark, opts), opts.limit)
     layout: str | Column = opts.time_layout
     if opts.detect_time_layout:

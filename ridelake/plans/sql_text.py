@@ -18,11 +18,13 @@ STRPTIME_FORMATS = {"day_first": "%d/%m/%Y %I:%M:%S %p", "month_first": "%m/%d/%
 
 
 def time_sql(col: str, layout: str = "day_first") -> str:
+    """A raw time text read strictly in ``layout``; NULL when it does not parse."""
     fmt = STRPTIME_FORMATS[layout]
     return f"(CASE WHEN regexp_full_match({col}, '{TIME_SHAPE}') THEN try_strptime({col}, '{fmt}') END)"
 
 
 def date_key_sql(col: str, layout: str = "day_first") -> str:
+    """The yyyyMMdd day written in a raw time text that parses."""
     if layout == "day_first":
         digits = f"substr({col}, 7, 4) || substr({col}, 4, 2) || substr({col}, 1, 2)"
     else:
@@ -47,6 +49,7 @@ def money_sql(col: str) -> str:
 
 
 def duration_sql(layout: str = "day_first") -> str:
+    """Whole seconds from the parsed pickup to the parsed dropoff."""
     return (
         f"CAST(epoch({time_sql('tpep_dropoff_datetime', layout)}) - "
         f"epoch({time_sql('tpep_pickup_datetime', layout)}) AS BIGINT)"
@@ -54,6 +57,7 @@ def duration_sql(layout: str = "day_first") -> str:
 
 
 def rules_sql(layout: str = "day_first") -> dict[str, str]:
+    """The five validity rules by name, in checking order."""
     return {
         "missing_essential": "(" + " AND ".join(f"{c} IS NOT NULL" for c in ESSENTIAL_COLUMNS) + ")",
         "passenger_count": f"coalesce({PASSENGERS} > 0, false)",
@@ -68,11 +72,13 @@ def clean_where(layout: str = "day_first") -> str:
 
 
 def first_failed_sql(layout: str = "day_first") -> str:
+    """Name of the first rule a row breaks, NULL for a clean row."""
     arms = " ".join(f"WHEN NOT {ok} THEN '{name}'" for name, ok in rules_sql(layout).items())
     return f"(CASE {arms} END)"
 
 
 def typed_select(layout: str = "day_first") -> str:
+    """The 18 typed columns over the raw text columns."""
     cols = [
         f"{date_key_sql('tpep_pickup_datetime', layout)} AS date",
         "VendorID AS vendor_id",

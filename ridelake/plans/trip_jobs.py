@@ -363,6 +363,7 @@ def detect_month_first_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_layouts(raw: DataFrame) -> DataFrame:
+    """Per source file, how its pickup texts parse day first and month first, and the layout that follows."""
     text = F.col("tpep_pickup_datetime")
     day_ok = P.parse_trip_time(text, P.DAY_FIRST).isNotNull()
     month_ok = P.parse_trip_time(text, P.MONTH_FIRST).isNotNull()
@@ -454,6 +455,7 @@ def landed_file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def header_report(manifest: DataFrame) -> DataFrame:
+    """Per file of ``manifest`` (``file_name``, ``header``): missing and extra columns and a status."""
     required = F.array(*[F.lit(c) for c in RAW_TRIP_COLUMNS])
     names = F.transform(F.split("header", ",", -1), lambda x: F.trim(x))
     present_required = F.filter(names, lambda x: F.array_contains(required, x))

@@ -53,6 +53,7 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 
 def diff(left: Counter, right: Counter, limit: int = 5) -> str:
+    """A short description of how two normalized multisets differ."""
     only_left = list((left - right).elements())[:limit]
     only_right = list((right - left).elements())[:limit]
     return (
