@@ -83,3 +83,12 @@ def test_broadcast_check_measures_rows_and_bytes(spark):
     assert not fits_broadcast(df, max_rows=49)
     assert not fits_broadcast(df, max_bytes=40_000)
     assert fits_broadcast(df, max_bytes=60_000)
+
+
+def test_quality_report_scans_the_trips_once(spark, small_tables):
+    from ridelake.plans import trip_jobs
+
+    plan = _plan(trip_jobs.trip_quality_report(spark, small_tables))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1
+    assert "Python" not in plan
