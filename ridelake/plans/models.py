@@ -47,6 +47,16 @@ def _trip_features(fact: DataFrame) -> DataFrame:
     )
 
 
+def training_table(features: DataFrame) -> DataFrame:
+    """Write the feature rows once to the checkpoint folder and read them from there.
+
+    Fitting the category indexes, fitting the model and scoring each read the
+    features; without this each would clean and de-duplicate the raw trips
+    again.
+    """
+    return features.checkpoint()
+
+
 def _indexers(columns: list[str]) -> list[StringIndexer]:
     return [
         StringIndexer(inputCol=c, outputCol=f"i_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
@@ -62,7 +72,7 @@ def fare_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     absolute distance, minutes and one-hot hour, weekday, rate code and both
     location ids (flat-rate codes and airport zones become offsets).
     """
-    feats = _trip_features(trip_fact(spark, folder)).withColumn("f_abs_distance", F.abs("f_distance"))
+    feats = training_table(_trip_features(trip_fact(spark, folder)).withColumn("f_abs_distance", F.abs("f_distance")))
     usable = F.col("fare_amount").isNotNull() & _finite(F.col("trip_distance"))
     train = feats.where((F.col("date") < SPLIT_DATE) & usable).withColumn("label", F.col("fare_amount").cast("double"))
     test = feats.where((F.col("date") >= SPLIT_DATE) & usable)
@@ -89,7 +99,7 @@ def fare_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def tip_given_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each test trip's passenger leaves a tip."""
-    feats = _trip_features(trip_fact(spark, folder)).where(F.col("tip_amount").isNotNull())
+    feats = training_table(_trip_features(trip_fact(spark, folder)).where(F.col("tip_amount").isNotNull()))
     feats = feats.withColumn("tipped", F.col("tip_amount") > 0).withColumn("label", F.col("tipped").cast("double"))
     train = feats.where(F.col("date") < SPLIT_DATE)
     test = feats.where(F.col("date") >= SPLIT_DATE)
