@@ -245,7 +245,7 @@ def zone_hourly_profile_clusters(
         "trips",
         F.transform("counts", lambda c: c / F.col("trips")).alias("shares"),
     )
-    assembled = shares.withColumn("features", array_to_vector("shares"))
+    assembled = training_table(shares.withColumn("features", array_to_vector("shares")))
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(assembled)
     peak = F.array_position("shares", F.array_max("shares")) - 1
     return model.transform(assembled).select(
