@@ -195,3 +195,23 @@ def test_implausible_speeds(spark):
     # Ten minutes: 2.5 miles is 15 mph, 20 miles is 120 mph; NaN and infinite distances are not judged.
     got = implausible_speed_trips_of(fact).collect()
     assert [(r.trip_distance, round(r.speed_mph, 6)) for r in got] == [(-20.0, 120.0)]
+
+
+def test_as_of_enrichment_picks_the_document_in_force(spark):
+    import datetime as dt
+
+    from ridelake.operators import enrich as E
+
+    v1, v2 = dt.datetime(2017, 1, 1), dt.datetime(2017, 3, 1)
+    # Made-up zone versions: location 1 is renamed when the second document is published.
+    versions = spark.createDataFrame(
+        [(v1, v2, "North", "1", "1", 1.0, 1.0, "Old"), (v2, None, "North", "1", "1", 1.0, 1.0, "New")],
+        "valid_from timestamp, valid_to timestamp, borough string, location_id string, objectid string, "
+        "shape_area double, shape_leng double, zone string",
+    )
+    trips = spark.createDataFrame(
+        [("a", dt.datetime(2016, 12, 31, 23)), ("b", v1), ("c", v2 - dt.timedelta(seconds=1)), ("d", v2), ("e", dt.datetime(2017, 6, 1))],
+        "trip string, pickup_timestamp timestamp",
+    ).withColumn("pickup_location_id", F.lit("1"))
+    got = {r.trip: r.pickup_zone for r in E.enrich_as_of(trips, versions, "pickup", "pickup_timestamp").collect()}
+    assert got == {"a": None, "b": "Old", "c": "Old", "d": "New", "e": "New"}
