@@ -74,3 +74,28 @@ def test_degenerate_shapes_do_not_fail(spark, ansi):
     assert rows["4"].area == 0.0 and rows["4"].perimeter == pytest.approx(2.0)
     assert rows["3"].area == 0.0 and rows["3"].n_vertices == 0
     assert pairs == []
+
+
+def test_zone_version_diff_on_two_documents(spark):
+    import datetime as dt
+
+    from ridelake.operators import zones as Z
+    from ridelake.schemas import FEATURE_TYPE
+
+    def feature(loc, obj, borough, zone):
+        return {"type": "Feature", "properties": {"borough": borough, "location_id": loc, "objectid": obj,
+                "shape_area": None, "shape_leng": None, "zone": zone}, "geometry": None}
+
+    # Made-up documents: 1 is unchanged (NULL borough in both), 2 is renamed, 3 is removed, 4 is added,
+    # and 5 has two objects whose smallest objectid keeps its name.
+    old = [feature("1", "1", None, "A"), feature("2", "2", "N", "B"), feature("3", "3", "N", "C"),
+           feature(" 5", "5", "S", "E"), feature("5", "9", "S", "Other")]
+    new = [feature("1", "1", None, "A"), feature("2", "2", "N", "B2"), feature("4", "4", "N", "D"),
+           feature("5", "5", "S", "E"), feature("5", "8", "S", "Changed")]
+    docs = spark.createDataFrame(
+        [(1, "v1.geojson", dt.datetime(2017, 1, 1), "FeatureCollection", old),
+         (2, "v2.geojson", dt.datetime(2017, 3, 1), "FeatureCollection", new)],
+        f"doc_id bigint, file_name string, published_at timestamp, doc_type string, features array<{FEATURE_TYPE.simpleString()}>",
+    )
+    got = {r.location_id: (r.change_type, r.old_zone, r.new_zone) for r in Z.zone_version_diff(docs).collect()}
+    assert got == {"2": ("changed", "B", "B2"), "3": ("removed", "C", None), "4": ("added", None, "D")}
