@@ -41,3 +41,27 @@ def test_cube_levels_and_unmatched_boroughs(spark):
     # The trip at an id with no zone keeps a NULL borough, distinct from the rolled-up NULL by its level.
     assert by_key[(None, "1", "201702", 0)] == (1, Decimal("1.0000"))
     assert {lvl for (_, _, _, lvl) in by_key} == set(range(8))
+
+
+def test_suggestion_needs_thirty_trips_and_breaks_ties_by_id(spark):
+    trips = [_trip("20170101", "2", n=i % 60) for i in range(30)] + [_trip("20170101", "1", n=i % 60) for i in range(30)]
+    trips += [_trip("20170102", "9", total="100", n=i) for i in range(29)]
+    fact = spark.createDataFrame(trips, TYPED_TRIP_SCHEMA)
+    rows = analytics.suggest_pickup_zone_by_hour_of(fact, _names(spark)).collect()
+    assert [(r.hour, r.pickup_location_id, r.pickup_zone, r.trips) for r in rows] == [(10, "1", "One", 30)]
+
+
+def test_top_routes_order_ties_by_ids(spark):
+    trips = [_trip("20170101", pu, n=i) for i, pu in enumerate(["2", "1", "3", "1", "2"])]
+    fact = spark.createDataFrame(trips, TYPED_TRIP_SCHEMA)
+    rows = analytics.top_routes_of(fact, k=2).collect()
+    assert [(r.rank, r.pickup_location_id, r.trips) for r in rows] == [(1, "1", 2), (2, "2", 2)]
+
+
+def test_top_zones_per_borough_leave_out_unmatched_ids(spark):
+    trips = [_trip("20170101", pu, n=i) for i, pu in enumerate(["1", "1", "2", "9", "9", "9"])]
+    fact = spark.createDataFrame(trips, TYPED_TRIP_SCHEMA)
+    rows = analytics.top_pickup_zones_per_borough_of(fact, _names(spark)).collect()
+    assert sorted((r.borough, r.rank, r.pickup_location_id, r.trips) for r in rows) == [
+        ("North", 1, "1", 2), ("South", 1, "2", 1)
+    ]
