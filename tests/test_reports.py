@@ -65,3 +65,28 @@ def test_top_zones_per_borough_leave_out_unmatched_ids(spark):
     assert sorted((r.borough, r.rank, r.pickup_location_id, r.trips) for r in rows) == [
         ("North", 1, "1", 2), ("South", 1, "2", 1)
     ]
+
+
+def test_late_arrivals_on_hand_made_tables(spark, tmp_path):
+    from ridelake.plans import trip_jobs
+    from ridelake.schemas import RAW_TRIP_COLUMNS
+
+    def raw(pickup: str, file: str):
+        row = dict.fromkeys(RAW_TRIP_COLUMNS, "1")
+        row.update(tpep_pickup_datetime=pickup, tpep_dropoff_datetime=pickup.replace(":00:00", ":30:00"),
+                   trip_distance="2.5", fare_amount="10", total_amount="12")
+        return tuple(row[c] for c in RAW_TRIP_COLUMNS) + (None, file)
+
+    # Made-up rows: landed exactly 35 days after the first pickup (not late), 35 days and one second
+    # after the second (late), and one row whose file is not in the manifest.
+    records = [raw("01/01/2017 10:00:00 AM", "a.csv"), raw("01/01/2017 09:00:00 AM", "b.csv"),
+               raw("01/01/2017 11:00:00 AM", "unknown.csv")]
+    cols = ", ".join(f"{c} string" for c in RAW_TRIP_COLUMNS) + ", congestion_surcharge string, source_file string"
+    spark.createDataFrame(records, cols).write.parquet(str(tmp_path / "trip_records.parquet"))
+    landed = dt.datetime(2017, 2, 5, 10, 0, 0)
+    spark.createDataFrame(
+        [("a.csv", landed, "h"), ("b.csv", landed + dt.timedelta(hours=1, seconds=1), "h")],
+        "file_name string, landed_at timestamp, header string",
+    ).write.parquet(str(tmp_path / "trip_files.parquet"))
+    (r,) = trip_jobs.late_trip_arrivals(spark, str(tmp_path)).collect()
+    assert (r.date, r.trip_rows, r.late_rows, r.max_delay_days) == ("20170101", 3, 1, 35)
