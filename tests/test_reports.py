@@ -90,3 +90,24 @@ def test_late_arrivals_on_hand_made_tables(spark, tmp_path):
     ).write.parquet(str(tmp_path / "trip_files.parquet"))
     (r,) = trip_jobs.late_trip_arrivals(spark, str(tmp_path)).collect()
     assert (r.date, r.trip_rows, r.late_rows, r.max_delay_days) == ("20170101", 3, 1, 35)
+
+
+def test_time_layout_classification(spark):
+    from ridelake.plans.trip_jobs import time_layouts
+
+    # Made-up pickup texts per file: 13/01 parses only day first, 01/13 only month first, 03/04 both ways.
+    rows = [
+        ("day.csv", "13/01/2017 10:00:00 AM"), ("day.csv", "03/04/2017 10:00:00 AM"),
+        ("month.csv", "01/13/2017 10:00:00 AM"), ("month.csv", "03/04/2017 10:00:00 AM"),
+        ("mixed.csv", "13/01/2017 10:00:00 AM"), ("mixed.csv", "01/13/2017 10:00:00 AM"),
+        ("none.csv", "3/4/2017 10:00:00 AM"), ("none.csv", "03/04/2017 10:00:00 AM"), ("none.csv", None),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, tpep_pickup_datetime string")
+    got = {r.source_file: (r.times, r.day_first_only, r.month_first_only, r.both_layouts, r.no_layout, r.layout)
+           for r in time_layouts(df).collect()}
+    assert got == {
+        "day.csv": (2, 1, 0, 1, 0, "day_first"),
+        "month.csv": (2, 0, 1, 1, 0, "month_first"),
+        "mixed.csv": (2, 1, 1, 0, 0, "mixed"),
+        "none.csv": (2, 0, 0, 1, 1, "unknown"),
+    }
