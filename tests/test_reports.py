@@ -111,3 +111,24 @@ def test_time_layout_classification(spark):
         "mixed.csv": (2, 1, 1, 0, 0, "mixed"),
         "none.csv": (2, 0, 0, 1, 1, "unknown"),
     }
+
+
+def test_fare_total_mismatches_on_hand_made_rows(spark, tmp_path):
+    from ridelake.plans import trip_jobs
+    from ridelake.schemas import RAW_TRIP_COLUMNS
+
+    def raw(total: str, tip: str, congestion, pu: str):
+        row = dict.fromkeys(RAW_TRIP_COLUMNS, "0")
+        row.update(VendorID="1", tpep_pickup_datetime="01/01/2017 10:00:00 AM", tpep_dropoff_datetime="01/01/2017 10:30:00 AM",
+                   passenger_count="1", trip_distance="2.5", PULocationID=pu, DOLocationID="2",
+                   fare_amount="10.10", extra="0.5", mta_tax="0.5", tip_amount=tip, improvement_surcharge="0.3",
+                   total_amount=total)
+        return tuple(row[c] for c in RAW_TRIP_COLUMNS) + (congestion, "f.csv")
+
+    # Made-up rows: parts sum to 11.40 (+2.5 congestion where given).
+    rows = [raw("11.40", "0", None, "1"), raw("13.90", "0", "2.5", "2"), raw("12", "0", None, "3"),
+            raw("11.40", "n/a", None, "4"), raw("11.40", "0", "x", "5"), raw("1,000.50", "0", None, "6")]
+    cols = ", ".join(f"{c} string" for c in RAW_TRIP_COLUMNS) + ", congestion_surcharge string, source_file string"
+    spark.createDataFrame(rows, cols).write.parquet(str(tmp_path / "trip_records.parquet"))
+    got = [(r.PULocationID, r.total_amount, r.parts_sum, r.difference) for r in trip_jobs.fare_total_mismatches(spark, str(tmp_path)).collect()]
+    assert got == [("3", Decimal("12.0000"), Decimal("11.4000"), Decimal("0.6000"))]
