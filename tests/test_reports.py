@@ -132,3 +132,16 @@ def test_fare_total_mismatches_on_hand_made_rows(spark, tmp_path):
     spark.createDataFrame(rows, cols).write.parquet(str(tmp_path / "trip_records.parquet"))
     got = [(r.PULocationID, r.total_amount, r.parts_sum, r.difference) for r in trip_jobs.fare_total_mismatches(spark, str(tmp_path)).collect()]
     assert got == [("3", Decimal("12.0000"), Decimal("11.4000"), Decimal("0.6000"))]
+
+
+def test_fanout_report_lists_objectids_as_text_without_nulls(spark):
+    from ridelake.operators import zones as Z
+
+    # Made-up dimension rows: id 5 has three objects (one without an objectid), id 1 has one.
+    dim = spark.createDataFrame(
+        [("N", "5", "10", 1.0, 1.0, "A"), ("N", "5", "9", 1.0, 1.0, "B"), ("N", "5", None, 1.0, 1.0, "C"),
+         ("N", "1", "1", 1.0, 1.0, "D")],
+        ZONE_SCHEMA,
+    )
+    got = [(r.location_id, r.zone_rows, r.objectids) for r in Z.zone_fanout_report(dim).collect()]
+    assert got == [("5", 3, ["10", "9"])]
