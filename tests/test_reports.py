@@ -145,3 +145,36 @@ def test_fanout_report_lists_objectids_as_text_without_nulls(spark):
     )
     got = [(r.location_id, r.zone_rows, r.objectids) for r in Z.zone_fanout_report(dim).collect()]
     assert got == [("5", 3, ["10", "9"])]
+
+
+def test_unmatched_ids_per_role_on_hand_made_tables(spark, tmp_path):
+    import json
+
+    from ridelake.plans import enrich_jobs
+    from ridelake.schemas import RAW_TRIP_COLUMNS
+
+    def raw(pu: str, do: str, minute: int):
+        row = dict.fromkeys(RAW_TRIP_COLUMNS, "1")
+        row.update(tpep_pickup_datetime=f"01/01/2017 10:{minute:02d}:00 AM", tpep_dropoff_datetime="01/01/2017 11:30:00 AM",
+                   trip_distance="2.5", fare_amount="10", total_amount="12", PULocationID=pu, DOLocationID=do)
+        return tuple(row[c] for c in RAW_TRIP_COLUMNS) + (None, "f.csv")
+
+    # Made-up trips: zone ids are 1 and 5; '007' and ' 5' match no zone as written.
+    rows = [raw("1", "007", 0), raw("007", "5", 1), raw("007", " 5", 2), raw("007", " 5", 2)]
+    cols = ", ".join(f"{c} string" for c in RAW_TRIP_COLUMNS) + ", congestion_surcharge string, source_file string"
+    spark.createDataFrame(rows, cols).write.parquet(str(tmp_path / "trip_records.parquet"))
+    feats = [{"type": "Feature", "properties": {"borough": "N", "location_id": loc, "objectid": loc, "shape_area": "1",
+              "shape_leng": "1", "zone": "Z"}, "geometry": None} for loc in ("1", "5")]
+    docs = spark.createDataFrame(
+        [(1, "z.geojson", dt.datetime(2017, 1, 1), "FeatureCollection", json.dumps(feats))],
+        "doc_id bigint, file_name string, published_at timestamp, doc_type string, features string",
+    )
+    from pyspark.sql import functions as F
+
+    from ridelake.schemas import FEATURE_TYPE
+
+    docs.withColumn("features", F.from_json("features", f"array<{FEATURE_TYPE.simpleString()}>")).write.parquet(
+        str(tmp_path / "zone_documents.parquet")
+    )
+    got = {(r.role, r.location_id): r.trips for r in enrich_jobs.unmatched_location_report(spark, str(tmp_path)).collect()}
+    assert got == {("pickup", "007"): 2, ("dropoff", "007"): 1, ("dropoff", " 5"): 1}
