@@ -178,3 +178,18 @@ def test_unmatched_ids_per_role_on_hand_made_tables(spark, tmp_path):
     )
     got = {(r.role, r.location_id): r.trips for r in enrich_jobs.unmatched_location_report(spark, str(tmp_path)).collect()}
     assert got == {("pickup", "007"): 2, ("dropoff", "007"): 1, ("dropoff", " 5"): 1}
+
+
+def test_tip_rates_per_payment_type(spark):
+    base = _trip("20170101", "1", "1", n=0)
+    fare_at, tip_at, pay_at = 11, 14, 10
+    rows = []
+    for i, (payment, fare, tip) in enumerate([("1", "10", "2"), ("1", "10", "0"), (None, "5", None), ("2", "4", "1")]):
+        row = list(base)
+        row[2] = row[2] + dt.timedelta(minutes=i)
+        row[pay_at], row[fare_at] = payment, Decimal(fare)
+        row[tip_at] = None if tip is None else Decimal(tip)
+        rows.append(tuple(row))
+    fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
+    got = {r.payment_type: (r.trips, r.tipped_trips, r.tip_rate) for r in analytics.payment_type_tip_rates_of(fact).collect()}
+    assert got == {"1": (2, 1, 0.1), None: (1, 0, None), "2": (1, 1, 0.25)}
