@@ -193,3 +193,19 @@ def test_tip_rates_per_payment_type(spark):
     fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
     got = {r.payment_type: (r.trips, r.tipped_trips, r.tip_rate) for r in analytics.payment_type_tip_rates_of(fact).collect()}
     assert got == {"1": (2, 1, 0.1), None: (1, 0, None), "2": (1, 1, 0.25)}
+
+
+def test_daily_summary_nan_and_null_rules(spark):
+    import math
+
+    rows = []
+    for i, (day, distance, tip) in enumerate([("20170101", 2.0, "1"), ("20170101", float("nan"), None), ("20170102", 3.0, None),
+                                              ("20170102", None, None)]):
+        row = list(_trip(day, "1", n=i))
+        row[5] = distance
+        row[14] = None if tip is None else Decimal(tip)
+        rows.append(tuple(row))
+    fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
+    got = {r.date: r for r in analytics.daily_trip_summary_of(fact).collect()}
+    assert got["20170101"].trips == 2 and math.isnan(got["20170101"].distance) and got["20170101"].tips == Decimal("1.0000")
+    assert got["20170102"].distance == 3.0 and got["20170102"].avg_distance == 3.0 and got["20170102"].tips is None
