@@ -209,3 +209,10 @@ def test_daily_summary_nan_and_null_rules(spark):
     got = {r.date: r for r in analytics.daily_trip_summary_of(fact).collect()}
     assert got["20170101"].trips == 2 and math.isnan(got["20170101"].distance) and got["20170101"].tips == Decimal("1.0000")
     assert got["20170102"].distance == 3.0 and got["20170102"].avg_distance == 3.0 and got["20170102"].tips is None
+
+
+def test_duration_buckets(spark):
+    trips = [_trip("20170101", "1", seconds=s, n=i) for i, s in enumerate([61, 299, 300, 7199, 7200, 90000])]
+    fact = spark.createDataFrame(trips, TYPED_TRIP_SCHEMA)
+    got = {(r.borough, r.bucket_start): r.trips for r in analytics.trip_duration_histogram_of(fact, _names(spark)).collect()}
+    assert got == {("North", 0): 2, ("North", 5): 1, ("North", 115): 1, ("North", 120): 2}
