@@ -216,3 +216,15 @@ def test_duration_buckets(spark):
     fact = spark.createDataFrame(trips, TYPED_TRIP_SCHEMA)
     got = {(r.borough, r.bucket_start): r.trips for r in analytics.trip_duration_histogram_of(fact, _names(spark)).collect()}
     assert got == {("North", 0): 2, ("North", 5): 1, ("North", 115): 1, ("North", 120): 2}
+
+
+def test_flow_matrix_groups_unmatched_ids_as_null(spark):
+    rows = []
+    for i, (pu, do, total) in enumerate([("1", "2", "10"), ("1", "2", "5"), ("9", "2", None), ("2", "9", "3")]):
+        row = list(_trip("20170101", pu, n=i))
+        row[9] = do
+        row[17] = None if total is None else Decimal(total)
+        rows.append(tuple(row))
+    fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
+    got = {(r.pickup_borough, r.dropoff_borough): (r.trips, r.total) for r in analytics.borough_flow_matrix_of(fact, _names(spark)).collect()}
+    assert got == {("North", "South"): (2, Decimal("15.0000")), (None, "South"): (1, None), ("South", None): (1, Decimal("3.0000"))}
