@@ -228,3 +228,16 @@ def test_flow_matrix_groups_unmatched_ids_as_null(spark):
     fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
     got = {(r.pickup_borough, r.dropoff_borough): (r.trips, r.total) for r in analytics.borough_flow_matrix_of(fact, _names(spark)).collect()}
     assert got == {("North", "South"): (2, Decimal("15.0000")), (None, "South"): (1, None), ("South", None): (1, Decimal("3.0000"))}
+
+
+def test_earnings_rank_shares_ranks_on_ties(spark):
+    rows = []
+    for i, (pu, fare, tip) in enumerate([("1", "10", None), ("2", "9", "1"), ("9", "5", "0"), ("9", "1", "0")]):
+        row = list(_trip("20170101", pu, n=i))
+        row[11] = Decimal(fare)
+        row[14] = None if tip is None else Decimal(tip)
+        rows.append(tuple(row))
+    fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
+    got = {r.pickup_location_id: (r.pickup_zone, r.trips, r.earnings, r.rank)
+           for r in analytics.pickup_zone_earnings_rank_of(fact, _names(spark)).collect()}
+    assert got == {"1": ("One", 1, Decimal("10.0000"), 1), "2": ("Two", 1, Decimal("10.0000"), 1), "9": (None, 2, Decimal("6.0000"), 3)}
