@@ -241,3 +241,14 @@ def test_earnings_rank_shares_ranks_on_ties(spark):
     got = {r.pickup_location_id: (r.pickup_zone, r.trips, r.earnings, r.rank)
            for r in analytics.pickup_zone_earnings_rank_of(fact, _names(spark)).collect()}
     assert got == {"1": ("One", 1, Decimal("10.0000"), 1), "2": ("Two", 1, Decimal("10.0000"), 1), "9": (None, 2, Decimal("6.0000"), 3)}
+
+
+def test_vendor_shares_sum_to_one_per_day(spark):
+    rows = []
+    for i, (day, vendor) in enumerate([("20170101", "1"), ("20170101", "1"), ("20170101", None), ("20170102", "2")]):
+        row = list(_trip(day, "1", n=i))
+        row[1] = vendor
+        rows.append(tuple(row))
+    fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
+    got = {(r.date, r.vendor_id): (r.trips, round(r.share, 9)) for r in analytics.vendor_daily_share_of(fact).collect()}
+    assert got == {("20170101", "1"): (2, round(2 / 3, 9)), ("20170101", None): (1, round(1 / 3, 9)), ("20170102", "2"): (1, 1.0)}
