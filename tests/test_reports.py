@@ -252,3 +252,17 @@ def test_vendor_shares_sum_to_one_per_day(spark):
     fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
     got = {(r.date, r.vendor_id): (r.trips, round(r.share, 9)) for r in analytics.vendor_daily_share_of(fact).collect()}
     assert got == {("20170101", "1"): (2, round(2 / 3, 9)), ("20170101", None): (1, round(1 / 3, 9)), ("20170102", "2"): (1, 1.0)}
+
+
+def test_hourly_earnings_per_minute_and_null_totals(spark):
+    rows = []
+    for i, (pu, tip, total) in enumerate([("1", "2", "20"), ("1", None, None), ("2", None, None)]):
+        row = list(_trip("20170101", pu, n=i))
+        row[11], row[14] = Decimal("10"), None if tip is None else Decimal(tip)
+        row[17] = None if total is None else Decimal(total)
+        rows.append(tuple(row))
+    fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
+    got = {r.pickup_location_id: (r.hour, r.trips, r.avg_total, round(r.earnings_per_minute, 9))
+           for r in analytics.hourly_zone_earnings_of(fact).collect()}
+    # Ten-minute trips: (12 + 10) earned over 20 minutes for id 1, 10 over 10 minutes for id 2.
+    assert got == {"1": (10, 2, 20.0, 1.1), "2": (10, 1, None, 1.0)}
