@@ -266,3 +266,14 @@ def test_hourly_earnings_per_minute_and_null_totals(spark):
            for r in analytics.hourly_zone_earnings_of(fact).collect()}
     # Ten-minute trips: (12 + 10) earned over 20 minutes for id 1, 10 over 10 minutes for id 2.
     assert got == {"1": (10, 2, 20.0, 1.1), "2": (10, 1, None, 1.0)}
+
+
+def test_zone_lookup_takes_smallest_names_independently(spark):
+    from ridelake.operators import zones as Z
+
+    dim = spark.createDataFrame(
+        [("South", "5", "1", 1.0, 1.0, "Alpha"), ("North", "5", "2", 1.0, 1.0, "Beta"), (None, "6", "3", 1.0, 1.0, None)],
+        ZONE_SCHEMA,
+    )
+    got = {r.location_id: (r.zone, r.borough) for r in Z.zone_lookup(dim).collect()}
+    assert got == {"5": ("Alpha", "North"), "6": (None, None)}
