@@ -277,3 +277,14 @@ def test_zone_lookup_takes_smallest_names_independently(spark):
     )
     got = {r.location_id: (r.zone, r.borough) for r in Z.zone_lookup(dim).collect()}
     assert got == {"5": ("Alpha", "North"), "6": (None, None)}
+
+
+def test_passenger_distribution_shares(spark):
+    rows = []
+    for i, (day, count) in enumerate([("20170101", 1), ("20170101", 1), ("20170101", 3), ("20170101", 2)]):
+        row = list(_trip(day, "1", n=i))
+        row[4] = count
+        rows.append(tuple(row))
+    fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
+    got = {r.passenger_count: (r.trips, r.share) for r in analytics.passenger_count_distribution_of(fact).collect()}
+    assert got == {1: (2, 0.5), 2: (1, 0.25), 3: (1, 0.25)}
