@@ -288,3 +288,14 @@ def test_passenger_distribution_shares(spark):
     fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
     got = {r.passenger_count: (r.trips, r.share) for r in analytics.passenger_count_distribution_of(fact).collect()}
     assert got == {1: (2, 0.5), 2: (1, 0.25), 3: (1, 0.25)}
+
+
+def test_route_average_distance_skips_nan_and_null(spark):
+    rows = []
+    for i, distance in enumerate([2.0, float("nan"), None, 4.0]):
+        row = list(_trip("20170101", "1", seconds=600 + 60 * i, n=i))
+        row[5] = distance
+        rows.append(tuple(row))
+    fact = spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)
+    (r,) = analytics.top_routes_of(fact).collect()
+    assert (r.rank, r.trips, r.avg_distance, r.avg_minutes) == (1, 4, 3.0, 11.5)
