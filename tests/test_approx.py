@@ -74,3 +74,10 @@ def test_limit_trips_takes_whole_rows_before_cleaning(spark, small_tables):
         got = trip_jobs.limit_trips(spark, small_tables, k)
         assert got.count() == (n if k <= 0 else min(k, n))
         assert got.exceptAll(raw).count() == 0
+
+
+def test_sample_seed_changes_the_draw(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    a = approx.sample_distinct_trips(spark, folder, seed=3)
+    b = approx.sample_distinct_trips(spark, folder, seed=4)
+    assert a.exceptAll(b).count() > 0
