@@ -81,3 +81,17 @@ def test_sample_seed_changes_the_draw(spark, data_dir):
     a = approx.sample_distinct_trips(spark, folder, seed=3)
     b = approx.sample_distinct_trips(spark, folder, seed=4)
     assert a.exceptAll(b).count() > 0
+
+
+def test_quantiles_on_known_fares(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ridelake.schemas import TYPED_TRIP_SCHEMA
+
+    start = dt.datetime(2017, 1, 1, 10)
+    rows = [("20170101", "1", start + dt.timedelta(seconds=i), start + dt.timedelta(seconds=i + 600), 1, 1.0, "1", "N",
+             "1", "2", "1", Decimal(i), Decimal(0), Decimal(0), Decimal(0), Decimal(0), Decimal(0), Decimal(i))
+            for i in range(1, 101)]
+    (r,) = approx.approx_fare_quantiles_by_zone_of(spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)).collect()
+    assert r.trips == 100 and 49 <= r.p50_fare <= 51 and 89 <= r.p90_fare <= 91
