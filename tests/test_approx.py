@@ -95,3 +95,17 @@ def test_quantiles_on_known_fares(spark):
             for i in range(1, 101)]
     (r,) = approx.approx_fare_quantiles_by_zone_of(spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)).collect()
     assert r.trips == 100 and 49 <= r.p50_fare <= 51 and 89 <= r.p90_fare <= 91
+
+
+def test_heavy_hitters_include_exactly_one_percent(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ridelake.schemas import TYPED_TRIP_SCHEMA
+
+    start = dt.datetime(2017, 1, 1, 10)
+    ids = ["rare"] + ["common"] * 99
+    rows = [("20170101", "1", start + dt.timedelta(seconds=i), start + dt.timedelta(seconds=i + 600), 1, 1.0, "1", "N",
+             pid, "2", "1") + (Decimal(1),) * 7 for i, pid in enumerate(ids)]
+    got = {r.pickup_location_id: r.est_trips for r in approx.heavy_hitter_pickup_zones_of(spark.createDataFrame(rows, TYPED_TRIP_SCHEMA)).collect()}
+    assert got == {"rare": 1, "common": 99}
