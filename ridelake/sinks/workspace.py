@@ -11,7 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MADE: set[str] = set()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -19,6 +21,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if folder:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
         return folder
     if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
@@ -29,4 +33,21 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the checkpoint folder for one run of a job."""
-    return f"{checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(folder)
+    return folder
+
+
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``run_folder`` made in this process, once nothing reads it."""
+    if folder not in _MADE:
+        raise ValueError(f"not a run folder of this process: {folder}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _MADE.remove(folder)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed now and stored in the shared checkpoint folder."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()
