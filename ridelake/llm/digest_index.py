@@ -18,7 +18,7 @@ from ridelake.sinks import workspace
 from ridelake.sources.tables import read_table
 
 DIGEST = "text_sha256"
-BUCKETS = 64
+BUCKETS = 16
 
 
 def text_digest(text: Column) -> Column:
