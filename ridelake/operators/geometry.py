@@ -4,15 +4,16 @@ A zone object's geometry is a MultiPolygon: polygons of rings of
 [longitude, latitude] positions, read as planar coordinates. Per-object
 measures are array expressions evaluated inside each row (no Python); the
 adjacency between zones is a join on exactly equal positions, and connected
-areas come from iterative minimum-label propagation over that graph.
+areas are the connected components of that graph.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import trim_spaces
+from ridelake.operators.components import smallest_reachable
 
 
 def _at(arr: Column, i: Column | int) -> Column:
@@ -135,33 +136,16 @@ def shared_vertex_pairs(positions: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest id (as an integer, then as text) it can reach.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (either direction
-    is enough). Each round every node takes the smallest label among itself
-    and its neighbours; rounds stop when no label changes. The number of
-    rounds is at most the graph's diameter; lineage is cut with a reliable
-    checkpoint every ``checkpoint_every`` rounds.
+    is enough).
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col("id"), F.struct(*[x.alias(n) for x, n in zip(_id_order("id"), ["n", "t"])]).alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("id")
-            .agg(F.min("label").alias("label"))
-        )
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        if changed.limit(1).count() == 0:
-            return updated.select("id", F.col("label.t").alias("component"))
-        labels = updated
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+
+    def ordered(c: str) -> Column:
+        return F.struct(*[x.alias(n) for x, n in zip(_id_order(c), ["n", "t"])]).alias(c)
+
+    found = smallest_reachable(edges.select(ordered("src"), ordered("dst")))
+    labels = found.select(F.col("id.t").alias("id"), F.col("component.t").alias("component"))
+    return nodes.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -203,7 +203,7 @@ def borough_zone_components(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("borough_a").eqNullSafe(F.col("borough_b")))
         .select(F.col("location_a").alias("src"), F.col("location_b").alias("dst"))
     )
-    labels = G.connected_components(spark, nodes.select("id"), edges)
+    labels = G.connected_components(nodes.select("id"), edges)
     return nodes.join(labels, "id").select(F.col("id").alias("location_id"), "borough", "component")
 
 

@@ -54,7 +54,7 @@ def test_shared_vertices_and_components(spark):
     assert pairs == {("9", "10"): 1, ("9", "11"): 1, ("9", "12"): 1, ("11", "12"): 3}
     nodes = feats.select(F.trim(F.col("feature.properties.location_id")).alias("id"))
     same_borough = spark.createDataFrame([("9", "10"), ("9", "11")], "src string, dst string")
-    labels = {r.id: r.component for r in G.connected_components(spark, nodes, same_borough).collect()}
+    labels = {r.id: r.component for r in G.connected_components(nodes, same_borough).collect()}
     assert labels == {"10": "9", "9": "9", "11": "9", "3": "3", "12": "12"}
 
 
@@ -99,3 +99,10 @@ def test_zone_version_diff_on_two_documents(spark):
     )
     got = {r.location_id: (r.change_type, r.old_zone, r.new_zone) for r in Z.zone_version_diff(docs).collect()}
     assert got == {"2": ("changed", "B", "B2"), "3": ("removed", "C", None), "4": ("added", None, "D")}
+
+
+def test_a_long_chain_gets_one_label(spark):
+    nodes = spark.range(300).selectExpr("string(id) id")
+    edges = spark.range(299).selectExpr("string(id) src", "string(id + 1) dst")
+    labels = G.connected_components(nodes, edges).collect()
+    assert len(labels) == 300 and {r.component for r in labels} == {"0"}
