@@ -64,25 +64,31 @@ def unit(present: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
-def fit(present: np.ndarray, labels: list[str]) -> LanguageModel:
-    """Kernel ridge regressions, one per language against the rest, on rows grouped by language."""
+def fit(grams: np.ndarray, labels: list[str]) -> LanguageModel:
+    """Kernel ridge regressions, one per language against the rest.
+
+    ``grams`` has a row of packed presence bits for each label. Only the
+    landmarks are ever unpacked together.
+    """
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0, np.float32))
-    rows, which = unit(present), np.array(labels)
+    which = np.array(labels)
     chosen = np.concatenate([np.flatnonzero(which == x)[:LANDMARKS] for x in languages])
-    landmarks = rows[chosen]
+    landmarks = unit(np.unpackbits(grams[chosen], axis=1))
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     to_features = vectors[:, kept] / np.sqrt(values[kept])
-    features = (rows @ landmarks.T).astype(np.float64) @ to_features
+    blocks = (grams[i : i + BATCH] for i in range(0, len(grams), BATCH))
+    kernel = np.concatenate([unit(np.unpackbits(block, axis=1)) @ landmarks.T for block in blocks])
+    features = kernel.astype(np.float64) @ to_features
     targets = np.where(which[:, None] == np.array(languages), 1.0, -1.0)
     base, middle = targets.mean(axis=0), features.mean(axis=0)
     centred = features - middle
     ridge = centred.T @ centred + PENALTY * np.eye(centred.shape[1])
     found = np.linalg.solve(ridge, centred.T @ (targets - base))
-    weights = landmarks.T.astype(np.float64) @ (to_features @ found)
-    return LanguageModel(languages, weights.astype(np.float32), (base - middle @ found).astype(np.float32))
+    weights = landmarks.T @ (to_features @ found).astype(np.float32)
+    return LanguageModel(languages, weights, (base - middle @ found).astype(np.float32))
 
 
 def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
@@ -94,7 +100,7 @@ def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Lang
     labelled = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL")
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
     if not counts:
-        return fit(np.zeros((0, 1 << BITS), bool), [])
+        return fit(np.zeros((0, 1 << (BITS - 3)), np.uint8), [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, (per_language + 50) / n))])
     place = F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id"), 11) / F.lit(float(2**53))
 
@@ -113,8 +119,8 @@ def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Lang
         .groupby("lang")
         .head(per_language)
     )
-    present = [np.unpackbits(np.frombuffer(g, np.uint8)).astype(bool) for g in rows["grams"]]
-    return fit(np.array(present).reshape(-1, 1 << BITS), list(rows["lang"]))
+    grams = np.frombuffer(b"".join(rows["grams"]), np.uint8).reshape(-1, 1 << (BITS - 3))
+    return fit(grams, list(rows["lang"]))
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
