@@ -23,7 +23,7 @@ TIME_LAYOUTS = {
 
 # Shape check shared by both layouts. Calendar validity (day 31 of February,
 # month 13) is left to the timestamp constructor, which yields NULL for it.
-TIME_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+TIME_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 
 # Integer part of a count written as optional sign, digits and optional
 # fraction, with optional surrounding white space ("1.9" reads as 1).

@@ -60,11 +60,12 @@ SAMPLE_FRACTION = 0.01
 def sample_distinct_trips(spark: SparkSession, folder: str, fraction: float = SAMPLE_FRACTION, seed: int = 17) -> DataFrame:
     """Each distinct trip kept independently with probability ``fraction``.
 
-    Bernoulli sampling per row inside each task: no shuffle beyond the one
-    that de-duplicates, and the same seed over the same input gives the same
-    sample.
+    A hash of the seed and all columns decides, so the same seed gives the
+    same sample however the trips are partitioned.
     """
-    return trip_fact(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed)
+    fact = trip_fact(spark, folder)
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *fact.columns), 11) / F.lit(float(2**53))
+    return fact.where(chance < fraction)
 
 
 HEAVY_HITTER_SHARE = 0.01

@@ -21,6 +21,7 @@ from ridelake.operators import trips as T
 from ridelake.operators import zones as Z
 from ridelake.plans.trip_jobs import time_layouts
 from ridelake.sinks import parquet
+from ridelake.sinks.workspace import cut_lineage
 from ridelake.sources import files
 
 
@@ -83,7 +84,8 @@ def with_detected_layout(raw: DataFrame) -> DataFrame:
     per_file = time_layouts(raw).select(
         "source_file",
         F.when(F.col("layout") == "month_first", F.lit("month_first")).otherwise(F.lit(DAY_FIRST)).alias("time_layout"),
-    ).checkpoint()
+    )
+    per_file = cut_lineage(per_file)
     return raw.join(E.maybe_broadcast(per_file), "source_file", "left").withColumn(
         "time_layout", F.coalesce("time_layout", F.lit(DAY_FIRST))
     )
@@ -97,11 +99,12 @@ def enriched_from_raw(raw: DataFrame, zones: DataFrame, layout: str | Column = D
 
 def build_enriched(spark: SparkSession, opts: IngestOptions) -> DataFrame:
     """Raw rows (limited, layout-detected as asked) cleaned, typed, de-duplicated and enriched."""
-    raw = C.limit_trips(read_raw_trips(spark, opts), opts.limit)
+    raw = read_raw_trips(spark, opts)
     layout: str | Column = opts.time_layout
     if opts.detect_time_layout:
         raw = with_detected_layout(raw)
         layout = F.col("time_layout")
+    raw = C.limit_trips(raw, opts.limit)  # after the layout, which all rows of a file decide
     return enriched_from_raw(raw, read_zone_dimension(spark, opts), layout)
 
 
@@ -122,12 +125,18 @@ def reprocess_date_range(
     """Recompute the trips of pickup dates ``first_date``..``last_date`` and replace only those partitions.
 
     The new rows come from the input selected by ``opts``; partitions outside
-    the range are left as they are (dynamic partition overwrite). The date
-    filter is applied after de-duplication, so a trip is judged against all
-    its copies in the input.
+    the range are left as they are (dynamic partition overwrite), and those
+    in the range without new rows become empty. The date filter is applied
+    after de-duplication, so a trip is judged against all its copies in the
+    input.
     """
-    enriched = build_enriched(spark, opts).where(F.col("date").between(first_date, last_date))
+    in_range = F.col("date").between(first_date, last_date)
+    enriched = cut_lineage(build_enriched(spark, opts).where(in_range))
+    held = parquet.read_partitioned(spark, dataset).where(in_range).select("date").distinct()
+    stale = [r.date for r in held.join(enriched, "date", "left_anti").collect()]  # at most one per day
     parquet.replace_partitions(enriched, dataset, ["date"])
+    for date in stale:
+        enriched.where("false").drop("date").write.mode("overwrite").parquet(f"{dataset.rstrip('/')}/date={date}")
 
 
 def parse_args(argv: list[str] | None = None) -> IngestOptions:

@@ -22,6 +22,7 @@ from ridelake.operators import zones as Z
 from ridelake.operators.enrich import maybe_broadcast
 from ridelake.plans.enrich_jobs import trip_fact, zone_dimension
 from ridelake.plans.ingest import with_detected_layout
+from ridelake.sinks.workspace import cut_lineage
 from ridelake.sources import tables
 
 SPLIT_DATE = "20170501"
@@ -54,7 +55,7 @@ def training_table(features: DataFrame) -> DataFrame:
     features; without this each would clean and de-duplicate the raw trips
     again.
     """
-    return features.checkpoint()
+    return cut_lineage(features)
 
 
 def _indexers(columns: list[str]) -> list[StringIndexer]:
@@ -97,6 +98,24 @@ def fare_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+PRIOR_TRIPS = 20
+
+
+def with_label_rates(rows: DataFrame, train: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with ``r_<column>``: the mean label of the training rows that share the value.
+
+    Any number of distinct values will do. Rates of rare values are drawn
+    towards the overall rate, which unseen values get.
+    """
+    overall = train.select(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    for c in columns:
+        rate = (F.sum("label") + PRIOR_TRIPS * overall) / (F.count("*") + PRIOR_TRIPS)
+        rates = train.groupBy(F.col(c).alias("_value")).agg(rate.alias("_rate"))
+        rows = rows.join(maybe_broadcast(rates), F.col(c).eqNullSafe(F.col("_value")), "left")
+        rows = rows.withColumn(f"r_{c}", F.coalesce("_rate", F.lit(overall))).drop("_value", "_rate")
+    return rows
+
+
 def tip_given_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each test trip's passenger leaves a tip."""
     feats = training_table(_trip_features(trip_fact(spark, folder)).where(F.col("tip_amount").isNotNull()))
@@ -104,13 +123,14 @@ def tip_given_classifier(spark: SparkSession, folder: str) -> DataFrame:
     train = feats.where(F.col("date") < SPLIT_DATE)
     test = feats.where(F.col("date") >= SPLIT_DATE)
     cats = ["payment_type", "pickup_location_id", "dropoff_location_id", "vendor_id"]
-    stages = _indexers(cats) + [
+    train, test = (with_label_rates(rows, train, cats) for rows in (train, test))
+    stages = [
         VectorAssembler(
             inputCols=["f_distance", "f_bad_distance", "f_minutes", "f_hour", "f_passengers", "f_fare"]
-            + [f"i_{c}" for c in cats],
+            + [f"r_{c}" for c in cats],
             outputCol="features",
         ),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, maxBins=512, seed=SEED),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=SEED),
     ]
     model = Pipeline(stages=stages).fit(train)
     return model.transform(test).select(
@@ -122,7 +142,7 @@ def tip_given_classifier(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-HISTORY_WEEKS = 4
+HALF_LIFE_WEEKS = 4
 MIN_DAY_SHARE = 0.5
 HORIZON_HOURS = 7 * 24
 
@@ -150,34 +170,37 @@ def pickup_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_end(hours: DataFrame) -> Column:
-    """The last hour of the last day holding at least half the trips of a median day.
+    """The last hour of the last day holding at least half the trips of a typical day.
 
-    A few stray far-off pickup times (mistyped dates) do not move it. The
+    The typical day is that of the median trip, so stray far-off pickup times
+    (mistyped dates) do not move it, on however many days they fall. The
     value is a scalar subquery over the per-day counts, which are
     checkpointed (one row per day) so the trips are counted only once.
     """
     daily = (
         hours.groupBy(F.to_date(P.utc_wall_clock("hour_start")).alias("day"))
         .agg(F.count(F.lit(1)).alias("trips"))
-        .checkpoint()
     )
-    typical = daily.select(F.percentile_approx("trips", 0.5)).scalar()
+    daily = cut_lineage(daily)
+    typical = daily.select(F.percentile("trips", 0.5, F.col("trips"))).scalar()
     last_day = daily.where(F.col("trips") >= typical * MIN_DAY_SHARE).select(F.max("day")).scalar()
     return F.to_utc_timestamp(F.date_add(last_day, 1).cast("timestamp_ntz"), "UTC") - F.make_interval(hours=F.lit(1))
 
 
-def demand_forecast_of(hours: DataFrame, origin: Column, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def demand_forecast_of(hours: DataFrame, origin: Column, half_life: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Expected trips per pickup id for each of the ``HORIZON_HOURS`` hours after ``origin``.
 
-    The forecast for an hour is the mean count of the same hour of the week
-    over the ``weeks`` weeks up to ``origin``, hours without trips counting
-    as zero. Each id's future hours are generated inside its row and joined
+    The forecast for an hour is the weighted mean count of the same hour of
+    the week over the whole history up to ``origin``, hours without trips
+    counting as zero. A week weighs half as much as one ``half_life`` weeks
+    later. Every id of the history gets a forecast. Each id's future hours are generated inside its row and joined
     to the rates on (id, hour of week).
     """
-    start = origin - F.make_interval(days=F.lit(weeks * 7))
-    recent = hours.where((F.col("hour_start") > start) & (F.col("hour_start") <= origin))
-    rates = recent.groupBy("pickup_location_id", _hour_of_week(F.col("hour_start")).alias("hour_of_week")).agg(
-        (F.count(F.lit(1)) / F.lit(float(weeks))).alias("expected_trips")
+    decay = 0.5 ** (1 / half_life)
+    age = F.floor((F.unix_seconds(origin) - F.unix_seconds("hour_start")) / (7 * 24 * 3600))
+    past = hours.where(F.col("hour_start") <= origin)
+    rates = past.groupBy("pickup_location_id", _hour_of_week(F.col("hour_start")).alias("hour_of_week")).agg(
+        (F.sum(F.pow(F.lit(decay), age)) * (1 - decay)).alias("expected_trips")
     )
     future = F.sequence(
         origin + F.make_interval(hours=F.lit(1)),
@@ -185,7 +208,7 @@ def demand_forecast_of(hours: DataFrame, origin: Column, weeks: int = HISTORY_WE
         F.make_interval(hours=F.lit(1)),
     )
     grid = (
-        recent.select("pickup_location_id")
+        hours.select("pickup_location_id")
         .distinct()
         .select("pickup_location_id", F.explode(future).alias("hour_start"))
         .withColumn("hour_of_week", _hour_of_week(F.col("hour_start")))
@@ -195,10 +218,10 @@ def demand_forecast_of(hours: DataFrame, origin: Column, weeks: int = HISTORY_WE
     )
 
 
-def pickup_demand_forecast(spark: SparkSession, folder: str, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def pickup_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Expected trips per pickup zone for each hour of the week after the history ends."""
     hours = pickup_hours(spark, folder)
-    forecast = demand_forecast_of(hours, history_end(hours), weeks)
+    forecast = demand_forecast_of(hours, history_end(hours))
     lookup = maybe_broadcast(
         Z.zone_lookup(zone_dimension(spark, folder)).select(
             F.col("location_id").alias("pickup_location_id"), F.col("zone").alias("pickup_zone")
@@ -210,18 +233,17 @@ def pickup_demand_forecast(spark: SparkSession, folder: str, weeks: int = HISTOR
 
 
 PROFILE_CLUSTERS = 4
-MIN_PROFILE_TRIPS = 30
+PROFILE_PRIOR_TRIPS = 30
 
 
-def zone_hourly_profile_clusters(
-    spark: SparkSession, folder: str, k: int = PROFILE_CLUSTERS, min_trips: int = MIN_PROFILE_TRIPS
-) -> DataFrame:
+def zone_hourly_profile_clusters(spark: SparkSession, folder: str, k: int = PROFILE_CLUSTERS) -> DataFrame:
     """Cluster zoned pickup ids by the share of their trips in each UTC hour of day.
 
     Each id's 24 hourly shares form a profile vector, counted in one
     aggregation with one conditional count per hour; k-means groups the
-    profiles. Ids with fewer than ``min_trips`` trips are left out as too
-    noisy.
+    profiles. Each profile is smoothed as if ``PROFILE_PRIOR_TRIPS`` average
+    trips had been added, so that an id with few trips has a profile near the
+    overall one.
     """
     hours = list(range(24))
     hour = P.utc_hour("pickup_timestamp")
@@ -232,20 +254,17 @@ def zone_hourly_profile_clusters(
             F.count(F.lit(1)).alias("trips"),
             F.array(*[F.count(F.when(hour == h, 1)) for h in hours]).alias("counts"),
         )
-        .where(F.col("trips") >= min_trips)
     )
     lookup = maybe_broadcast(
         Z.zone_lookup(zone_dimension(spark, folder)).select(
             F.col("location_id").alias("pickup_location_id"), F.col("zone").alias("pickup_zone")
         )
     )
-    shares = profiles.join(lookup, "pickup_location_id", "inner").select(
-        "pickup_location_id",
-        "pickup_zone",
-        "trips",
-        F.transform("counts", lambda c: c / F.col("trips")).alias("shares"),
-    )
-    assembled = training_table(shares.withColumn("features", array_to_vector("shares")))
+    zoned = training_table(profiles.join(lookup, "pickup_location_id", "inner"))
+    totals = zoned.select(*[F.coalesce(F.sum(F.col("counts")[h]), F.lit(0)).alias(str(h)) for h in hours]).first()
+    prior = F.array(*[F.lit(PROFILE_PRIOR_TRIPS * n / max(1, sum(totals))) for n in totals])
+    smoothed = F.transform(F.arrays_zip(F.col("counts").alias("n"), prior.alias("p")), lambda x: (x["n"] + x["p"]) / (F.col("trips") + PROFILE_PRIOR_TRIPS))
+    assembled = zoned.withColumn("features", array_to_vector(smoothed)).withColumnRenamed("counts", "shares")
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(assembled)
     peak = F.array_position("shares", F.array_max("shares")) - 1
     return model.transform(assembled).select(

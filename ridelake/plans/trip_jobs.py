@@ -319,13 +319,11 @@ WHERE speed_mph > {MAX_PLAUSIBLE_MPH}
 def fare_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows whose total differs from the exact sum of its charges.
 
-    A missing congestion surcharge counts as zero; rows with any other
+    A missing or unreadable congestion surcharge counts as zero; rows with any other
     unreadable component are not judged.
     """
     raw = C.clean_trips(tables.trip_records(spark, folder))
-    congestion = F.when(F.col("congestion_surcharge").isNull(), F.lit(0).cast("decimal(17,4)")).otherwise(
-        P.cast_money("congestion_surcharge")
-    )
+    congestion = F.coalesce(P.cast_money("congestion_surcharge"), F.lit(0).cast("decimal(17,4)"))
     parts = [P.cast_money(c) for c in MONEY_COLUMNS if c != "total_amount"] + [congestion]
     parts_sum = parts[0]
     for p in parts[1:]:
@@ -457,7 +455,7 @@ def landed_file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
 def header_report(manifest: DataFrame) -> DataFrame:
     """Per file of ``manifest`` (``file_name``, ``header``): missing and extra columns and a status."""
     required = F.array(*[F.lit(c) for c in RAW_TRIP_COLUMNS])
-    names = F.transform(F.split("header", ",", -1), lambda x: F.trim(x))
+    names = files.header_names(F.col("header"))
     present_required = F.filter(names, lambda x: F.array_contains(required, x))
     out = manifest.select(
         "file_name",

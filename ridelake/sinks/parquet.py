@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ridelake.operators.enrich import maybe_broadcast
 from ridelake.schemas import ENRICHED_TRIP_SCHEMA
+from ridelake.sinks.workspace import cut_lineage
 
 
 def parse_partition_columns(spec: str | list[str] | tuple[str, ...]) -> list[str]:
@@ -47,6 +48,12 @@ def repartition_by_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.repartition(*columns)
 
 
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a stream's file sink owns ``path``: readers then see only the files in its log."""
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_spark_metadata")
+    return log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log)
+
+
 def write_partitioned(
     df: DataFrame,
     output_dir: str,
@@ -77,6 +84,8 @@ def write_partitioned(
     elif regroup == "rebalance":
         df = df.hint("rebalance", *cols)
     path = dataset_path(output_dir, cols)
+    if not overwrite and written_by_stream(df.sparkSession, path):
+        raise ValueError(f"{path} is written by a stream, whose log hides appended files; choose another folder")
     (
         df.write.mode("overwrite" if overwrite else "append")
         .option("partitionOverwriteMode", "static")
@@ -133,7 +142,8 @@ def compact_partitioned(
     # below read it instead of scanning the dataset again.
     files = counts.select(
         *keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).alias("_files")
-    ).checkpoint()
+    )
+    files = cut_lineage(files)
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
     keyed = data.join(maybe_broadcast(files), cond, "left").drop(*keys)
     # Spread rows by their position in the scan (stable for a given set of

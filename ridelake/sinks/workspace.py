@@ -48,6 +48,13 @@ def remove_run_folder(spark: SparkSession, folder: str) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, computed now and stored in the shared checkpoint folder."""
+    """The rows of ``df``, computed now and stored in the shared checkpoint folder.
+
+    They are cached until they are stored, as Spark would otherwise compute
+    them once to count them and again to write them.
+    """
     checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+    cached = df.persist()
+    stored = cached.select("*").checkpoint()
+    cached.unpersist()
+    return stored

@@ -8,10 +8,11 @@ Spark as given, so any Hadoop file-system URI works.
 
 from __future__ import annotations
 
+import csv
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,6 +20,16 @@ from ridelake.operators import zones as Z
 from ridelake.schemas import GEOJSON_DOCUMENT_SCHEMA, RAW_TRIP_COLUMNS
 
 
+def header_fields(line: str) -> list[str]:
+    """The column names of a header line by the CSV rules, without quotes or surrounding spaces."""
+    return [name.strip() for name in next(csv.reader([line], skipinitialspace=True), [])]
+
+
+def header_names(line: Column) -> Column:
+    """``header_fields`` as a column expression; a quoted name may not contain a comma."""
+    return F.transform(F.split(line, ",", -1), lambda x: F.trim(F.regexp_replace(F.trim(x), '^"(.*)"$', "$1")))
+
+
 def read_trip_csv(spark: SparkSession, path: str, columns: list[str] = RAW_TRIP_COLUMNS) -> DataFrame:
     """Read one headered trip CSV file by its header names, all text.
 
@@ -26,6 +37,7 @@ def read_trip_csv(spark: SparkSession, path: str, columns: list[str] = RAW_TRIP_
     them is an error. No types are inferred.
     """
     df = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    df = df.toDF(*[c.strip().strip('"') for c in df.columns])
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: header lacks required columns {missing}")
@@ -93,7 +105,7 @@ def read_trip_csv_files(
         groups.setdefault(header, []).append(path)
     parts = []
     for header, group in sorted(groups.items()):
-        names = header.split(",")
+        names = header_fields(header)
         lacking = [c for c in columns if c not in names]
         if strict and lacking:
             raise ValueError(f"{group[0]}: header lacks required columns {lacking}")

@@ -229,3 +229,15 @@ def test_geojson_property_missing_everywhere_is_null(spark, tmp_path):
     path.write_text(json.dumps({"type": "FeatureCollection", "features": feats}))
     rows = files.scan_zones_geojson(spark, str(path)).collect()
     assert [(r.location_id, r.zone, r.shape_area, r.shape_leng) for r in rows] == [("1", None, None, 0.11), ("2", None, None, 0.11)]
+
+
+def test_quoted_and_spaced_headers(spark, tmp_path):
+    quoted = ",".join(f'"{c}"' for c in RAW_TRIP_COLUMNS)
+    one = _write(tmp_path / "a.csv", quoted, [LINE.format(pu="1", do="2")])
+    _write(tmp_path / "b.csv", HEADER.replace(",", ", "), [LINE.format(pu="3", do="4")])
+    got = sorted((r.VendorID, r.PULocationID, r.DOLocationID) for r in files.read_trip_csv_folder(spark, str(tmp_path)).collect())
+    assert got == [("1", "1", "2"), ("1", "3", "4")]
+    assert files.read_trip_csv(spark, one).first().PULocationID == "1"
+    assert files.read_trip_csv(spark, str(tmp_path / "b.csv")).first().PULocationID == "3"
+    lines = spark.createDataFrame([(quoted,), (HEADER.replace(",", ", "),)], "h string")
+    assert all(r[0] == RAW_TRIP_COLUMNS for r in lines.select(files.header_names(F.col("h"))).collect())

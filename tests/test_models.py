@@ -47,7 +47,7 @@ def test_profile_clusters(spark, data_dir):
     out = models.zone_hourly_profile_clusters(spark, f"{data_dir}/sf0.01")
     rows = out.collect()
     assert rows and all(0 <= r.cluster < models.PROFILE_CLUSTERS and 0 <= r.peak_hour < 24 for r in rows)
-    assert all(r.trips >= models.MIN_PROFILE_TRIPS for r in rows)
+    assert min(r.trips for r in rows) < models.PROFILE_PRIOR_TRIPS
 
 
 def test_forecast_beats_a_flat_rate_on_a_held_out_week(spark, data_dir):
@@ -86,7 +86,9 @@ def test_profile_clusters_are_a_k_means_fixed_point(spark, data_dir):
     for r in per_hour.collect():
         if r.pickup_location_id in labels:
             counts.setdefault(r.pickup_location_id, [0] * 24)[r.h] = r["count"]
-    profiles = {pid: [c / sum(v) for c in v] for pid, v in counts.items()}
+    overall = [sum(v[h] for v in counts.values()) for h in range(24)]
+    prior = [models.PROFILE_PRIOR_TRIPS * n / sum(overall) for n in overall]
+    profiles = {pid: [(c + p) / (sum(v) + sum(prior)) for c, p in zip(v, prior)] for pid, v in counts.items()}
     centers = {}
     for pid, vec in profiles.items():
         acc = centers.setdefault(labels[pid], [[0.0] * 24, 0])
@@ -99,3 +101,19 @@ def test_profile_clusters_are_a_k_means_fixed_point(spark, data_dir):
 
     agree = sum(1 for pid, vec in profiles.items() if nearest(vec) == labels[pid])
     assert agree >= 0.95 * len(profiles)
+
+
+def test_stray_days_do_not_move_the_end_of_history(spark):
+    # Hours made up for the test: 30 busy days, then a stray trip on each of 250 later days.
+    busy = spark.range(30 * 24 * 5).selectExpr("'a' pickup_location_id", "timestamp_seconds(1483228800 + 3600 * (id div 5)) hour_start")
+    stray = spark.range(250).selectExpr("'b' pickup_location_id", "timestamp_seconds(2240524800 + 86400 * id) hour_start")
+    hours = busy.union(stray)
+    forecast = models.demand_forecast_of(hours, models.history_end(hours)).cache()
+    assert str(forecast.agg(F.min("hour_start")).first()[0])[:10] in ("2017-01-31", "2017-01-30")
+    assert {r.pickup_location_id for r in forecast.select("pickup_location_id").distinct().collect()} == {"a", "b"}
+
+
+def test_label_rates_take_any_number_of_values(spark):
+    rows = spark.range(4000).selectExpr("string(id % 2000) zone", "double(id % 2) label")
+    rated = models.with_label_rates(rows.union(spark.createDataFrame([(None, 1.0)], rows.schema)), rows, ["zone"])
+    assert rated.count() == 4001 and rated.where("r_zone BETWEEN 0.4 AND 0.6").count() == 4001

@@ -215,3 +215,10 @@ def test_as_of_enrichment_picks_the_document_in_force(spark):
     ).withColumn("pickup_location_id", F.lit("1"))
     got = {r.trip: r.pickup_zone for r in E.enrich_as_of(trips, versions, "pickup", "pickup_timestamp").collect()}
     assert got == {"a": None, "b": "Old", "c": "Old", "d": "New", "e": "New"}
+
+
+def test_a_trailing_newline_is_not_a_time(spark):
+    from ridelake.functions import parsing
+
+    df = spark.createDataFrame([("13/01/2017 02:29:46 PM\n",), ("13/01/2017 02:29:46 PM",)], "t string")
+    assert [r.p is None for r in df.select(parsing.parse_trip_time("t").alias("p")).collect()] == [True, False]
