@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.groups import matches_with_leaders
 from ridelake.llm.words import counter_of, document_counts, line_shingles, mix
+from ridelake.operators.components import smallest_reachable
+from ridelake.operators.enrich import maybe_broadcast
 from ridelake.sinks.workspace import cut_lineage
 from ridelake.sources.tables import read_table
 
@@ -47,8 +49,10 @@ def prefix_length(size: int, similarity: float) -> int:
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Lines of ``docs(doc_id, text)`` that match an earlier one, by document id and line.
 
-    Returns ``doc_id``, ``line`` (from 0) and the line each matches,
-    ``first_doc_id`` and ``first_line``. No two lines that are left match.
+    Matching lines form classes, with those that match one of their members,
+    and the first line of each class stays. Returns ``doc_id``, ``line`` (from
+    0) and that first line, ``first_doc_id`` and ``first_line``. No two lines
+    that are left match.
     Lines of fewer than five words are left alone, as are rows with a NULL id
     or text. Rows that repeat an id have the same lines, which are not
     repeats of each other.
@@ -68,14 +72,18 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                 signed = tokens.view(np.int64)
                 for line, key, first, size in zip(lines.tolist(), keys.tolist(), starts.tolist(), sizes.tolist(), strict=True):
                     rows.append((key, doc_id, line, size, signed[first : first + prefix_length(size, similarity)]))
-            yield pd.DataFrame(rows, columns=["item", "doc_id", "line", "size", "tokens"])
+            yield pd.DataFrame(rows, columns=["content", "doc_id", "line", "size", "tokens"])
 
-    lines = cut_lineage(docs.mapInPandas(listed, "item long, doc_id long, line int, size int, tokens array<long>"))
-    sets = lines.groupBy("item").agg(F.min(F.struct("doc_id", "line", "size", "tokens")).alias("first")).select("item", "first.*")
-    postings = sets.select("item", F.struct("doc_id", "line").alias("rank"), "size", F.posexplode("tokens").alias("place", "key"))
+    lines = cut_lineage(docs.mapInPandas(listed, "content long, doc_id long, line int, size int, tokens array<long>"))
+    sets = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line", "size", "tokens")).alias("first")).select("first.*")
+    item = F.struct("doc_id", "line").alias("item")  # a set goes by its first line
+    postings = sets.select(item, "size", F.posexplode("tokens").alias("place", "key"))
     several = F.count("*").over(Window.partitionBy("key"))
-    members = cut_lineage(postings.withColumn("several", several).where("several > 1").drop("several"))
-    full = _token_sets(docs, members.select("item", "rank.*").distinct(), counts)
+    members = cut_lineage(postings.withColumn("several", several).where("several > 1"))
+    # Whoever shares most tokens leads: the original among its variants.
+    ranks = members.groupBy("item").agg((-F.sum("several")).alias("rank"))
+    members = cut_lineage(members.drop("several").join(ranks, "item"))
+    full = _token_sets(docs, ranks.select("item.*"), counts)
 
     def similar(pairs: DataFrame) -> DataFrame:
         size, other, place, other_place = (F.col(c) for c in ("leader.size", "item.size", "leader.place", "item.place"))
@@ -84,37 +92,41 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             shared >= similarity / (1 + similarity) * (size + other) - 1e-9
         ))
         likely = likely.select(F.col("leader.item").alias("leader"), F.col("item.item").alias("item")).distinct()
-        both = likely.join(full.toDF("item", "b"), "item").join(full.toDF("leader", "a"), "leader")
+        likely = maybe_broadcast(cut_lineage(likely))
+        both = full.toDF("item", "b").join(likely, "item").join(full.toDF("leader", "a").join(likely, "leader"), ["leader", "item"])
         common = F.size(F.array_intersect("a", "b"))
         return both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9).select("leader", "item")
 
-    matches = matches_with_leaders(members, similar)
-    firsts = lines.groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-    led = matches.join(firsts.select(F.col("item").alias("leader"), F.col("first").alias("match")), "leader")
-    led = led.groupBy("item").agg(F.min("match").alias("match"))
-    gone = firsts.join(led, "item", "left").where("n > 1 OR match IS NOT NULL").select("item", "first", "match")
-    repeated = lines.select("item", "doc_id", "line").join(gone, "item").where(
-        F.col("match").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))
-    )
-    match = F.coalesce("match", "first")
+    links, left = None, members
+    while not (found := matches_with_leaders(left, similar)).isEmpty():
+        links = found if links is None else links.unionByName(found)
+        classes = smallest_reachable(links.toDF("src", "dst"))
+        # What is left of each class may match what is left of another.
+        left = members.join(classes.select(F.col("id").alias("item")), "item", "left_anti")
+    classes = smallest_reachable((found if links is None else links).toDF("src", "dst"))
+    firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("id"), F.count("*").alias("n"))
+    gone = firsts.join(classes, "id", "left").where("n > 1 OR component IS NOT NULL")
+    match = F.coalesce("component", "id")
+    repeated = lines.select("content", "doc_id", "line").join(gone, "content").where(F.struct("doc_id", "line") != match)
     return repeated.select("doc_id", "line", match["doc_id"].alias("first_doc_id"), match["line"].alias("first_line"))
 
 
 def _token_sets(docs: DataFrame, wanted: DataFrame, counts: np.ndarray) -> DataFrame:
-    """All tokens of the ``wanted(item, doc_id, line)`` lines, as ``item`` and ``tokens``."""
+    """All tokens of the ``wanted(doc_id, line)`` lines, as ``item`` and ``tokens``."""
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, places in zip(batch["text"], batch["wanted"], strict=True):
+            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["wanted"], strict=True):
                 tokens, starts, lines = line_sets(text, counts)
                 of_line = dict(zip(lines.tolist(), np.split(tokens.view(np.int64), starts[1:]), strict=True))
-                rows += [(p["item"], of_line[p["line"]]) for p in places if p["line"] in of_line]
-            yield pd.DataFrame(rows, columns=["item", "tokens"])
+                rows += [(doc_id, line, of_line[line]) for line in places if line in of_line]
+            yield pd.DataFrame(rows, columns=["doc_id", "line", "tokens"])
 
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("item", "line")).alias("wanted"))
-    found = docs.join(places, "doc_id").select("text", "wanted").mapInPandas(full, "item long, tokens array<long>")
-    return cut_lineage(found.dropDuplicates(["item"]))
+    places = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+    found = docs.join(maybe_broadcast(cut_lineage(places)), "doc_id").select("doc_id", "text", "wanted")
+    found = found.mapInPandas(full, "doc_id long, line int, tokens array<long>").dropDuplicates(["doc_id", "line"])
+    return cut_lineage(found.select(F.struct("doc_id", "line").alias("item"), "tokens"))
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -123,7 +135,7 @@ def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     lines = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone_lines"))
     text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: lines[i]), "\n"))
-    joined = docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left")
+    joined = docs.join(maybe_broadcast(cut_lineage(gone)), F.col("doc_id") == F.col("gone_id"), "left")
     return joined.withColumn("text", text).select(*docs.columns)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from ridelake.llm import line_dedup as d
 
@@ -21,8 +21,13 @@ def check(rows, texts: dict[int, str]) -> int:
     sets = {(i, n): t for i, text in texts.items() for n, line in enumerate(text.split("\n")) if (t := tokens(line))}
     gone = {(r.doc_id, r.line): (r.first_doc_id, r.first_line) for r in rows}
     assert len(gone) == len(rows)
+    label = {line: line for line in sets}
+    for a, b in combinations(sorted(sets), 2):
+        if label[a] != label[b] and similar(sets[a], sets[b]):
+            old, new = max(label[a], label[b]), min(label[a], label[b])
+            label = {x: new if y == old else y for x, y in label.items()}
     for line, match in gone.items():
-        assert match < line and similar(sets[match], sets[line])
+        assert match < line and label[match] == label[line]
     kept = sorted(sets.keys() - gone.keys())
     for i, a in enumerate(kept):
         assert not any(similar(sets[a], sets[b]) for b in kept[i + 1 :])
@@ -51,7 +56,7 @@ def test_documents(spark, small_tables):
     assert rows and all((r.first_doc_id, r.first_line) < (r.doc_id, r.line) for r in rows)
     for r in rows:
         a, b = (texts[i].split("\n")[n].lower() for i, n in ((r.doc_id, r.line), (r.first_doc_id, r.first_line)))
-        assert a == b or len(set(a.split()) & set(b.split())) > 0.5 * len(set(a.split()))
+        assert a == b or len(set(a.split()) & set(b.split())) > 0.3 * len(set(a.split()))
 
 
 def test_cut_and_odd_rows(spark):
