@@ -11,39 +11,77 @@ Lines with the same tokens are joined first and take part as one.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.groups import matches_with_leaders
-from ridelake.llm.words import counter_of, document_counts, line_shingles, mix
+from ridelake.llm.words import COUNTERS, counter_of, line_shingles, mix
 from ridelake.operators.components import smallest_reachable
 from ridelake.operators.enrich import maybe_broadcast
 from ridelake.sinks.workspace import cut_lineage
 from ridelake.sources.tables import read_table
 
 SIMILARITY = 0.8
-
-
-def line_sets(text: str, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The token sets of a text's lines, rarest token first: tokens, where each set starts, and its line."""
-    tokens, lines = line_shingles(text)
-    order = np.lexsort((tokens, counts[counter_of(tokens)], lines))
+BLOCK_CHARS = 1 << 20  # texts are handled together up to this length
+CROWD = 1000  # lines compared in one place; groups above it are dealt out
+ROWS = 8192  # links per batch of output
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+    """The ids and texts of rows, in blocks of bounded length; a longer text is a block of its own."""
+    ids, texts, chars = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            text = text.as_py()
+            if texts and chars + len(text) > BLOCK_CHARS:
+                yield ids, texts
+                ids, texts, chars = [], [], 0
+            ids.append(doc_id.as_py())
+            texts.append(text)
+            chars += len(text)
+    if texts:
+        yield ids, texts
+
+
+def token_ranks(docs: DataFrame) -> np.ndarray:
+    """The place of each token counter when ordered from rare to frequent, over all lines of ``docs(doc_id, text)``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for _, texts in text_blocks(batches):
+            counts += np.bincount(counter_of(line_shingles("\n".join(texts))[0]), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"counter": used, "n": counts[used]})
+
+    rows = docs.mapInArrow(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts, ranks = np.zeros(COUNTERS, np.int64), np.zeros(COUNTERS, np.uint64)
+    counts[rows["counter"]] = rows["n"]
+    ranks[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
+    return ranks
+
+
+def line_sets(texts: list[str], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The token sets of all lines, rarest token first: tokens, the size of each set, its text's place and its line there."""
+    tokens, lines = line_shingles("\n".join(texts))
+    new = np.ones(len(lines), bool)
+    new[1:] = lines[1:] != lines[:-1]
+    number = np.cumsum(new).astype(np.uint64)
+    order = np.argsort((number << np.uint64(36)) | (ranks[counter_of(tokens)] << np.uint64(20)) | (tokens & np.uint64(0xFFFFF)))
     tokens, lines = tokens[order], lines[order]
-    new = np.ones(len(tokens), bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (lines[1:] != lines[:-1])
     tokens, lines = tokens[new], lines[new]
-    starts = np.flatnonzero(np.concatenate([[True], lines[1:] != lines[:-1]])) if len(lines) else lines
-    return tokens, starts, lines[starts]
+    lines, sizes = np.unique(lines, return_counts=True)
+    first_lines = np.cumsum([0] + [text.count("\n") + 1 for text in texts])
+    owner = np.searchsorted(first_lines, lines, "right") - 1
+    return tokens, sizes, owner, lines - first_lines[owner]
 
 
-def prefix_length(size: int, similarity: float) -> int:
+def prefix_length(size: np.ndarray, similarity: float) -> np.ndarray:
     """How many first tokens must hold one that any similar set shares."""
-    return size - math.ceil(similarity * size - 1e-9) + 1
+    return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -57,76 +95,132 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     or text. Rows that repeat an id have the same lines, which are not
     repeats of each other.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    counts = document_counts(docs)
-
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                tokens, starts, lines = line_sets(text, counts)
-                if not len(lines):
-                    continue
-                sizes = np.diff(np.append(starts, len(tokens)))
-                keys = mix(np.add.reduceat(mix(tokens), starts, dtype=np.uint64)).view(np.int64)
-                signed = tokens.view(np.int64)
-                for line, key, first, size in zip(lines.tolist(), keys.tolist(), starts.tolist(), sizes.tolist(), strict=True):
-                    rows.append((key, doc_id, line, size, signed[first : first + prefix_length(size, similarity)]))
-            yield pd.DataFrame(rows, columns=["content", "doc_id", "line", "size", "tokens"])
-
-    lines = cut_lineage(docs.mapInPandas(listed, "content long, doc_id long, line int, size int, tokens array<long>"))
-    sets = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line", "size", "tokens")).alias("first")).select("first.*")
-    item = F.struct("doc_id", "line").alias("item")  # a set goes by its first line
-    postings = sets.select(item, "size", F.posexplode("tokens").alias("place", "key"))
-    several = F.count("*").over(Window.partitionBy("key"))
-    members = cut_lineage(postings.withColumn("several", several).where("several > 1"))
-    # Whoever shares most tokens leads: the original among its variants.
-    ranks = members.groupBy("item").agg((-F.sum("several")).alias("rank"))
-    members = cut_lineage(members.drop("several").join(ranks, "item"))
-    full = _token_sets(docs, ranks.select("item.*"), counts)
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        size, other, place, other_place = (F.col(c) for c in ("leader.size", "item.size", "leader.place", "item.place"))
-        shared = F.least(place, other_place) + F.least(size - place, other - other_place)
-        likely = pairs.where((F.least(size, other) >= similarity * F.greatest(size, other) - 1e-9) & (
-            shared >= similarity / (1 + similarity) * (size + other) - 1e-9
-        ))
-        likely = likely.select(F.col("leader.item").alias("leader"), F.col("item.item").alias("item")).distinct()
-        likely = maybe_broadcast(cut_lineage(likely))
-        both = full.toDF("item", "b").join(likely, "item").join(full.toDF("leader", "a").join(likely, "leader"), ["leader", "item"])
-        common = F.size(F.array_intersect("a", "b"))
-        return both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9).select("leader", "item")
-
-    links, left = None, members
-    while not (found := matches_with_leaders(left, similar)).isEmpty():
-        links = found if links is None else links.unionByName(found)
-        classes = smallest_reachable(links.toDF("src", "dst"))
-        # What is left of each class may match what is left of another.
-        left = members.join(classes.select(F.col("id").alias("item")), "item", "left_anti")
-    classes = smallest_reachable((found if links is None else links).toDF("src", "dst"))
-    firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("id"), F.count("*").alias("n"))
-    gone = firsts.join(classes, "id", "left").where("n > 1 OR component IS NOT NULL")
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    ranks = token_ranks(docs)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_blocks(batches):
+            tokens, sizes, owner, lines = line_sets(texts, ranks)
+            if not len(sizes):
+                continue
+            starts, firsts = np.cumsum(sizes) - sizes, prefix_length(sizes, similarity)
+            kept = np.arange(len(tokens)) - np.repeat(starts, sizes) < np.repeat(firsts, sizes)
+            offsets = np.concatenate([[0], np.cumsum(firsts)]).astype(np.int32)
+            content = mix(np.add.reduceat(mix(tokens), starts, dtype=np.uint64))
+            yield pa.record_batch({
+                "content": content.view(np.int64), "doc_id": np.array(ids, np.int64)[owner], "line": lines.astype(np.int32),
+                "size": sizes.astype(np.int32), "tokens": pa.ListArray.from_arrays(offsets, tokens[kept].view(np.int64)),
+            })
+
+    lines = cut_lineage(docs.mapInArrow(listed, "content long, doc_id long, line int, size int, tokens array<long>"))
+    copies = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("id"), F.count("*").alias("n"))
+    copies = maybe_broadcast(cut_lineage(copies.where("n > 1").drop("n")))
+    item = F.struct("doc_id", "line")
+    sets = lines.join(copies, "content", "left").where(F.col("id").isNull() | (F.col("id") == item))
+    postings = sets.select("doc_id", "line", "size", F.posexplode("tokens").alias("place", "key"))
+    parts = F.ceil(F.count("*").over(Window.partitionBy("key")) / CROWD)
+    members = _with_like_sizes(postings, similarity).dropDuplicates(["key", "doc_id", "line"]).withColumn("parts", parts)
+    members = cut_lineage(members)
+    tokens = maybe_broadcast(cut_lineage(_token_sets(docs, members.select("doc_id", "line").distinct(), ranks)))
+
+    # Crowded groups first shrink in parts; then all that is left of a group meets.
+    part = F.pmod(F.xxhash64("doc_id", "line"), "parts")
+    crowded = members.where("parts > 1").withColumn("cell", part)
+    shrunk = cut_lineage(_matches(crowded.join(tokens, ["doc_id", "line"]), similarity))
+    gone = shrunk.select("key", F.col("item.doc_id").alias("doc_id"), F.col("item.line").alias("line"))
+    rest = members.where("parts > 1").join(gone, ["key", "doc_id", "line"], "left_anti").withColumn("parts", parts)
+    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    rest = rest.withColumn("part", part).withColumn("other", others)
+    rest = rest.withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).drop("part", "other")
+    rest = rest.unionByName(members.where("parts = 1").withColumn("cell", F.lit(0).cast("long")))
+    met = _matches(rest.join(tokens, ["doc_id", "line"]), similarity)
+    classes = smallest_reachable(met.unionByName(shrunk).select(F.col("leader").alias("src"), F.col("item").alias("dst")))
+
+    known = lines.select("content", "doc_id", "line").join(copies, "content", "left").withColumn("id", F.coalesce("id", item))
     match = F.coalesce("component", "id")
-    repeated = lines.select("content", "doc_id", "line").join(gone, "content").where(F.struct("doc_id", "line") != match)
-    return repeated.select("doc_id", "line", match["doc_id"].alias("first_doc_id"), match["line"].alias("first_line"))
+    repeated = known.join(maybe_broadcast(classes.withColumnRenamed("id", "member")), F.col("id") == F.col("member"), "left")
+    repeated = repeated.where(item != match)
+    return repeated.select("doc_id", "line", match["doc_id"].alias("first_doc_id"), match["line"].alias("first_line")).distinct()
+
+
+def _with_like_sizes(postings: DataFrame, similarity: float) -> DataFrame:
+    """The ``postings`` whose key has another one of a size that allows the similarity."""
+    by_size = Window.partitionBy("key").orderBy("size")
+
+    def near(smaller: Column | str, larger: Column | str) -> Column:
+        return F.coalesce(F.col(smaller) >= similarity * F.col(larger) - 1e-9, F.lit(False))
 
+    beside = postings.withColumns({"below": F.lag("size").over(by_size), "above": F.lead("size").over(by_size)})
+    return beside.where(near("below", "size") | near("size", "above")).drop("below", "above")
 
-def _token_sets(docs: DataFrame, wanted: DataFrame, counts: np.ndarray) -> DataFrame:
-    """All tokens of the ``wanted(doc_id, line)`` lines, as ``item`` and ``tokens``."""
 
-    def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _token_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """All tokens of the ``wanted(doc_id, line)`` lines, as 32-bit integers in ``tokens``."""
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["wanted"], strict=True):
-                tokens, starts, lines = line_sets(text, counts)
-                of_line = dict(zip(lines.tolist(), np.split(tokens.view(np.int64), starts[1:]), strict=True))
-                rows += [(doc_id, line, of_line[line]) for line in places if line in of_line]
-            yield pd.DataFrame(rows, columns=["doc_id", "line", "tokens"])
+            places = dict(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True))
+            for ids, texts in text_blocks(iter([batch])):
+                tokens, sizes, owner, lines = line_sets(texts, ranks)
+                data, ends = tokens.astype(np.uint32).tobytes(), (4 * np.cumsum(sizes)).tolist()
+                asked = {(i, line) for i, doc_id in enumerate(ids) for line in places[doc_id]}
+                rows = [
+                    (ids[i], line, data[end - 4 * size : end])
+                    for i, line, size, end in zip(owner.tolist(), lines.tolist(), sizes.tolist(), ends, strict=True)
+                    if (i, line) in asked
+                ]
+                columns = zip(*rows, strict=True) if rows else ([], [], [])
+                types = (pa.int64(), pa.int32(), pa.binary())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "line", "tokens"])
 
     places = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     found = docs.join(maybe_broadcast(cut_lineage(places)), "doc_id").select("doc_id", "text", "wanted")
-    found = found.mapInPandas(full, "doc_id long, line int, tokens array<long>").dropDuplicates(["doc_id", "line"])
-    return cut_lineage(found.select(F.struct("doc_id", "line").alias("item"), "tokens"))
+    return found.mapInArrow(full, "doc_id long, line int, tokens binary").dropDuplicates(["doc_id", "line"])
+
+
+def _matches(members: DataFrame, similarity: float) -> DataFrame:
+    """Lines that match an earlier one of their ``key`` and ``cell``, as ``key``, ``leader`` and ``item``.
+
+    Each line is compared with the earlier ones that match none before them.
+    So a line without a match here leads, and of two similar lines at least
+    the later one is found. Tokens before the shared one are taken as not
+    shared, which holds for the first token that two lines share.
+    """
+    share = similarity / (1 + similarity)
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, leaders, found = None, [], []
+        for batch in batches:
+            for key, cell, doc_id, line, size, place, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (key, cell) != group:
+                    group, leaders = (key, cell), []
+                own = None
+                for leader in leaders:
+                    other = leader[0]
+                    if min(size - place, other - leader[1]) < share * (size + other) - 1e-9:
+                        continue
+                    own = own or set(memoryview(tokens).cast("I"))
+                    if isinstance(leader[2], bytes):
+                        leader[2] = set(memoryview(leader[2]).cast("I"))
+                    common = len(own & leader[2])
+                    if common >= similarity * (size + other - common) - 1e-9:
+                        found.append((key, {"doc_id": leader[3], "line": leader[4]}, {"doc_id": doc_id, "line": line}))
+                        break
+                else:
+                    leaders.append([size, place, own or tokens, doc_id, line])
+                if len(found) >= ROWS:
+                    yield links(found)
+                    found = []
+        yield links(found)
+
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        line = pa.struct([("doc_id", pa.int64()), ("line", pa.int32())])
+        columns = zip(*rows, strict=True) if rows else ([], [], [])
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), line, line), strict=True)], ["key", "leader", "item"])
+
+    dealt = members.select("key", "cell", "doc_id", "line", "size", "place", "tokens").repartition("key", "cell")
+    line = "struct<doc_id: long, line: int>"
+    return dealt.sortWithinPartitions("key", "cell", "doc_id", "line").mapInArrow(matched, f"key long, leader {line}, item {line}")
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
