@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ridelake.sinks.workspace import cut_lineage
 
+GROWTH = 8  # leaders of a round per leader of the round before
+
 
 def matches_with_leaders(members: DataFrame, matching: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Matching pairs ``(leader, item)`` that join up the members of each group.
@@ -16,8 +18,8 @@ def matches_with_leaders(members: DataFrame, matching: Callable[[DataFrame], Dat
     ``members`` has ``key`` (the group), ``item``, ``rank`` and any columns
     that ``matching`` reads. First the member of least ``rank`` leads its
     group and all others are compared with it. Those that match are done in
-    this group. The rest go on with the next leaders, twice as many in each
-    round, until every member has matched or met all before it. So a group of
+    this group. The rest go on with the next leaders, ``GROWTH`` times as many in
+    each round, until every member has matched or met all before it. So a group of
     copies takes one round of one comparison each, whatever its size, and only
     members unlike each other are compared more often.
 
@@ -51,4 +53,4 @@ def matches_with_leaders(members: DataFrame, matching: Callable[[DataFrame], Dat
         settled = settled.withColumnRenamed("key", "settled_key")
         same = (F.col("key") == F.col("settled_key")) & (F.col("item.item") == F.col("settled"))
         rest = cut_lineage(pairs.select("key", "item").distinct().join(settled, same, "left_anti"))
-        n_leaders *= 2
+        n_leaders *= GROWTH

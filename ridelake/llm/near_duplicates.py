@@ -2,10 +2,11 @@
 
 A document is its five-word shingles, weighted by how often it has them and
 how few documents do (TF-IDF). Improved consistent weighted sampling draws
-``BANDS * ROWS`` shingles from each document such that two documents draw the
+``DRAWS`` shingles from each document such that two documents draw the
 same one with a probability equal to their weighted Jaccard similarity.
 Documents that agree on a whole band of draws are compared on all their
-shingles, and similar ones form a class.
+shingles, and similar ones form a class. Bands overlap, so they can be long:
+documents that only share a common passage rarely agree on one.
 
 Documents with the same words are joined first and take part as one.
 """
@@ -27,7 +28,8 @@ from ridelake.sinks.workspace import cut_lineage
 from ridelake.sources.tables import read_table
 
 SIMILARITY = 0.8
-BANDS, ROWS = 12, 4
+DRAWS, ROWS = 48, 6
+SHUFFLES = 6  # the draws are cut into bands of ROWS this often, in another order each time
 COLUMNS = 4096  # shingles sampled at once
 
 
@@ -36,7 +38,7 @@ def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A seed for each draw, and quantiles of the Gamma(2, 1) distribution and their logarithms."""
     grid = np.linspace(0, 40, 400_001)
     gamma = np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), 1 - (1 + grid) * np.exp(-grid), grid)
-    seeds = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
+    seeds = mix(np.arange(1, DRAWS + 1, dtype=np.uint64))
     return seeds[:, None], gamma.astype(np.float32), np.log(gamma).astype(np.float32)
 
 
@@ -73,10 +75,17 @@ def weighted_samples(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return sample
 
 
+@lru_cache(maxsize=1)
+def _bands() -> np.ndarray:
+    """The draws of each band."""
+    order = np.random.default_rng(1)
+    return np.concatenate([order.permutation(DRAWS).reshape(-1, ROWS) for _ in range(SHUFFLES)])
+
+
 def bands(sample: np.ndarray) -> np.ndarray:
     """One signed key for each band of samples."""
-    rows = sample.reshape(BANDS, ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
+    rows = sample[_bands()]
+    key = np.arange(len(rows), dtype=np.uint64)
     for i in range(ROWS):
         key = mix(key * np.uint64(31) + rows[:, i])
     return key.view(np.int64)
@@ -108,13 +117,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                 found, weight = weighted_shingles(text, weights)
                 if len(found):
                     whole = mix(found * np.uint64(3) + mix(weight.view(np.uint32).astype(np.uint64)))
-                    rows.append((doc_id, int(whole.sum(dtype=np.uint64).view(np.int64)), bands(weighted_samples(found, weight))))
-            yield pd.DataFrame(rows, columns=["doc_id", "content", "bands"])
+                    content = int(whole.sum(dtype=np.uint64).view(np.int64))
+                    rows.append((doc_id, content, float(weight.sum(dtype=np.float64)), bands(weighted_samples(found, weight))))
+            yield pd.DataFrame(rows, columns=["doc_id", "content", "total", "bands"])
 
     texts = docs.where("text IS NOT NULL")
-    sketches = cut_lineage(texts.mapInPandas(signed, "doc_id long, content long, bands array<long>"))
-    contents = cut_lineage(sketches.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("content", "first.*"))
-    keys = contents.select(F.col("doc_id").alias("item"), F.explode("bands").alias("key"))
+    sketches = cut_lineage(texts.mapInPandas(signed, "doc_id long, content long, total double, bands array<long>"))
+    contents = cut_lineage(sketches.groupBy("content").agg(F.min(F.struct("doc_id", "total", "bands")).alias("first")).select("content", "first.*"))
+    keys = contents.select(F.col("doc_id").alias("item"), "total", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(keys.join(shared, "key"))
     # Whoever shares most bands leads: the original among its variants.
@@ -133,11 +143,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             yield pd.Series(values, dtype="float64")
 
     def similar(pairs: DataFrame) -> DataFrame:
+        # Texts of too different total weight can't be similar.
+        totals = F.col("leader.total"), F.col("item.total")
+        pairs = pairs.where(F.least(*totals) >= (similarity - 1e-4) * F.greatest(*totals))
         pairs = pairs.select(F.col("leader.item").alias("leader"), F.col("item.item").alias("item")).distinct()
         pairs = pairs.join(candidates.toDF("item", "item_text"), "item").join(candidates.toDF("leader", "leader_text"), "leader")
         return pairs.where(likeness("leader_text", "item_text") >= similarity).select("leader", "item")
 
-    links = matches_with_leaders(members.select("key", "item").join(ranks, "item"), similar)
+    links = matches_with_leaders(members.select("key", "item", "total").join(ranks, "item"), similar)
     classes = smallest_reachable(links.toDF("src", "dst"))
     classes = contents.select("content", F.col("doc_id").alias("id")).join(classes, "id", "left")
     named = classes.select("content", F.coalesce("component", "id").alias("class_id"))
