@@ -8,6 +8,10 @@ Documents that agree on a whole band of draws are compared on all their
 shingles, and similar ones form a class. Bands overlap, so they can be long:
 documents that only share a common passage rarely agree on one.
 
+Each band first has one leader that all others are compared with, which joins
+up a group of copies whatever its size. Only where a band still has documents
+of different classes are all of those compared, each band in one place.
+
 Documents with the same words are joined first and take part as one.
 """
 
@@ -21,7 +25,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.groups import matches_with_leaders
 from ridelake.llm.words import counter_of, document_counts, mix, shingles
 from ridelake.operators.components import smallest_reachable
 from ridelake.sinks.workspace import cut_lineage
@@ -31,6 +34,7 @@ SIMILARITY = 0.8
 DRAWS, ROWS = 48, 6
 SHUFFLES = 6  # the draws are cut into bands of ROWS this often, in another order each time
 COLUMNS = 4096  # shingles sampled at once
+CELL_CHARS = 1 << 20  # text compared in one place; longer groups are cut into parts, and each two parts meet
 
 
 @lru_cache(maxsize=1)
@@ -99,6 +103,33 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return shared / total if total else 0.0
 
 
+def links_between(items: list[int], classes: list[int], sets: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of similar items that join up all classes which have such a pair.
+
+    ``sets`` are the weighted shingles of each item. Items of one class are
+    not compared, nor are classes once they are joined.
+    """
+    ends = np.cumsum([len(found) for found, _ in sets])
+    starts = np.concatenate([[0], ends[:-1]])
+    _, code = np.unique(np.concatenate([found for found, _ in sets]), return_inverse=True)
+    weight = np.concatenate([weight for _, weight in sets]).astype(np.float64)
+    totals = np.add.reduceat(weight, starts)
+    _, kind, sizes = np.unique(classes, return_inverse=True, return_counts=True)
+    own, links = np.zeros(code.max() + 1), []
+    for i in np.flatnonzero(kind != sizes.argmax()):
+        if (kind == kind[i]).all():
+            break
+        mine = slice(starts[i], ends[i])
+        own[code[mine]] = weight[mine]
+        shared = np.add.reduceat(np.minimum(own[code], weight), starts)
+        own[code[mine]] = 0
+        for j in np.flatnonzero(shared >= similarity * (totals + totals[i] - shared)):
+            if kind[j] != kind[i]:
+                links.append((items[i], items[j]))
+                kind[kind == kind[j]] = kind[i]
+    return links
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of each row of ``docs(doc_id, text)``: the smallest id among its near duplicates.
 
@@ -118,17 +149,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                 if len(found):
                     whole = mix(found * np.uint64(3) + mix(weight.view(np.uint32).astype(np.uint64)))
                     content = int(whole.sum(dtype=np.uint64).view(np.int64))
-                    rows.append((doc_id, content, float(weight.sum(dtype=np.float64)), bands(weighted_samples(found, weight))))
-            yield pd.DataFrame(rows, columns=["doc_id", "content", "total", "bands"])
+                    total = float(weight.sum(dtype=np.float64))
+                    rows.append((doc_id, content, total, len(text), bands(weighted_samples(found, weight))))
+            yield pd.DataFrame(rows, columns=["doc_id", "content", "total", "chars", "bands"])
 
     texts = docs.where("text IS NOT NULL")
-    sketches = cut_lineage(texts.mapInPandas(signed, "doc_id long, content long, total double, bands array<long>"))
-    contents = cut_lineage(sketches.groupBy("content").agg(F.min(F.struct("doc_id", "total", "bands")).alias("first")).select("content", "first.*"))
-    keys = contents.select(F.col("doc_id").alias("item"), "total", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(keys.join(shared, "key"))
+    sketches = cut_lineage(texts.mapInPandas(signed, "doc_id long, content long, total double, chars long, bands array<long>"))
+    contents = cut_lineage(sketches.groupBy("content").agg(F.min(F.struct("doc_id", "total", "chars", "bands")).alias("first")).select("content", "first.*"))
+    keys = contents.select(F.col("doc_id").alias("item"), "total", "chars", F.explode("bands").alias("key"))
+    # Bands with the same documents count as one group.
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("item")).alias("who")).where("n > 1")
+    shared = shared.groupBy("who", "n").agg(F.min("key").alias("key"), F.count("*").alias("bands"))
+    members = cut_lineage(keys.join(shared.drop("who"), "key"))
     # Whoever shares most bands leads: the original among its variants.
-    ranks = members.groupBy("item").agg((-F.sum("n")).alias("rank"))
+    ranks = members.groupBy("item").agg((-F.sum(F.col("n") * F.col("bands"))).alias("rank"))
     candidates = cut_lineage(texts.join(ranks.select(F.col("item").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     @F.pandas_udf("double")
@@ -142,16 +176,41 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                 values.append(weighted_jaccard(leader, weighted_shingles(b, weights)))
             yield pd.Series(values, dtype="float64")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        # Texts of too different total weight can't be similar.
-        totals = F.col("leader.total"), F.col("item.total")
-        pairs = pairs.where(F.least(*totals) >= (similarity - 1e-4) * F.greatest(*totals))
-        pairs = pairs.select(F.col("leader.item").alias("leader"), F.col("item.item").alias("item")).distinct()
-        pairs = pairs.join(candidates.toDF("item", "item_text"), "item").join(candidates.toDF("leader", "leader_text"), "leader")
-        return pairs.where(likeness("leader_text", "item_text") >= similarity).select("leader", "item")
-
-    links = matches_with_leaders(members.select("key", "item", "total").join(ranks, "item"), similar)
-    classes = smallest_reachable(links.toDF("src", "dst"))
+    leader = F.min(F.struct("rank", F.col("item").alias("leader"), F.col("total").alias("leader_total"))).alias("first")
+    leaders = members.join(ranks, "item").groupBy("key").agg(leader).select("key", "first.*")
+    led = cut_lineage(members.join(leaders, "key").where("item != leader"))
+    # Texts of too different total weight can't be similar.
+    like_totals = F.least("total", "leader_total") >= (similarity - 1e-4) * F.greatest("total", "leader_total")
+    pairs = led.where(like_totals).select("rank", "leader", "item").distinct()
+    pairs = pairs.join(candidates.toDF("item", "item_text"), "item").join(candidates.toDF("leader", "leader_text"), "leader")
+    links = cut_lineage(pairs.where(likeness("leader_text", "item_text") >= similarity).select("rank", "leader", "item"))
+
+    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, items, classes, sets = None, [], [], []
+        for batch in batches:
+            found = []
+            for key, cell, item, class_id, text in batch.itertuples(index=False):
+                if (key, cell) != place:
+                    found += links_between(items, classes, sets, similarity) if items else []
+                    place, items, classes, sets = (key, cell), [], [], []
+                items.append(item)
+                classes.append(class_id)
+                sets.append(weighted_shingles(text, weights))
+            yield pd.DataFrame(found, columns=["leader", "item"])
+        yield pd.DataFrame(links_between(items, classes, sets, similarity) if items else [], columns=["leader", "item"])
+
+    # Items that match the same leader are in one class already.
+    joined = links.groupBy("item").agg(F.min(F.struct("rank", "leader"))["leader"].alias("matched"))
+    classed = led.where("n > 2").join(joined, "item", "left").select("key", "item", "chars", F.coalesce("matched", "item").alias("class_id"))
+    mixed = classed.groupBy("key").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b"), F.sum("chars").alias("chars"))
+    mixed = mixed.where("a != b").select("key", F.ceil(F.col("chars") / CELL_CHARS).alias("parts"))
+    part, parts = F.pmod(F.xxhash64("item"), "parts"), F.col("parts")
+    cells = classed.join(mixed, "key").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    cells = cells.withColumn("cell", F.least("part", "other") * parts + F.greatest("part", "other"))
+    cells = cells.select("key", "cell", "item", "class_id").join(candidates.toDF("item", "text"), "item").select("key", "cell", "item", "class_id", "text")
+    more = cells.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInPandas(met, "leader long, item long")
+
+    classes = smallest_reachable(links.drop("rank").unionByName(more).toDF("src", "dst"))
     classes = contents.select("content", F.col("doc_id").alias("id")).join(classes, "id", "left")
     named = classes.select("content", F.coalesce("component", "id").alias("class_id"))
     of_document = sketches.select("doc_id", "content").join(named, "content").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from ridelake.llm import near_duplicates as n
 
@@ -36,7 +37,9 @@ def all_pairs(docs: list[tuple[int, str]], weights: np.ndarray) -> dict[int, int
     return label
 
 
-def test_classes(spark):
+@pytest.mark.parametrize("cell_chars", [n.CELL_CHARS, 3000])
+def test_classes(spark, monkeypatch, cell_chars):
+    monkeypatch.setattr(n, "CELL_CHARS", cell_chars)
     docs = variants(random.Random(5))
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     weights = n.document_weights(n.document_counts(df), len(docs))
@@ -48,6 +51,23 @@ def test_classes(spark):
     assert len(set(expected.values())) < len(docs) - 30
 
 
+def test_links_join_all_classes_with_a_similar_pair():
+    rng = random.Random(8)
+    docs = variants(rng)
+    weights = np.ones(1 << 16, np.float32)
+    sets = [n.weighted_shingles(text, weights) for _, text in docs]
+    classes = [rng.randrange(60) for _ in docs]
+    label = {c: c for c in classes}
+    for a in range(len(docs)):
+        for b in range(a):
+            if n.weighted_jaccard(sets[a], sets[b]) >= n.SIMILARITY:
+                old, new = label[classes[a]], label[classes[b]]
+                label = {c: new if x == old else x for c, x in label.items()}
+    links = n.links_between(list(range(len(docs))), classes, sets, n.SIMILARITY)
+    assert all(n.weighted_jaccard(sets[a], sets[b]) >= n.SIMILARITY for a, b in links)
+    assert len(links) == len(label) - len(set(label.values()))
+
+
 def test_samples_agree_as_often_as_weights_overlap():
     rng = np.random.default_rng(1)
     shared = agreed = 0.0
