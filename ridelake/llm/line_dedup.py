@@ -27,6 +27,7 @@ from ridelake.sources.tables import read_table
 SIMILARITY = 0.8
 BLOCK_CHARS = 1 << 20  # texts are handled together up to this length
 CROWD = 1000  # lines compared in one place; groups above it are dealt out
+CROWD_TOKENS = 1 << 20  # the same for their tokens
 ROWS = 8192  # links per batch of output
 
 
@@ -118,23 +119,21 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     item = F.struct("doc_id", "line")
     sets = lines.join(copies, "content", "left").where(F.col("id").isNull() | (F.col("id") == item))
     postings = sets.select("doc_id", "line", "size", F.posexplode("tokens").alias("place", "key"))
-    parts = F.ceil(F.count("*").over(Window.partitionBy("key")) / CROWD)
-    members = _with_like_sizes(postings, similarity).dropDuplicates(["key", "doc_id", "line"]).withColumn("parts", parts)
+    load = F.greatest(F.lit(1 / CROWD), F.col("size") / CROWD_TOKENS)
+    members = _with_like_sizes(postings, similarity).dropDuplicates(["key", "doc_id", "line"]).withColumn("load", load)
+    members = members.withColumn("parts", F.ceil(F.sum("load").over(Window.partitionBy("key"))))
     members = cut_lineage(members)
     tokens = maybe_broadcast(cut_lineage(_token_sets(docs, members.select("doc_id", "line").distinct(), ranks)))
 
-    # Crowded groups first shrink in parts; then all that is left of a group meets.
+    # Each part of a group is joined up in itself, then across parts.
     part = F.pmod(F.xxhash64("doc_id", "line"), "parts")
-    crowded = members.where("parts > 1").withColumn("cell", part)
-    shrunk = cut_lineage(_matches(crowded.join(tokens, ["doc_id", "line"]), similarity))
-    gone = shrunk.select("key", F.col("item.doc_id").alias("doc_id"), F.col("item.line").alias("line"))
-    rest = members.where("parts > 1").join(gone, ["key", "doc_id", "line"], "left_anti").withColumn("parts", parts)
-    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    rest = rest.withColumn("part", part).withColumn("other", others)
-    rest = rest.withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).drop("part", "other")
-    rest = rest.unionByName(members.where("parts = 1").withColumn("cell", F.lit(0).cast("long")))
-    met = _matches(rest.join(tokens, ["doc_id", "line"]), similarity)
-    classes = smallest_reachable(met.unionByName(shrunk).select(F.col("leader").alias("src"), F.col("item").alias("dst")))
+    alone = members.withColumn("cell", part).withColumn("class", item)
+    links = cut_lineage(_links(alone.join(tokens, ["doc_id", "line"]), similarity))
+    crowded = members.where("parts > 1")
+    if not crowded.isEmpty():
+        across = _across_parts(crowded, smallest_reachable(links)).join(tokens, ["doc_id", "line"])
+        links = links.unionByName(_links(across, similarity))
+    classes = smallest_reachable(links)
 
     known = lines.select("content", "doc_id", "line").join(copies, "content", "left").withColumn("id", F.coalesce("id", item))
     match = F.coalesce("component", "id")
@@ -178,36 +177,67 @@ def _token_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFr
     return found.mapInArrow(full, "doc_id long, line int, tokens binary").dropDuplicates(["doc_id", "line"])
 
 
-def _matches(members: DataFrame, similarity: float) -> DataFrame:
-    """Lines that match an earlier one of their ``key`` and ``cell``, as ``key``, ``leader`` and ``item``.
+def _across_parts(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Cells in which all ``members`` of a ``key`` meet those of its other classes.
 
-    Each line is compared with the earlier ones that match none before them.
-    So a line without a match here leads, and of two similar lines at least
-    the later one is found. Tokens before the shared one are taken as not
-    shared, which holds for the first token that two lines share.
+    Only members outside the largest class of their key are dealt to all of
+    its parts, so a large group of similar lines is not multiplied.
+    """
+    item, parts, others = F.struct("doc_id", "line"), F.col("parts"), F.col("others")
+    named = members.withColumn("item", item).join(classes.withColumnRenamed("id", "item"), "item", "left")
+    named = named.withColumn("class", F.coalesce("component", "item")).drop("component", "item")
+    loads = named.groupBy("key", "class").agg(F.sum("load").alias("load"))
+    largest = F.max(F.struct("load", "class"))
+    mixed = loads.groupBy("key").agg(
+        F.count("*").alias("n"), largest["class"].alias("largest"), F.ceil(F.sum("load") - largest["load"]).alias("others")
+    )
+    mixed = mixed.where("n > 1").withColumn("others", F.greatest("others", F.lit(1))).drop("n")
+    met, place = cut_lineage(named.join(mixed, "key")), F.xxhash64("doc_id", "line")
+    every = met.withColumn("row", F.explode(F.sequence(F.lit(0), others - 1))).withColumn("column", F.pmod(place, parts))
+    outside = met.where(F.col("class") != F.col("largest")).withColumn("row", F.pmod(place, others))
+    outside = outside.withColumn("column", F.explode(F.sequence(F.lit(0), parts - 1)))
+    cells = every.unionByName(outside).withColumn("cell", F.col("row") * parts + F.col("column"))
+    return cells.dropDuplicates(["key", "cell", "doc_id", "line"])
+
+
+def _links(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(src, dst)`` of matching lines that join up all classes which have such a pair in a ``key`` and ``cell``.
+
+    Lines of one ``class`` are not compared, nor are classes once they are
+    joined. Tokens before the shared one are taken as not shared, which holds
+    for the first token that two lines share.
     """
     share = similarity / (1 + similarity)
 
+    def similar(a: list, b: list) -> bool:
+        if min(a[0] - a[1], b[0] - b[1]) < share * (a[0] + b[0]) - 1e-9:
+            return False
+        for line in (a, b):
+            if isinstance(line[2], bytes):
+                line[2] = set(memoryview(line[2]).cast("I"))
+        common = len(a[2] & b[2])
+        return common >= similarity * (a[0] + b[0] - common) - 1e-9
+
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, leaders, found = None, [], []
+        place, joined, groups, found = None, {}, {}, []
         for batch in batches:
-            for key, cell, doc_id, line, size, place, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (key, cell) != group:
-                    group, leaders = (key, cell), []
-                own = None
-                for leader in leaders:
-                    other = leader[0]
-                    if min(size - place, other - leader[1]) < share * (size + other) - 1e-9:
+            for key, cell, doc_id, line, size, at, first_id, first_line, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (key, cell) != place:
+                    place, joined, groups = (key, cell), {}, {}
+                new = [size, at, tokens, doc_id, line]
+                own = (first_id, first_line)
+                while own in joined:
+                    own = joined[own]
+                for other in [x for x in groups if x != own]:
+                    group = groups[other]
+                    i = next((i for i, old in enumerate(group) if similar(old, new)), None)
+                    if i is None:
                         continue
-                    own = own or set(memoryview(tokens).cast("I"))
-                    if isinstance(leader[2], bytes):
-                        leader[2] = set(memoryview(leader[2]).cast("I"))
-                    common = len(own & leader[2])
-                    if common >= similarity * (size + other - common) - 1e-9:
-                        found.append((key, {"doc_id": leader[3], "line": leader[4]}, {"doc_id": doc_id, "line": line}))
-                        break
-                else:
-                    leaders.append([size, place, own or tokens, doc_id, line])
+                    found.append(({"doc_id": group[i][3], "line": group[i][4]}, {"doc_id": doc_id, "line": line}))
+                    group[0], group[i] = group[i], group[0]  # what matched once is tried first
+                    group += groups.pop(own, [])
+                    joined[own] = own = other
+                groups.setdefault(own, []).append(new)
                 if len(found) >= ROWS:
                     yield links(found)
                     found = []
@@ -215,12 +245,13 @@ def _matches(members: DataFrame, similarity: float) -> DataFrame:
 
     def links(rows: list[tuple]) -> pa.RecordBatch:
         line = pa.struct([("doc_id", pa.int64()), ("line", pa.int32())])
-        columns = zip(*rows, strict=True) if rows else ([], [], [])
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), line, line), strict=True)], ["key", "leader", "item"])
+        columns = zip(*rows, strict=True) if rows else ([], [])
+        return pa.record_batch([pa.array(c, line) for c in columns], ["src", "dst"])
 
-    dealt = members.select("key", "cell", "doc_id", "line", "size", "place", "tokens").repartition("key", "cell")
+    dealt = members.select("key", "cell", "doc_id", "line", "size", "place", "class.doc_id", "class.line", "tokens")
+    dealt = dealt.toDF("key", "cell", "doc_id", "line", "size", "place", "first_id", "first_line", "tokens").repartition("key", "cell")
     line = "struct<doc_id: long, line: int>"
-    return dealt.sortWithinPartitions("key", "cell", "doc_id", "line").mapInArrow(matched, f"key long, leader {line}, item {line}")
+    return dealt.sortWithinPartitions("key", "cell", "doc_id", "line").mapInArrow(matched, f"src {line}, dst {line}")
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:

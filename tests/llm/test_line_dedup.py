@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations, pairwise
 
+import pytest
+
 from ridelake.llm import line_dedup as d
 
 
@@ -26,15 +28,13 @@ def check(rows, texts: dict[int, str]) -> int:
         if label[a] != label[b] and similar(sets[a], sets[b]):
             old, new = max(label[a], label[b]), min(label[a], label[b])
             label = {x: new if y == old else y for x, y in label.items()}
-    for line, match in gone.items():
-        assert match < line and label[match] == label[line]
-    kept = sorted(sets.keys() - gone.keys())
-    for i, a in enumerate(kept):
-        assert not any(similar(sets[a], sets[b]) for b in kept[i + 1 :])
+    assert gone == {line: first for line, first in label.items() if first != line}
     return len(gone)
 
 
-def test_edited_lines(spark):
+@pytest.mark.parametrize("crowd", [d.CROWD, 3])
+def test_edited_lines(spark, monkeypatch, crowd):
+    monkeypatch.setattr(d, "CROWD", crowd)
     rng = random.Random(4)  # lines made up for the test
     vocabulary = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(400)]
     lines = [" ".join(rng.choices(vocabulary, k=rng.choice([3, 6, 12, 40]))) for _ in range(60)]
@@ -50,6 +50,18 @@ def test_edited_lines(spark):
     assert check(d.repeated_lines(docs).collect(), texts) > 60
 
 
+@pytest.mark.parametrize("crowd", [d.CROWD, 1])
+def test_chain_of_lines(spark, monkeypatch, crowd):
+    monkeypatch.setattr(d, "CROWD", crowd)
+    words = [f"word{i}" for i in range(60)]  # made up for the test: only the middle line matches both others
+    texts = {1: " ".join(words[:50]), 2: " ".join(words[5:55]), 3: " ".join(words[10:60])}
+    # Their ends are frequent, so all three lines are looked up under the same tokens.
+    texts |= {i: " ".join(words[:14]) + "\n" + " ".join(words[46:]) for i in range(4, 10)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert not similar(tokens(texts[1]), tokens(texts[3]))
+    assert check(d.repeated_lines(docs).collect(), texts) == 2 + 10
+
+
 def test_documents(spark, small_tables):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_tables}/documents.parquet").collect()}
     rows = d.repeated_document_lines(spark, small_tables).collect()
