@@ -1,6 +1,7 @@
 """Remove lines that repeat or nearly repeat an earlier line, anywhere in a corpus.
 
-The tokens of a line are its runs of five words; two lines match if the
+The tokens of a line are its runs of five words, or all its words together if
+it has fewer; two lines match if the
 Jaccard similarity of their token sets is high enough. The search is an exact
 set-similarity join: tokens are ordered from rare to frequent, so that similar
 lines must share one of their first tokens, and only lines that do, at places
@@ -92,8 +93,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     and the first line of each class stays. Returns ``doc_id``, ``line`` (from
     0) and that first line, ``first_doc_id`` and ``first_line``. No two lines
     that are left match.
-    Lines of fewer than five words are left alone, as are rows with a NULL id
-    or text. Rows that repeat an id have the same lines, which are not
+    Lines without words are left alone, as are rows with a NULL id or text. Rows that repeat an id have the same lines, which are not
     repeats of each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -118,6 +118,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     copies = maybe_broadcast(cut_lineage(copies.where("n > 1").drop("n")))
     item = F.struct("doc_id", "line")
     sets = lines.join(copies, "content", "left").where(F.col("id").isNull() | (F.col("id") == item))
+    # The smallest sets match only their copies, which are joined already.
+    sets = sets.where(F.col("size") >= similarity * (F.col("size") + 1) - 1e-9)
     postings = sets.select("doc_id", "line", "size", F.posexplode("tokens").alias("place", "key"))
     load = F.greatest(F.lit(1 / CROWD), F.col("size") / CROWD_TOKENS)
     members = _with_like_sizes(postings, similarity).dropDuplicates(["key", "doc_id", "line"]).withColumn("load", load)

@@ -80,12 +80,27 @@ def shingles(text: str) -> np.ndarray:
 
 
 def line_shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that stay within a line, and their lines; lines of fewer than five words have none."""
+    """Shingles that stay within a line, and their lines; a line of fewer than five words is one shingle."""
     words, lines = line_words(text)
+    short, short_lines = short_line_shingles(words, lines)
     if len(words) < SHINGLE_WORDS:
-        return words[:0], lines[:0]
+        return short, short_lines
     whole = lines[: 1 - SHINGLE_WORDS] == lines[SHINGLE_WORDS - 1 :]
-    return joined(words, SHINGLE_WORDS)[whole], lines[: 1 - SHINGLE_WORDS][whole]
+    runs, run_lines = joined(words, SHINGLE_WORDS)[whole], lines[: 1 - SHINGLE_WORDS][whole]
+    at = np.searchsorted(run_lines, short_lines)
+    return np.insert(runs, at, short), np.insert(run_lines, at, short_lines)
+
+
+def short_line_shingles(words: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One shingle for each line of one to four words, and those lines, in order."""
+    starts = np.flatnonzero(np.diff(lines, prepend=-1))
+    lengths = np.diff(starts, append=len(words))
+    starts, lengths = starts[lengths < SHINGLE_WORDS], lengths[lengths < SHINGLE_WORDS]
+    runs = np.zeros(len(starts), np.uint64)
+    for i in range(SHINGLE_WORDS - 1):
+        longer = lengths > i
+        runs[longer] = runs[longer] * _PRIME + words[starts[longer] + i]
+    return mix(runs), lines[starts]
 
 
 def counter_of(shingle: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from ridelake.llm import line_dedup as d
 
 def tokens(line: str) -> frozenset:
     words = line.lower().split()
-    return frozenset(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    return frozenset(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
 
 
 def similar(a: frozenset, b: frozenset) -> bool:
@@ -76,9 +76,9 @@ def test_cut_and_odd_rows(spark):
     rows = [(2, f"a\n{line}\n\n{line.upper()}.\nb\n", 1), (1, f"{line}\na", 1), (3, None, 1), (4, "", 1), (None, line, 1), (5, line, 1), (1, f"{line}\na", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line int")
     repeated = d.repeated_lines(docs)
-    assert sorted((r.doc_id, r.line) for r in repeated.collect()) == [(2, 1), (2, 3), (5, 0)]
+    assert sorted((r.doc_id, r.line) for r in repeated.collect()) == [(2, 0), (2, 1), (2, 3), (5, 0)]
     left = d.without_lines(docs, repeated)
     assert left.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in left.where("text IS NOT NULL").collect()) == [
-        (0, line), (1, f"{line}\na"), (1, f"{line}\na"), (2, "a\n\nb\n"), (4, ""), (5, "")]
+        (0, line), (1, f"{line}\na"), (1, f"{line}\na"), (2, "\nb\n"), (4, ""), (5, "")]
     assert d.repeated_lines(docs.where("false")).count() == 0
