@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.licence_digests import LICENCE_DIGESTS
 from ridelake.sources.tables import read_table
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -70,6 +71,10 @@ EQUIVALENT_SPELLINGS = (
     (r"non[ -]infringement", "noninfringement"),
     (r"copyright owner", "copyright holder"),
     (r"&", " and "),
+    ("https://", "http://"),
+    (r"(?m)^[^\w\n]*all rights reserved[^\w\n]*$", ""),
+    # BSD licences name their holder here.
+    (r"neither the names? of [^.;]{1,200}? nor the names", "neither the name of the copyright holder nor the names"),
 )
 
 
@@ -87,9 +92,11 @@ def whole_digest(canonical_text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, licences: tuple[tuple[str, str], ...] = KNOWN_LICENCES) -> DataFrame:
-    """One row per known canonical text: its digest and licence."""
+    """One row per known canonical text, those of ``licences`` and the stored ones: its digest and licence."""
     texts = spark.createDataFrame(list(licences), "licence string, text string")
-    return texts.select(whole_digest(canonical(F.col("text"))).alias("digest"), "licence").dropDuplicates(["digest"])
+    stored = spark.createDataFrame([(d, name) for name, digests in LICENCE_DIGESTS.items() for d in digests], "digest string, licence string")
+    texts = texts.select(whole_digest(canonical(F.col("text"))).alias("digest"), "licence")
+    return texts.unionByName(stored).dropDuplicates(["digest"])
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm import licences
@@ -25,6 +28,19 @@ def test_spellings_and_lines(spark):
     assert sorted((r.doc_id, r.licence, r.scope, r.n) for r in rows) == [(i, *x) for i, _, found in texts for x in found]
 
 
+def test_full_texts(spark):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("no licence texts on this machine")
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = [(i, (folder / name).read_text()) for i, name in enumerate(names)]
+    apache = texts[0][1]
+    texts += [(7, apache[: apache.index("APPENDIX")].replace("http:", "https:")), (8, apache + "\nand one more condition")]
+    rows = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string"), licences.known_digests(spark)).collect()
+    found = {r.doc_id: r.licence for r in rows if r.scope == "document"}
+    assert found == dict(enumerate([*names.values(), "Apache-2.0"]))
+
+
 def test_documents_against_a_search(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
     notice = docs.where(F.col("text").rlike(r"(?m)^(Released under the MIT License|Licensed under (CC BY-NC 4.0|the Apache License, Version 2.0)|This work is licensed under the GNU General Public License, version 3)\.$"))
