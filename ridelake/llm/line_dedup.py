@@ -1,7 +1,7 @@
 """Remove lines that repeat or nearly repeat an earlier line, anywhere in a corpus.
 
-The tokens of a line are its runs of five words, or all its words together if
-it has fewer; two lines match if the
+The tokens of a line are its words, or all of them together if it has fewer
+than five; two lines match if the
 Jaccard similarity of their token sets is high enough. The search is an exact
 set-similarity join: tokens are ordered from rare to frequent, so that similar
 lines must share one of their first tokens, and only lines that do, at places
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.words import COUNTERS, counter_of, line_shingles, mix
+from ridelake.llm.words import line_tokens, mix
 from ridelake.operators.components import smallest_reachable
 from ridelake.operators.enrich import maybe_broadcast
 from ridelake.sinks.workspace import cut_lineage
@@ -30,6 +30,12 @@ BLOCK_CHARS = 1 << 20  # texts are handled together up to this length
 CROWD = 1000  # lines compared in one place; groups above it are dealt out
 CROWD_TOKENS = 1 << 20  # the same for their tokens
 ROWS = 8192  # links per batch of output
+COUNTERS = 1 << 20  # shared by all tokens; they only order them
+
+
+def counter_of(tokens: np.ndarray) -> np.ndarray:
+    """Which of the ``COUNTERS`` counters a token shares."""
+    return (tokens >> np.uint64(44)).astype(np.int64)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
@@ -54,24 +60,25 @@ def token_ranks(docs: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for _, texts in text_blocks(batches):
-            counts += np.bincount(counter_of(line_shingles("\n".join(texts))[0]), minlength=COUNTERS)
+            counts += np.bincount(counter_of(line_tokens("\n".join(texts))[0]), minlength=COUNTERS)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"counter": used, "n": counts[used]})
 
-    rows = docs.mapInArrow(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts, ranks = np.zeros(COUNTERS, np.int64), np.zeros(COUNTERS, np.uint64)
-    counts[rows["counter"]] = rows["n"]
-    ranks[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
+    rows = docs.mapInArrow(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts, ranks = np.zeros(COUNTERS, np.int64), np.zeros(COUNTERS, np.uint32)
+    counts[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    ranks[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint32)
     return ranks
 
 
 def line_sets(texts: list[str], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The token sets of all lines, rarest token first: tokens, the size of each set, its text's place and its line there."""
-    tokens, lines = line_shingles("\n".join(texts))
+    tokens, lines = line_tokens("\n".join(texts))
     new = np.ones(len(lines), bool)
     new[1:] = lines[1:] != lines[:-1]
     number = np.cumsum(new).astype(np.uint64)
-    order = np.argsort((number << np.uint64(36)) | (ranks[counter_of(tokens)] << np.uint64(20)) | (tokens & np.uint64(0xFFFFF)))
+    place = ranks[counter_of(tokens)].astype(np.uint64)
+    order = np.argsort((number << np.uint64(36)) | (place << np.uint64(16)) | (tokens & np.uint64(0xFFFF)))
     tokens, lines = tokens[order], lines[order]
     new[1:] = (tokens[1:] != tokens[:-1]) | (lines[1:] != lines[:-1])
     tokens, lines = tokens[new], lines[new]

@@ -79,28 +79,30 @@ def shingles(text: str) -> np.ndarray:
     return joined(words, min(SHINGLE_WORDS, len(words))) if len(words) else words
 
 
-def line_shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that stay within a line, and their lines; a line of fewer than five words is one shingle."""
-    words, lines = line_words(text)
-    short, short_lines = short_line_shingles(words, lines)
-    if len(words) < SHINGLE_WORDS:
-        return short, short_lines
-    whole = lines[: 1 - SHINGLE_WORDS] == lines[SHINGLE_WORDS - 1 :]
-    runs, run_lines = joined(words, SHINGLE_WORDS)[whole], lines[: 1 - SHINGLE_WORDS][whole]
-    at = np.searchsorted(run_lines, short_lines)
-    return np.insert(runs, at, short), np.insert(run_lines, at, short_lines)
-
+def line_tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each line, numbered where it repeats one, and their lines, in order.
 
-def short_line_shingles(words: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One shingle for each line of one to four words, and those lines, in order."""
+    All words of a line of fewer than five are one token.
+    """
+    words, lines = line_words(text)
     starts = np.flatnonzero(np.diff(lines, prepend=-1))
     lengths = np.diff(starts, append=len(words))
-    starts, lengths = starts[lengths < SHINGLE_WORDS], lengths[lengths < SHINGLE_WORDS]
-    runs = np.zeros(len(starts), np.uint64)
+    short = lengths < SHINGLE_WORDS
+    whole, whole_lines = np.zeros(short.sum(), np.uint64), lines[starts[short]]
     for i in range(SHINGLE_WORDS - 1):
-        longer = lengths > i
-        runs[longer] = runs[longer] * _PRIME + words[starts[longer] + i]
-    return mix(runs), lines[starts]
+        longer = lengths[short] > i
+        whole[longer] = whole[longer] * _PRIME + words[starts[short][longer] + i]
+
+    single = np.repeat(~short, lengths)
+    words, lines = words[single], lines[single]
+    order = np.argsort((lines.astype(np.uint64) << np.uint64(36)) | (words >> np.uint64(28)))
+    words, lines = words[order], lines[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (lines[1:] != lines[:-1])
+    first = np.flatnonzero(new)
+    times = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
+    at = np.searchsorted(lines, whole_lines)
+    return np.insert(words ^ mix(times.astype(np.uint64)), at, mix(whole)), np.insert(lines, at, whole_lines)
 
 
 def counter_of(shingle: np.ndarray) -> np.ndarray:

@@ -12,7 +12,9 @@ from ridelake.llm import line_dedup as d
 
 def tokens(line: str) -> frozenset:
     words = line.lower().split()
-    return frozenset(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
+    if len(words) < 5:
+        return frozenset([tuple(words)] if words else [])
+    return frozenset((word, words[:i].count(word)) for i, word in enumerate(words))
 
 
 def similar(a: frozenset, b: frozenset) -> bool:
@@ -62,6 +64,13 @@ def test_chain_of_lines(spark, monkeypatch, crowd):
     assert check(d.repeated_lines(docs).collect(), texts) == 2 + 10
 
 
+def test_one_word_changed(spark):
+    line = "the old boat left the small harbour at dawn and came back"  # made up for the test
+    texts = {1: line, 2: line.replace("harbour", "bay"), 3: line.replace("harbour", "bay").replace("old boat", "new ship")}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert check(d.repeated_lines(docs).collect(), texts) == 1
+
+
 def test_documents(spark, small_tables):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_tables}/documents.parquet").collect()}
     rows = d.repeated_document_lines(spark, small_tables).collect()
