@@ -5,7 +5,9 @@ how few documents do (TF-IDF). Improved consistent weighted sampling draws
 ``DRAWS`` shingles from each document such that two documents draw the
 same one with a probability equal to their weighted Jaccard similarity.
 Documents that agree on a whole band of draws are compared on all their
-shingles, and similar ones form a class. Bands overlap, so they can be long:
+shingles, and similar ones form a class. They are similar by weight or by
+number of shared shingles: in a large group of copies, what they share is
+common and weighs little. Bands overlap, so they can be long:
 documents that only share a common passage rarely agree on one.
 
 Each band first has one leader that all others are compared with, which joins
@@ -103,6 +105,12 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return shared / total if total else 0.0
 
 
+def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Jaccard similarity of two weighted shingle sets, with or without the weights, whichever is higher."""
+    shared = len(np.intersect1d(a[0], b[0], assume_unique=True))
+    return max(weighted_jaccard(a, b), shared / max(len(a[0]) + len(b[0]) - shared, 1))
+
+
 def links_between(items: list[int], classes: list[int], sets: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> list[tuple[int, int]]:
     """Pairs of similar items that join up all classes which have such a pair.
 
@@ -115,15 +123,17 @@ def links_between(items: list[int], classes: list[int], sets: list[tuple[np.ndar
     weight = np.concatenate([weight for _, weight in sets]).astype(np.float64)
     totals = np.add.reduceat(weight, starts)
     _, kind, sizes = np.unique(classes, return_inverse=True, return_counts=True)
-    own, links = np.zeros(code.max() + 1), []
+    lengths, own, links = ends - starts, np.zeros(code.max() + 1), []
     for i in np.flatnonzero(kind != sizes.argmax()):
         if (kind == kind[i]).all():
             break
         mine = slice(starts[i], ends[i])
         own[code[mine]] = weight[mine]
-        shared = np.add.reduceat(np.minimum(own[code], weight), starts)
+        theirs = own[code]
+        shared, common = np.add.reduceat(np.minimum(theirs, weight), starts), np.add.reduceat(theirs > 0, starts, dtype=np.int64)
         own[code[mine]] = 0
-        for j in np.flatnonzero(shared >= similarity * (totals + totals[i] - shared)):
+        alike = (shared >= similarity * (totals + totals[i] - shared)) | (common >= similarity * (lengths + lengths[i] - common))
+        for j in np.flatnonzero(alike):
             if kind[j] != kind[i]:
                 links.append((items[i], items[j]))
                 kind[kind == kind[j]] = kind[i]
@@ -150,13 +160,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                     whole = mix(found * np.uint64(3) + mix(weight.view(np.uint32).astype(np.uint64)))
                     content = int(whole.sum(dtype=np.uint64).view(np.int64))
                     total = float(weight.sum(dtype=np.float64))
-                    rows.append((doc_id, content, total, len(text), bands(weighted_samples(found, weight))))
-            yield pd.DataFrame(rows, columns=["doc_id", "content", "total", "chars", "bands"])
+                    rows.append((doc_id, content, total, len(found), len(text), bands(weighted_samples(found, weight))))
+            yield pd.DataFrame(rows, columns=["doc_id", "content", "total", "size", "chars", "bands"])
 
     texts = docs.where("text IS NOT NULL")
-    sketches = cut_lineage(texts.mapInPandas(signed, "doc_id long, content long, total double, chars long, bands array<long>"))
-    contents = cut_lineage(sketches.groupBy("content").agg(F.min(F.struct("doc_id", "total", "chars", "bands")).alias("first")).select("content", "first.*"))
-    keys = contents.select(F.col("doc_id").alias("item"), "total", "chars", F.explode("bands").alias("key"))
+    sketches = cut_lineage(texts.mapInPandas(signed, "doc_id long, content long, total double, size long, chars long, bands array<long>"))
+    contents = cut_lineage(sketches.groupBy("content").agg(F.min(F.struct("doc_id", "total", "size", "chars", "bands")).alias("first")).select("content", "first.*"))
+    keys = contents.select(F.col("doc_id").alias("item"), "total", "size", "chars", F.explode("bands").alias("key"))
     # Bands with the same documents count as one group.
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("item")).alias("who")).where("n > 1")
     shared = shared.groupBy("who", "n").agg(F.min("key").alias("key"), F.count("*").alias("bands"))
@@ -166,24 +176,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     candidates = cut_lineage(texts.join(ranks.select(F.col("item").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     @F.pandas_udf("double")
-    def likeness(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def likenesses(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         last, leader = None, None
         for leaders, items in batches:
             values = []
             for a, b in zip(leaders, items, strict=True):
                 if a != last:
                     last, leader = a, weighted_shingles(a, weights)
-                values.append(weighted_jaccard(leader, weighted_shingles(b, weights)))
+                values.append(likeness(leader, weighted_shingles(b, weights)))
             yield pd.Series(values, dtype="float64")
 
-    leader = F.min(F.struct("rank", F.col("item").alias("leader"), F.col("total").alias("leader_total"))).alias("first")
+    leader = F.struct("rank", F.col("item").alias("leader"), F.col("total").alias("leader_total"), F.col("size").alias("leader_size"))
+    leader = F.min(leader).alias("first")
     leaders = members.join(ranks, "item").groupBy("key").agg(leader).select("key", "first.*")
     led = cut_lineage(members.join(leaders, "key").where("item != leader"))
-    # Texts of too different total weight can't be similar.
+    # Texts that differ too much in both total weight and number of shingles can't be similar.
     like_totals = F.least("total", "leader_total") >= (similarity - 1e-4) * F.greatest("total", "leader_total")
+    like_totals |= F.least("size", "leader_size") >= (similarity - 1e-4) * F.greatest("size", "leader_size")
     pairs = led.where(like_totals).select("rank", "leader", "item").distinct()
     pairs = pairs.join(candidates.toDF("item", "item_text"), "item").join(candidates.toDF("leader", "leader_text"), "leader")
-    links = cut_lineage(pairs.where(likeness("leader_text", "item_text") >= similarity).select("rank", "leader", "item"))
+    links = cut_lineage(pairs.where(likenesses("leader_text", "item_text") >= similarity).select("rank", "leader", "item"))
 
     def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, items, classes, sets = None, [], [], []

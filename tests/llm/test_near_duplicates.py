@@ -31,7 +31,7 @@ def all_pairs(docs: list[tuple[int, str]], weights: np.ndarray) -> dict[int, int
     label = {i: i for i, _ in docs}
     for a in sets:
         for b in sets:
-            if a < b and n.weighted_jaccard(sets[a], sets[b]) >= n.SIMILARITY and label[a] != label[b]:
+            if a < b and n.likeness(sets[a], sets[b]) >= n.SIMILARITY and label[a] != label[b]:
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {i: new if x == old else x for i, x in label.items()}
     return label
@@ -51,6 +51,26 @@ def test_classes(spark, monkeypatch, cell_chars):
     assert len(set(expected.values())) < len(docs) - 30
 
 
+def test_large_group(spark):
+    rng = random.Random(3)  # texts made up for the test: a third are copies with a few words changed
+    vocabulary = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    base = rng.choices(vocabulary, k=500)
+    docs = [" ".join(base)]
+    for _ in range(99):
+        copy = list(base)
+        for i in range(9):
+            copy[20 + 50 * i] = rng.choice(vocabulary)
+        docs.append(" ".join(copy))
+    docs += [" ".join(rng.choices(vocabulary, k=500)) for _ in range(200)]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(3)
+    weights = n.document_weights(n.document_counts(df), len(docs))
+    first, second = (n.weighted_shingles(text, weights) for text in docs[:2])
+    assert n.weighted_jaccard(first, second) < n.SIMILARITY <= n.likeness(first, second)
+    got = {r.doc_id: r.class_id for r in n.near_duplicate_classes(df).collect()}
+    assert sum(got[i] != 0 for i in range(100)) <= 2  # sampling may miss a few
+    assert all(got[i] == i for i in range(100, 300))
+
+
 def test_links_join_all_classes_with_a_similar_pair():
     rng = random.Random(8)
     docs = variants(rng)
@@ -60,11 +80,11 @@ def test_links_join_all_classes_with_a_similar_pair():
     label = {c: c for c in classes}
     for a in range(len(docs)):
         for b in range(a):
-            if n.weighted_jaccard(sets[a], sets[b]) >= n.SIMILARITY:
+            if n.likeness(sets[a], sets[b]) >= n.SIMILARITY:
                 old, new = label[classes[a]], label[classes[b]]
                 label = {c: new if x == old else x for c, x in label.items()}
     links = n.links_between(list(range(len(docs))), classes, sets, n.SIMILARITY)
-    assert all(n.weighted_jaccard(sets[a], sets[b]) >= n.SIMILARITY for a, b in links)
+    assert all(n.likeness(sets[a], sets[b]) >= n.SIMILARITY for a, b in links)
     assert len(links) == len(label) - len(set(label.values()))
 
 
