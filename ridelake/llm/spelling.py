@@ -28,7 +28,7 @@ LEAST_OCCURRENCES = 3
 FORM_RATIO = 2  # how much more frequent a word's form must be
 
 HEAD = 3  # letters by which a trie is dealt out; nodes above them are numbered by their letters
-HELD_WORDS = 1 << 18  # different words counted before they are handed on
+HELD_WORDS = 1 << 16  # different words counted before they are handed on
 
 
 def word_counts(docs: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFrame:
