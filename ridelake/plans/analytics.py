@@ -213,6 +213,16 @@ FROM fact GROUP BY ALL
 MIN_TRIPS_FOR_SUGGESTION = 30
 
 
+def best_pickups_by_hour(per_id: DataFrame, names: DataFrame, min_trips: int = MIN_TRIPS_FOR_SUGGESTION) -> DataFrame:
+    """Per hour of day, the zoned pickup id with the most ``earnings_per_minute`` among those with ``min_trips``.
+
+    ``per_id`` has one row per ``hour`` and ``pickup_location_id``; the smallest id wins a tie.
+    """
+    zoned = per_id.where(F.col("trips") >= min_trips).join(_role(names), "pickup_location_id", "inner")
+    best = Window.partitionBy("hour").orderBy(F.desc("earnings_per_minute"), F.asc("pickup_location_id"))
+    return zoned.withColumn("_pos", F.row_number().over(best)).where(F.col("_pos") == 1).drop("_pos")
+
+
 def suggest_pickup_zone_by_hour_of(fact: DataFrame, names: DataFrame, min_trips: int = MIN_TRIPS_FOR_SUGGESTION) -> DataFrame:
     """Per hour of day, the zoned pickup id with the most earnings per driving minute."""
     per_id = (
@@ -222,16 +232,10 @@ def suggest_pickup_zone_by_hour_of(fact: DataFrame, names: DataFrame, min_trips:
             F.sum(_earnings()).alias("_earnings"),
             F.sum(_seconds()).alias("_seconds"),
         )
-        .where(F.col("trips") >= min_trips)
         .withColumn("earnings_per_minute", F.col("_earnings").cast("double") / (F.col("_seconds") / F.lit(60.0)))
     )
-    zoned = per_id.join(_role(names), "pickup_location_id", "inner")
-    best = Window.partitionBy("hour").orderBy(F.desc("earnings_per_minute"), F.asc("pickup_location_id"))
-    return (
-        zoned.withColumn("_pos", F.row_number().over(best))
-        .where(F.col("_pos") == 1)
-        .select("hour", "pickup_location_id", "pickup_zone", "trips", "earnings_per_minute")
-    )
+    best = best_pickups_by_hour(per_id, names, min_trips)
+    return best.select("hour", "pickup_location_id", "pickup_zone", "trips", "earnings_per_minute")
 
 
 def suggest_pickup_zone_by_hour(spark: SparkSession, folder: str, min_trips: int = MIN_TRIPS_FOR_SUGGESTION) -> DataFrame:

@@ -61,11 +61,14 @@ def sample_distinct_trips(spark: SparkSession, folder: str, fraction: float = SA
     """Each distinct trip kept independently with probability ``fraction``.
 
     A hash of the seed and all columns decides, so the same seed gives the
-    same sample however the trips are partitioned.
+    same sample however the trips are partitioned. A one-row generator puts it
+    into a column of its own: as part of the filter, the optimizer would
+    copy it for every renamed column in later joins.
     """
     fact = trip_fact(spark, folder)
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *fact.columns), 11) / F.lit(float(2**53))
-    return fact.where(chance < fraction)
+    drawn = fact.select("*", F.explode(F.array(chance)).alias("_chance"))
+    return drawn.where(F.col("_chance") < fraction).drop("_chance")
 
 
 HEAVY_HITTER_SHARE = 0.01

@@ -140,3 +140,20 @@ def enriched_sql(fact: str = "fact") -> str:
     )
 
 EARNINGS = "(fare_amount + coalesce(tip_amount, 0))"
+
+# Distinct trips with the times of each file read in the layout it was written in.
+MONTH_FIRST_FILES = (
+    "(SELECT source_file FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY source_file HAVING "
+    + " AND ".join(
+        f"count(*) FILTER (WHERE {time_sql('tpep_pickup_datetime', one)} IS NOT NULL "
+        f"AND {time_sql('tpep_pickup_datetime', other)} IS NULL) {some}"
+        for one, other, some in (("month_first", "day_first", "> 0"), ("day_first", "month_first", "= 0"))
+    )
+    + ")"
+)
+DETECTED_FACT_CTE = (
+    f"typed AS (SELECT {typed_select('day_first')} FROM trip_records "
+    f"WHERE source_file NOT IN {MONTH_FIRST_FILES} AND {clean_where('day_first')} UNION ALL "
+    f"SELECT {typed_select('month_first')} FROM trip_records "
+    f"WHERE source_file IN {MONTH_FIRST_FILES} AND {clean_where('month_first')}), fact AS (SELECT DISTINCT * FROM typed)"
+)

@@ -15,7 +15,7 @@ import pytest
 from ridelake.testing.compare import diff, normalize_rows, spark_rows
 from tests.conftest import duckdb_over
 
-MODULES = ["trip_jobs", "zone_jobs", "enrich_jobs", "analytics", "approx", "sink_jobs"]
+MODULES = ["trip_jobs", "zone_jobs", "enrich_jobs", "analytics", "approx", "sink_jobs", "dispatch", "activity"]
 
 
 def _pairs():
