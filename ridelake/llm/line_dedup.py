@@ -4,8 +4,9 @@ The tokens of a line are its words, or all of them together if it has fewer
 than five; two lines match if the
 Jaccard similarity of their token sets is high enough. The search is an exact
 set-similarity join: tokens are ordered from rare to frequent, so that similar
-lines must share one of their first tokens, and only lines that do, at places
-and lengths that allow the similarity, are compared in full.
+lines must share one of their first tokens. Of the lines that do, only those that
+have a partner there at a place, of a length and with a signature that allow the
+similarity are compared in full.
 
 Lines with the same tokens are joined first and take part as one.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.words import line_tokens, mix
@@ -30,6 +31,8 @@ BLOCK_CHARS = 1 << 20  # texts are handled together up to this length
 CROWD = 1000  # lines compared in one place; groups above it are dealt out
 CROWD_TOKENS = 1 << 20  # the same for their tokens
 ROWS = 8192  # links per batch of output
+HELD_ROWS = 1 << 16  # postings of one token that are filtered; all of a more frequent one are kept
+NARROW = 80  # lines with more tokens have signatures of two words
 COUNTERS = 1 << 20  # shared by all tokens; they only order them
 
 
@@ -115,23 +118,26 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             kept = np.arange(len(tokens)) - np.repeat(starts, sizes) < np.repeat(firsts, sizes)
             offsets = np.concatenate([[0], np.cumsum(firsts)]).astype(np.int32)
             content = mix(np.add.reduceat(mix(tokens), starts, dtype=np.uint64))
+            low, high = signatures(tokens, sizes, starts)
             yield pa.record_batch({
                 "content": content.view(np.int64), "doc_id": np.array(ids, np.int64)[owner], "line": lines.astype(np.int32),
-                "size": sizes.astype(np.int32), "tokens": pa.ListArray.from_arrays(offsets, tokens[kept].view(np.int64)),
+                "size": sizes.astype(np.int32), "low": low.view(np.int64), "high": high.view(np.int64),
+                "tokens": pa.ListArray.from_arrays(offsets, tokens[kept].view(np.int64)),
             })
 
-    lines = cut_lineage(docs.mapInArrow(listed, "content long, doc_id long, line int, size int, tokens array<long>"))
+    columns = "content long, doc_id long, line int, size int, low long, high long, tokens array<long>"
+    lines = cut_lineage(docs.mapInArrow(listed, columns))
     copies = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("id"), F.count("*").alias("n"))
     copies = maybe_broadcast(cut_lineage(copies.where("n > 1").drop("n")))
     item = F.struct("doc_id", "line")
     sets = lines.join(copies, "content", "left").where(F.col("id").isNull() | (F.col("id") == item))
     # The smallest sets match only their copies, which are joined already.
     sets = sets.where(F.col("size") >= similarity * (F.col("size") + 1) - 1e-9)
-    postings = sets.select("doc_id", "line", "size", F.posexplode("tokens").alias("place", "key"))
+    postings = sets.select("doc_id", "line", "size", "low", "high", F.posexplode("tokens").alias("place", "key"))
     load = F.greatest(F.lit(1 / CROWD), F.col("size") / CROWD_TOKENS)
-    members = _with_like_sizes(postings, similarity).dropDuplicates(["key", "doc_id", "line"]).withColumn("load", load)
-    members = members.withColumn("parts", F.ceil(F.sum("load").over(Window.partitionBy("key"))))
-    members = cut_lineage(members)
+    members = cut_lineage(_with_partners(postings, similarity).dropDuplicates(["key", "doc_id", "line"]).withColumn("load", load))
+    crowds = members.groupBy("key").agg(F.ceil(F.sum("load")).alias("parts")).where("parts > 1")
+    members = members.join(maybe_broadcast(cut_lineage(crowds)), "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     tokens = maybe_broadcast(cut_lineage(_token_sets(docs, members.select("doc_id", "line").distinct(), ranks)))
 
     # Each part of a group is joined up in itself, then across parts.
@@ -151,15 +157,67 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return repeated.select("doc_id", "line", match["doc_id"].alias("first_doc_id"), match["line"].alias("first_line")).distinct()
 
 
-def _with_like_sizes(postings: DataFrame, similarity: float) -> DataFrame:
-    """The ``postings`` whose key has another one of a size that allows the similarity."""
-    by_size = Window.partitionBy("key").orderBy("size")
+def signatures(tokens: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two words for each set: whether an odd number of its tokens fall on each bit.
 
-    def near(smaller: Column | str, larger: Column | str) -> Column:
-        return F.coalesce(F.col(smaller) >= similarity * F.col(larger) - 1e-9, F.lit(False))
+    Sets that differ in n tokens differ in at most n bits. Smaller sets use just the first word; both words of
+    a larger one, joined by exclusive or, give what it would have as a smaller one.
+    """
+    bit = (tokens >> np.uint64(20)) & np.repeat(np.where(sizes > NARROW, 127, 63), sizes).astype(np.uint64)
+    ones = np.uint64(1) << (bit & np.uint64(63))
+    return tuple(np.bitwise_xor.reduceat(np.where(half, ones, np.uint64(0)), starts) for half in (bit < 64, bit >= 64))
+
+
+def _have_partners(key: np.ndarray, size: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray, similarity: float) -> np.ndarray:
+    """Which postings, ordered by key and size, have one of the same key that they may be similar to."""
+    low, high = low.view(np.uint64), high.view(np.uint64)
+    found = np.zeros(len(key), bool)
+    here = np.arange(len(key))
+    for step in range(1, len(key)):
+        here = here[here + step < len(key)]
+        there = here + step
+        near = (key[here] == key[there]) & (size[here] >= similarity * size[there] - 1e-9)
+        here, there = here[near], there[near]  # later ones are larger still
+        if not len(here):
+            break
+        both = size[here] + size[there]
+        one, two = low[here] ^ low[there], high[here] ^ high[there]
+        wide = size[here] > NARROW
+        apart = np.where(wide, np.bitwise_count(one) + np.bitwise_count(two), np.bitwise_count(one ^ two))
+        left = np.minimum(size[here] - place[here], size[there] - place[there])
+        may = (apart <= both * (1 - similarity) / (1 + similarity) + 1e-9) & (left >= both * similarity / (1 + similarity) - 1e-9)
+        found[here[may]] = found[there[may]] = True
+    return found
+
+
+def _with_partners(postings: DataFrame, similarity: float) -> DataFrame:
+    """The ``postings`` whose key has another one that place, size and signature allow to be similar."""
+    names = ["key", "size", "place", "low", "high", "doc_id", "line"]
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, frequent = [], None
+
+        def checked(rows: list[np.ndarray]) -> pa.RecordBatch:
+            kept = (rows[0] == frequent) if frequent is not None else np.zeros(len(rows[0]), bool)
+            some = np.flatnonzero(~kept)
+            kept[some] = _have_partners(*(column[some] for column in rows[:5]), similarity)
+            return pa.record_batch([pa.array(rows[i][kept]) for i in (5, 6, 1, 2, 0)], ["doc_id", "line", "size", "place", "key"])
 
-    beside = postings.withColumns({"below": F.lag("size").over(by_size), "above": F.lead("size").over(by_size)})
-    return beside.where(near("below", "size") | near("size", "above")).drop("below", "above")
+        for batch in batches:
+            new = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            held = [np.concatenate(pair) for pair in zip(held, new, strict=True)] if held else new
+            whole = np.searchsorted(held[0], held[0][-1])
+            if len(held[0]) - whole > HELD_ROWS:
+                yield checked([column[:whole] for column in held])
+                frequent, whole, held = held[0][-1], len(held[0]) - whole, [column[whole:] for column in held]
+            if whole:
+                yield checked([column[:whole] for column in held])
+                held = [column[whole:] for column in held]
+        if held:
+            yield checked(held)
+
+    dealt = postings.select(*names).repartition("key").sortWithinPartitions("key", "size")
+    return dealt.mapInArrow(filtered, "doc_id long, line int, size int, place int, key long")
 
 
 def _token_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
@@ -167,19 +225,17 @@ def _token_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFr
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = dict(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True))
+            places = {doc_id: sorted(lines) for doc_id, lines in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)}
             for ids, texts in text_blocks(iter([batch])):
-                tokens, sizes, owner, lines = line_sets(texts, ranks)
+                asked = []
+                for doc_id, text in zip(ids, texts, strict=True):
+                    lines = text.split("\n")
+                    asked.append("\n".join(lines[line] for line in places[doc_id]))
+                tokens, sizes, owner, lines = line_sets(asked, ranks)
                 data, ends = tokens.astype(np.uint32).tobytes(), (4 * np.cumsum(sizes)).tolist()
-                asked = {(i, line) for i, doc_id in enumerate(ids) for line in places[doc_id]}
-                rows = [
-                    (ids[i], line, data[end - 4 * size : end])
-                    for i, line, size, end in zip(owner.tolist(), lines.tolist(), sizes.tolist(), ends, strict=True)
-                    if (i, line) in asked
-                ]
-                columns = zip(*rows, strict=True) if rows else ([], [], [])
-                types = (pa.int64(), pa.int32(), pa.binary())
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "line", "tokens"])
+                found = [ids[i] for i in owner], [places[ids[i]][line] for i, line in zip(owner, lines, strict=True)]
+                sets = [data[end - 4 * size : end] for size, end in zip(sizes.tolist(), ends, strict=True)]
+                yield pa.record_batch([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int32()), pa.array(sets, pa.binary())], ["doc_id", "line", "tokens"])
 
     places = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     found = docs.join(maybe_broadcast(cut_lineage(places)), "doc_id").select("doc_id", "text", "wanted")
