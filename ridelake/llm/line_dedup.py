@@ -31,7 +31,7 @@ BLOCK_CHARS = 1 << 20  # texts are handled together up to this length
 CROWD = 1000  # lines compared in one place; groups above it are dealt out
 CROWD_TOKENS = 1 << 20  # the same for their tokens
 ROWS = 8192  # links per batch of output
-HELD_ROWS = 1 << 16  # postings of one token that are filtered; all of a more frequent one are kept
+HELD_POSTINGS = 1 << 19  # postings filtered together; tokens that occur more often are not filtered
 NARROW = 80  # lines with more tokens have signatures of two words
 COUNTERS = 1 << 20  # shared by all tokens; they only order them
 
@@ -57,8 +57,11 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[
         yield ids, texts
 
 
-def token_ranks(docs: DataFrame) -> np.ndarray:
-    """The place of each token counter when ordered from rare to frequent, over all lines of ``docs(doc_id, text)``."""
+def token_ranks(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each token counter's place when ordered from rare to frequent, and whether it is too frequent to filter.
+
+    All lines of ``docs(doc_id, text)`` are counted.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
@@ -71,7 +74,7 @@ def token_ranks(docs: DataFrame) -> np.ndarray:
     counts, ranks = np.zeros(COUNTERS, np.int64), np.zeros(COUNTERS, np.uint32)
     counts[rows["counter"].to_numpy()] = rows["n"].to_numpy()
     ranks[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint32)
-    return ranks
+    return ranks, counts > HELD_POSTINGS
 
 
 def line_sets(texts: list[str], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +110,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     repeats of each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    ranks = token_ranks(docs)
+    ranks, frequent = token_ranks(docs)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_blocks(batches):
@@ -133,11 +136,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     sets = lines.join(copies, "content", "left").where(F.col("id").isNull() | (F.col("id") == item))
     # The smallest sets match only their copies, which are joined already.
     sets = sets.where(F.col("size") >= similarity * (F.col("size") + 1) - 1e-9)
-    postings = sets.select("doc_id", "line", "size", "low", "high", F.posexplode("tokens").alias("place", "key"))
     load = F.greatest(F.lit(1 / CROWD), F.col("size") / CROWD_TOKENS)
-    members = cut_lineage(_with_partners(postings, similarity).dropDuplicates(["key", "doc_id", "line"]).withColumn("load", load))
-    crowds = members.groupBy("key").agg(F.ceil(F.sum("load")).alias("parts")).where("parts > 1")
-    members = members.join(maybe_broadcast(cut_lineage(crowds)), "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    postings = lines.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    members = _with_partners(sets, similarity, frequent, 1 + postings // HELD_POSTINGS)
+    members = cut_lineage(members.dropDuplicates(["key", "doc_id", "line"]).withColumn("load", load))
+    # Of tokens shared by the same lines, the first in order stands for all.
+    groups = members.groupBy("key").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", "line")).alias("who"), F.sum("place").alias("places"), F.ceil(F.sum("load")).alias("parts")
+    )
+    groups = groups.where("n > 1").groupBy("who", "n").agg(F.min_by(F.struct("key", "parts"), F.struct("places", "key")).alias("first"))
+    members = cut_lineage(members.join(groups.select("first.*"), "key"))
     tokens = maybe_broadcast(cut_lineage(_token_sets(docs, members.select("doc_id", "line").distinct(), ranks)))
 
     # Each part of a group is joined up in itself, then across parts.
@@ -190,34 +198,63 @@ def _have_partners(key: np.ndarray, size: np.ndarray, place: np.ndarray, low: np
     return found
 
 
-def _with_partners(postings: DataFrame, similarity: float) -> DataFrame:
-    """The ``postings`` whose key has another one that place, size and signature allow to be similar."""
-    names = ["key", "size", "place", "low", "high", "doc_id", "line"]
+POSTING = {"key": "u4", "size": "i4", "place": "i4", "low": "u8", "high": "u8", "doc_id": "i8", "line": "i4"}
 
-    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, frequent = [], None
 
-        def checked(rows: list[np.ndarray]) -> pa.RecordBatch:
-            kept = (rows[0] == frequent) if frequent is not None else np.zeros(len(rows[0]), bool)
-            some = np.flatnonzero(~kept)
-            kept[some] = _have_partners(*(column[some] for column in rows[:5]), similarity)
-            return pa.record_batch([pa.array(rows[i][kept]) for i in (5, 6, 1, 2, 0)], ["doc_id", "line", "size", "place", "key"])
+def _with_partners(sets: DataFrame, similarity: float, frequent: np.ndarray, parts: int) -> DataFrame:
+    """The postings of ``sets`` whose token has another one that place, size and signature allow to be similar.
+
+    Postings are dealt by token to ``parts`` and travel as packed arrays. Those of ``frequent`` tokens are all
+    kept, wherever they are.
+    """
+    schema = ", ".join(["part long, apart boolean", *(f"{name} binary" for name in POSTING)])
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("tokens")
+            lengths = np.diff(lists.offsets.to_numpy())
+            token = lists.flatten().to_numpy().view(np.uint64)
+            place = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            columns = {name: np.repeat(batch.column(name).to_numpy(), lengths) for name in ("size", "low", "high", "doc_id", "line")}
+            columns |= {"key": token >> np.uint64(32), "place": place}
+            part = 2 * (token % np.uint64(parts)).astype(np.int64) + frequent[counter_of(token)]
+            order = np.argsort(part, kind="stable")
+            found, starts = np.unique(part[order], return_index=True)
+            rows = {"part": found // 2, "apart": found % 2 == 1}
+            for name, kind in POSTING.items():
+                pieces = np.split(columns[name][order].astype(kind), starts[1:]) if len(found) else []
+                rows[name] = pa.array([piece.tobytes() for piece in pieces], pa.binary())
+            yield pa.record_batch(rows)
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, []
+
+        def postings(part: int, rows: list[tuple], apart: bool) -> pa.RecordBatch:
+            column = {name: np.frombuffer(b"".join(row[i] for row in rows), kind) for i, (name, kind) in enumerate(POSTING.items())}
+            if not apart:
+                order = np.lexsort((column["size"], column["key"]))
+                column = {name: values[order] for name, values in column.items()}
+                kept = _have_partners(*(column[name] for name in ("key", "size", "place", "low", "high")), similarity)
+                column = {name: values[kept] for name, values in column.items()}
+            key = (part << 32) | column["key"].astype(np.int64)
+            return pa.record_batch({"key": key} | {name: column[name] for name in ("doc_id", "line", "size", "place")})
 
         for batch in batches:
-            new = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            held = [np.concatenate(pair) for pair in zip(held, new, strict=True)] if held else new
-            whole = np.searchsorted(held[0], held[0][-1])
-            if len(held[0]) - whole > HELD_ROWS:
-                yield checked([column[:whole] for column in held])
-                frequent, whole, held = held[0][-1], len(held[0]) - whole, [column[whole:] for column in held]
-            if whole:
-                yield checked([column[:whole] for column in held])
-                held = [column[whole:] for column in held]
+            for part, apart, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if apart:
+                    yield postings(part, [row], True)
+                    continue
+                if part != last and held:
+                    yield postings(last, held, False)
+                    held = []
+                last = part
+                held.append(row)
         if held:
-            yield checked(held)
+            yield postings(last, held, False)
 
-    dealt = postings.select(*names).repartition("key").sortWithinPartitions("key", "size")
-    return dealt.mapInArrow(filtered, "doc_id long, line int, size int, place int, key long")
+    lists = sets.select("doc_id", "line", "size", "low", "high", "tokens").mapInArrow(packed, schema)
+    dealt = lists.repartition("part", F.when(F.col("apart"), F.xxhash64("doc_id"))).sortWithinPartitions("part")
+    return dealt.mapInArrow(filtered, "key long, doc_id long, line int, size int, place int")
 
 
 def _token_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
