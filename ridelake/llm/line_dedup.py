@@ -33,12 +33,12 @@ CROWD_TOKENS = 1 << 20  # the same for their tokens
 ROWS = 8192  # links per batch of output
 HELD_POSTINGS = 1 << 19  # postings filtered together; tokens that occur more often are not filtered
 NARROW = 80  # lines with more tokens have signatures of two words
-COUNTERS = 1 << 20  # shared by all tokens; they only order them
+COUNTERS = 1 << 18  # shared by all tokens; they only order them
 
 
 def counter_of(tokens: np.ndarray) -> np.ndarray:
     """Which of the ``COUNTERS`` counters a token shares."""
-    return (tokens >> np.uint64(44)).astype(np.int64)
+    return (tokens >> np.uint64(46)).astype(np.int64)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
@@ -125,10 +125,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             yield pa.record_batch({
                 "content": content.view(np.int64), "doc_id": np.array(ids, np.int64)[owner], "line": lines.astype(np.int32),
                 "size": sizes.astype(np.int32), "low": low.view(np.int64), "high": high.view(np.int64),
-                "tokens": pa.ListArray.from_arrays(offsets, tokens[kept].view(np.int64)),
+                "tokens": pa.ListArray.from_arrays(offsets, (tokens[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
             })
 
-    columns = "content long, doc_id long, line int, size int, low long, high long, tokens array<long>"
+    columns = "content long, doc_id long, line int, size int, low long, high long, tokens array<int>"
     lines = cut_lineage(docs.mapInArrow(listed, columns))
     copies = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("id"), F.count("*").alias("n"))
     copies = maybe_broadcast(cut_lineage(copies.where("n > 1").drop("n")))
@@ -213,11 +213,11 @@ def _with_partners(sets: DataFrame, similarity: float, frequent: np.ndarray, par
         for batch in batches:
             lists = batch.column("tokens")
             lengths = np.diff(lists.offsets.to_numpy())
-            token = lists.flatten().to_numpy().view(np.uint64)
+            token = lists.flatten().to_numpy().view(np.uint32)
             place = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             columns = {name: np.repeat(batch.column(name).to_numpy(), lengths) for name in ("size", "low", "high", "doc_id", "line")}
-            columns |= {"key": token >> np.uint64(32), "place": place}
-            part = 2 * (token % np.uint64(parts)).astype(np.int64) + frequent[counter_of(token)]
+            columns |= {"key": token, "place": place}
+            part = 2 * (token % np.uint32(parts)).astype(np.int64) + frequent[counter_of(token.astype(np.uint64) << np.uint64(32))]
             order = np.argsort(part, kind="stable")
             found, starts = np.unique(part[order], return_index=True)
             rows = {"part": found // 2, "apart": found % 2 == 1}
@@ -229,28 +229,27 @@ def _with_partners(sets: DataFrame, similarity: float, frequent: np.ndarray, par
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, []
 
-        def postings(part: int, rows: list[tuple], apart: bool) -> pa.RecordBatch:
+        def postings(rows: list[tuple], apart: bool) -> pa.RecordBatch:
             column = {name: np.frombuffer(b"".join(row[i] for row in rows), kind) for i, (name, kind) in enumerate(POSTING.items())}
             if not apart:
-                order = np.lexsort((column["size"], column["key"]))
+                order = np.argsort((column["key"].astype(np.uint64) << np.uint64(32)) | column["size"].astype(np.uint64))
                 column = {name: values[order] for name, values in column.items()}
                 kept = _have_partners(*(column[name] for name in ("key", "size", "place", "low", "high")), similarity)
                 column = {name: values[kept] for name, values in column.items()}
-            key = (part << 32) | column["key"].astype(np.int64)
-            return pa.record_batch({"key": key} | {name: column[name] for name in ("doc_id", "line", "size", "place")})
+            return pa.record_batch({"key": column["key"].astype(np.int64)} | {name: column[name] for name in ("doc_id", "line", "size", "place")})
 
         for batch in batches:
             for part, apart, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if apart:
-                    yield postings(part, [row], True)
+                    yield postings([row], True)
                     continue
                 if part != last and held:
-                    yield postings(last, held, False)
+                    yield postings(held, False)
                     held = []
                 last = part
                 held.append(row)
         if held:
-            yield postings(last, held, False)
+            yield postings(held, False)
 
     lists = sets.select("doc_id", "line", "size", "low", "high", "tokens").mapInArrow(packed, schema)
     dealt = lists.repartition("part", F.when(F.col("apart"), F.xxhash64("doc_id"))).sortWithinPartitions("part")
@@ -276,7 +275,7 @@ def _token_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFr
 
     places = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     found = docs.join(maybe_broadcast(cut_lineage(places)), "doc_id").select("doc_id", "text", "wanted")
-    return found.mapInArrow(full, "doc_id long, line int, tokens binary").dropDuplicates(["doc_id", "line"])
+    return found.mapInArrow(full, "doc_id long, line int, tokens binary")
 
 
 def _across_parts(members: DataFrame, classes: DataFrame) -> DataFrame:
