@@ -1,12 +1,11 @@
 """Remove lines that repeat or nearly repeat an earlier line, anywhere in a corpus.
 
 The tokens of a line are its words, or all of them together if it has fewer
-than five; two lines match if the
-Jaccard similarity of their token sets is high enough. The search is an exact
-set-similarity join: tokens are ordered from rare to frequent, so that similar
-lines must share one of their first tokens. Of the lines that do, only those that
-have a partner there at a place, of a length and with a signature that allow the
-similarity are compared in full.
+than five; two lines match if the Jaccard similarity of their token sets is high
+enough. The search is an exact set-similarity join: tokens are ordered from rare
+to frequent, so that similar lines must share one of their first tokens. Of the
+lines that do, only those that have a partner there at a place, of a length and
+with a signature that allow the similarity are compared in full.
 
 Lines with the same tokens are joined first and take part as one.
 """
@@ -16,11 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from ridelake.llm.words import line_tokens, mix
 from ridelake.operators.components import smallest_reachable
@@ -146,30 +143,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     groups = members.groupBy("key").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", "line")).alias("who"), F.sum("place").alias("places"), F.ceil(F.sum("load")).alias("parts")
     )
-    groups = groups.where("n > 1").groupBy("who", "n").agg(F.min_by(F.struct("key", "parts", "n"), F.struct("places", "key")).alias("first"))
+    groups = groups.where("n > 1").groupBy("who", "n").agg(F.min_by(F.struct("key", "parts"), F.struct("places", "key")).alias("first"))
     members = cut_lineage(members.join(groups.select("first.*"), "key"))
     tokens = maybe_broadcast(cut_lineage(_token_sets(docs, members.select("doc_id", "line").distinct(), ranks)))
 
-    # Whoever shares most leads: the original among its variants. All others of a group are compared with it.
-    shared = members.groupBy("doc_id", "line").agg((-F.sum("n")).alias("rank"))
-    leader = F.min(F.struct("rank", "doc_id", "line")).alias("leader")
-    leaders = members.select("key", "doc_id", "line").join(shared, ["doc_id", "line"]).groupBy("key").agg(leader)
-    led = members.join(leaders.select("key", "leader.rank", F.struct("leader.doc_id", "leader.line").alias("leader")), "key").where(item != F.col("leader"))
-    led = cut_lineage(led)
-    pairs = led.select("doc_id", "line", "rank", "leader").distinct().join(tokens, ["doc_id", "line"])
-    first = tokens.select(item.alias("leader"), F.col("tokens").alias("first_tokens"))
-    alike = pairs.join(first, "leader").where(_jaccard("tokens", "first_tokens") >= similarity - 1e-9)
-    direct = cut_lineage(alike.select("doc_id", "line", "rank", "leader"))
-    links = direct.select(F.col("leader").alias("src"), item.alias("dst"))
-
-    # Where that leaves lines of one group in different classes, these are compared, first within each part of the group and then across parts.
-    matched = direct.groupBy("doc_id", "line").agg(F.min(F.struct("rank", "leader"))["leader"].alias("class"))
-    classed = led.where("n > 2").join(matched, ["doc_id", "line"], "left").withColumn("class", F.coalesce("class", item))
-    mixed = classed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("key")
-    rest = cut_lineage(classed.join(mixed, "key", "left_semi").drop("rank", "leader", "n"))
-    alone = rest.withColumn("cell", F.pmod(F.xxhash64("doc_id", "line"), "parts"))
-    links = cut_lineage(links.unionByName(_links(alone.join(tokens, ["doc_id", "line"]), similarity)))
-    crowded = rest.where("parts > 1").drop("class")
+    # Each part of a group is joined up in itself, then across parts.
+    part = F.pmod(F.xxhash64("doc_id", "line"), "parts")
+    alone = members.withColumn("cell", part).withColumn("class", item)
+    links = cut_lineage(_links(alone.join(tokens, ["doc_id", "line"]), similarity))
+    crowded = members.where("parts > 1")
     if not crowded.isEmpty():
         across = _across_parts(crowded, smallest_reachable(links)).join(tokens, ["doc_id", "line"])
         links = links.unionByName(_links(across, similarity))
@@ -182,17 +164,6 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return repeated.select("doc_id", "line", match["doc_id"].alias("first_doc_id"), match["line"].alias("first_line")).distinct()
 
 
-@F.pandas_udf(DoubleType())
-def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    """The similarity of sets packed as 32-bit integers."""
-
-    def one(x: bytes, y: bytes) -> float:
-        common = len(set(memoryview(x).cast("I")) & set(memoryview(y).cast("I")))
-        return common / (len(x) // 4 + len(y) // 4 - common)
-
-    return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
-
-
 def signatures(tokens: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two words for each set: whether an odd number of its tokens fall on each bit.
 
