@@ -357,11 +357,12 @@ def _links(members: DataFrame, similarity: float) -> DataFrame:
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """``docs`` with the lines listed in ``repeated(doc_id, line)`` cut out of ``text``; other columns stay."""
     gone = repeated.groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set("line").alias("gone_lines"))
-    lines = F.split("text", "\n")
+    lines = F.split("row.text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone_lines"))
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: lines[i]), "\n"))
-    joined = docs.join(maybe_broadcast(cut_lineage(gone)), F.col("doc_id") == F.col("gone_id"), "left")
-    return joined.withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col("gone_lines").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(left, lambda i: lines[i]), "\n"))
+    rows = docs.select(F.struct("*").alias("row"))  # kept apart from the columns joined here
+    joined = rows.join(maybe_broadcast(cut_lineage(gone)), F.col("row.doc_id") == F.col("gone_id"), "left")
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
