@@ -4,6 +4,10 @@
 the documents that the stage before it kept and the folder of the tables, and
 returns a DataFrame; ``run`` writes each result as Parquet and reads it again
 for the next stage.
+
+Documents may have any further columns, whatever their names; all stages but the last
+hand them on. Rows with a NULL text or without words go in the first stage, as do those in
+no known language; an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -20,14 +24,18 @@ from ridelake.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+ROW = "struct(*) AS row"  # set aside whole, so that no column of a document meets one of a stage
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; the label becomes the predicted language.
 
     Rejected are texts without letters and those that no language claims.
     """
     model = language.fit_languages(docs)
-    judged = docs.withColumn("found", language.predicted_language(F.col("text"), model))
-    return judged.where(F.col("found.score") >= LEAST_LANGUAGE_SCORE).withColumn("lang", F.col("found.lang")).select(*docs.columns)
+    judged = docs.select(F.expr(ROW), language.predicted_language(F.col("text"), model).alias("found"))
+    known = judged.where(F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    return known.select(F.col("row").withField("lang", F.col("found.lang")).alias("row")).select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,10 +53,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, so that sources reach their target weights."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
+    sized = docs.select(F.expr(ROW), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     plan = mixing.mixing_plan(sized.select("doc_id", "source", "size"))
     taken = mixing.with_copies(sized, plan).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
