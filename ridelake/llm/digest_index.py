@@ -18,7 +18,8 @@ from ridelake.sinks import workspace
 from ridelake.sources.tables import read_table
 
 DIGEST = "text_sha256"
-BUCKETS = 16
+BUCKETS = 16  # at least
+BUCKET_TEXTS = 1_000_000
 
 
 def text_digest(text: Column) -> Column:
@@ -26,10 +27,15 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
 
 
+def buckets_for(texts: int) -> int:
+    """How many buckets an index needs that will hold so many texts."""
+    return max(BUCKETS, -(-texts // BUCKET_TEXTS))
+
+
 def open_index(spark: SparkSession, name: str, folder: str, buckets: int = BUCKETS) -> DataFrame:
     """The index stored in ``folder`` as table ``name``, made if it does not exist.
 
-    Choose ``buckets`` once, so that a bucket of digests fits a task's memory.
+    Choose ``buckets`` once, with ``buckets_for`` the texts expected, so that a bucket of digests fits a task's memory.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({DIGEST} STRING, keep_id BIGINT) USING parquet "
@@ -68,9 +74,10 @@ def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     folder = workspace.run_folder(spark, "digest-index")
     name = folder.rsplit("/", 1)[-1].replace("-", "_")
-    open_index(spark, name, folder)
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    result = workspace.cut_lineage(add_documents(spark, name, documents))
+    buckets = buckets_for(documents.count())
+    open_index(spark, name, folder, buckets)
+    result = workspace.cut_lineage(add_documents(spark, name, documents, buckets))
     spark.sql(f"DROP TABLE {name}")
     workspace.remove_run_folder(spark, folder)
     return result

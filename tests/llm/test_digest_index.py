@@ -35,3 +35,7 @@ def test_plan_is_a_merge_join_without_an_index_shuffle(spark, tmp_path):
     plan = new.hint("merge").join(spark.table("digests_plan"), "text_sha256", "left_anti")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
     spark.sql("DROP TABLE digests_plan")
+
+
+def test_buckets_follow_the_number_of_texts():
+    assert [digest_index.buckets_for(n) for n in (0, 16_000_000, 16_000_001, 10**10)] == [16, 16, 17, 10_000]
