@@ -38,4 +38,4 @@ def test_plan_is_a_merge_join_without_an_index_shuffle(spark, tmp_path):
 
 
 def test_buckets_follow_the_number_of_texts():
-    assert [digest_index.buckets_for(n) for n in (0, 16_000_000, 16_000_001, 10**10)] == [16, 16, 17, 10_000]
+    assert [d.buckets_for(n) for n in (0, 16_000_000, 16_000_001, 10**10)] == [16, 16, 17, 10_000]
