@@ -242,7 +242,7 @@ def main_slots(wrapper: dict) -> list[str]:
     slots = {path: slot for path, slot in wrapper["slots"].items() if not set_apart(path)}
     mark = landmark(slots)
     if mark:
-        return sorted(path for path in slots if landmark([path]) == mark or mark in [x.split(".")[0] for x in path.split("/")])
+        return sorted(path for path in slots if mark in [label.split(".")[0] for label in path.split("/")])
     varied = {path: chars for path, (digest, chars) in slots.items() if digest is None}
     weights = varied or {path: chars for path, (_, chars) in slots.items()}
     around: Counter[str] = Counter()
