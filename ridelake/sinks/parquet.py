@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from ridelake.operators.enrich import maybe_broadcast
 from ridelake.schemas import ENRICHED_TRIP_SCHEMA
-from ridelake.sinks.workspace import cut_lineage
+from ridelake.sinks.workspace import cut_lineage, path_exists
 
 
 def parse_partition_columns(spec: str | list[str] | tuple[str, ...]) -> list[str]:
@@ -50,8 +50,7 @@ def repartition_by_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def written_by_stream(spark: SparkSession, path: str) -> bool:
     """Whether a stream's file sink owns ``path``: readers then see only the files in its log."""
-    log = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_spark_metadata")
-    return log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log)
+    return path_exists(spark, f"{path.rstrip('/')}/_spark_metadata")
 
 
 def write_partitioned(

@@ -31,6 +31,12 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, which may be any Hadoop URI."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the checkpoint folder for one run of a job."""
     folder = f"{checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
