@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -122,41 +122,56 @@ def compact_partitioned(
     spark: SparkSession,
     path: str,
     partition_by: list[str],
-    target_rows_per_file: int = 1_000_000,
+    target_file_bytes: int = 256 * 1024 * 1024,
     schema: StructType = ENRICHED_TRIP_SCHEMA,
 ) -> str:
-    """Rewrite a dataset into as few files per partition as the target allows.
-
-    The compacted copy is written to a new sibling folder whose path is
-    returned, so readers of the old path never see a half-rewritten
-    partition; switching readers over is one pointer change. Each partition
-    value is spread over ``ceil(rows / target_rows_per_file)`` buckets so a
-    very large partition is written by several tasks in parallel, and no
-    file holds more than ``target_rows_per_file`` rows.
+    """Rewrite a dataset into as few files per partition as ``target_file_bytes`` allows.
+
+    The compacted copy is written to a new sibling folder whose path is returned, so readers of the old path never
+    see a half-rewritten partition; ``show_dataset`` then switches the readers of a view over. A folder whose files
+    hold n times the target is spread evenly over n tasks, each of which writes one file.
     """
-    data = read_partitioned(spark, path, schema)
-    keys = [f"_key{i}" for i in range(len(partition_by))]
-    counts = data.groupBy(*[F.col(c).alias(k) for c, k in zip(partition_by, keys)]).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition value; checkpointed so the size check and the join
-    # below read it instead of scanning the dataset again.
-    files = counts.select(
-        *keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).alias("_files")
-    )
-    files = cut_lineage(files)
-    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
-    keyed = data.join(maybe_broadcast(files), cond, "left").drop(*keys)
-    # Spread rows by their position in the scan (stable for a given set of
-    # files), so even identical rows can go to different writer tasks.
-    bucket = F.pmod(F.monotonically_increasing_id(), F.col("_files"))
+    data = spark.read.schema(schema).parquet(path)
+    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(partition_by)]
+    sizes = data.groupBy(*keys, "_metadata.file_path").agg(F.max("_metadata.file_size").alias("_bytes"))
+    names = [f"_key{i}" for i in range(len(partition_by))]
+    folders = sizes.groupBy(*names).agg(F.ceil(F.sum("_bytes") / F.lit(target_file_bytes)).alias("_files"))
+    # One row per folder: the number of its first file follows from the folders before it.
+    earlier = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    folders = cut_lineage(folders.withColumn("_first", F.coalesce(F.sum("_files").over(earlier), F.lit(0))))
+    files = folders.agg(F.sum("_files")).first()[0] or 1
+    cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, names)]
+    # Rows are dealt out by their position in the scan, so even identical rows can go to different files.
+    number = F.col("_first") + F.pmod(F.monotonically_increasing_id(), F.col("_files"))
     target = f"{path.rstrip('/')}.compacted-{uuid.uuid4().hex[:12]}"
     (
-        keyed.withColumn("_bucket", bucket)
-        .repartition(*partition_by, "_bucket")
-        .drop("_bucket", "_files")
+        data.select(*schema.fieldNames())
+        .join(maybe_broadcast(folders), cond, "left")
+        .repartitionById(files, number.cast("int"))
+        .select(*schema.fieldNames())
         .write.mode("errorifexists")
-        .option("maxRecordsPerFile", target_rows_per_file)
         .partitionBy(*partition_by)
         .parquet(target)
     )
     return target
 
+
+def show_dataset(
+    spark: SparkSession, view: str, path: str, partition_by: list[str], schema: StructType = ENRICHED_TRIP_SCHEMA
+) -> None:
+    """Let the catalog view ``view`` read the dataset in ``path``, whatever it read before.
+
+    Replacing the view is one step, so each reader sees the earlier dataset or this one as a whole. The earlier
+    dataset and its catalog table stay for queries that still read them. A dataset that a stream writes has to be
+    compacted first, as the catalog would also list files that the stream has not committed.
+    """
+    if written_by_stream(spark, path):
+        raise ValueError(f"{path} is written by a stream; show a compacted copy")
+    table = f"{view}_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    folders = ", ".join(f"`{c}`" for c in partition_by)
+    place = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({folders}) LOCATION '{place}'")
+    spark.catalog.recoverPartitions(table)
+    names = ", ".join(f"`{c}`" for c in schema.fieldNames())
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {names} FROM {table}")

@@ -6,6 +6,7 @@ All inputs are small, made-up files written by the tests themselves.
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,21 +168,26 @@ def test_repartition_puts_each_value_in_one_partition(spark):
     assert all(r.n == 1 for r in per_value) and len(per_value) == 28
 
 
-def test_compaction_keeps_rows_and_layout(spark, tmp_path):
-    df = _enriched(spark, [_trip("20170103", "A")] * 5 + [_trip("20170104", "B")] * 3)
-    path = parquet.write_partitioned(df.repartition(8), str(tmp_path), regroup=None)
-    original = {p: p.stat().st_mtime_ns for p in tmp_path.glob("trips_by_date/**/*")}
-    new = parquet.compact_partitioned(spark, path, ["date"], target_rows_per_file=2)
+def test_compaction_writes_the_fewest_files(spark, tmp_path):
+    rows = [_trip("20170103", "A")] * 5 + [_trip("20170103", None)] + [_trip("20170104", "B")] * 30
+    df, cols = _enriched(spark, rows), ["date", "pickup_borough"]
+    path = parquet.write_partitioned(df.repartition(8), str(tmp_path), cols, regroup=None)
+    original = {p: p.stat().st_mtime_ns for p in tmp_path.glob("trips_by_*/**/*")}
+    sizes = [p.stat().st_size for p in tmp_path.glob("trips_by_*/date=20170104/*/*.parquet")]
+    parquet.show_dataset(spark, "compacted_trips", path, cols)
+    before = Counter(tuple(r) for r in spark.table("compacted_trips").collect())
+    new = parquet.compact_partitioned(spark, path, cols, target_file_bytes=-(-sum(sizes) // 3))
     # The original dataset is not touched, so its readers never see a partial rewrite.
-    assert {p: p.stat().st_mtime_ns for p in tmp_path.glob("trips_by_date/**/*")} == original
-    before = parquet.read_partitioned(spark, path)
-    after = parquet.read_partitioned(spark, new)
-    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
-    old_files = list(tmp_path.glob("trips_by_date/date=*/*.parquet"))
-    new_files = list(tmp_path.glob("*.compacted-*/date=*/*.parquet"))
-    assert sorted({f.parent.name for f in new_files}) == ["date=20170103", "date=20170104"]
-    assert len(new_files) < len(old_files)
-    assert max(spark.read.parquet(str(f)).count() for f in new_files) <= 2
+    assert {p: p.stat().st_mtime_ns for p in tmp_path.glob("trips_by_*/**/*") if ".compacted-" not in str(p)} == original
+    files = Counter(f.parent.name for f in tmp_path.glob("*.compacted-*/date=*/*/*.parquet"))
+    assert files["pickup_borough=__HIVE_DEFAULT_PARTITION__"] == 1 and files["pickup_borough=B"] == 3
+    assert {spark.read.parquet(str(f)).count() for f in tmp_path.glob("*.compacted-*/date=20170104/*/*.parquet")} <= set(range(6, 15))
+    parquet.show_dataset(spark, "compacted_trips", new, cols)
+    after = spark.table("compacted_trips")
+    assert after.columns == ENRICHED_TRIP_COLUMNS and all(".compacted-" in f for f in after.inputFiles())
+    assert Counter(tuple(r) for r in after.collect()) == before == Counter(tuple(r) for r in rows)
+    empty = parquet.write_partitioned(df.where("false"), str(tmp_path / "none"))
+    assert parquet.read_partitioned(spark, parquet.compact_partitioned(spark, empty, ["date"])).count() == 0
 
 
 def test_headers_are_read_concurrently_and_in_order(spark, tmp_path):
