@@ -21,15 +21,22 @@ from ridelake.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Terms that block a URL on their own.
+# Terms that block a URL on their own: English, then German, Spanish and French ones.
 STRICT_TERMS = (
-    "adult", "casino", "casinos", "escort", "escorts", "hentai", "milf", "nsfw", "phishing", "porn", "porno",
-    "sexcam", "slots", "spam", "viagra", "xxx",
+    "adult", "camgirl", "camgirls", "casino", "casinos", "escort", "escorts", "hentai", "malware", "milf", "nsfw",
+    "phishing", "porn", "porno", "pornos", "sexcam", "sexcams", "sexshop", "slots", "spam", "viagra", "xxx",
+    "erotik", "glücksspiel", "gluecksspiel", "hure", "huren", "spielautomaten", "spielcasino", "spielothek",
+    "apuestas", "casas-de-apuestas", "putas", "tragamonedas", "tragaperras",
+    "putes", "machines-a-sous", "paris-sportifs", "salope", "salopes",
 )
-# Terms that block a URL together.
+# Terms that block a URL together, in the same order.
 SOFT_TERMS = (
-    "bet", "bets", "betting", "bonus", "cheap", "crack", "dating", "farm", "free", "gamble",
-    "hot", "jackpot", "keygen", "loan", "loans", "pills", "poker", "promo", "sex", "warez", "win",
+    "ad", "ads", "adserver", "banner", "banners", "bet", "bets", "betting", "bonus", "cheap", "click", "clicks", "crack",
+    "cracked", "dating", "farm", "free", "gamble", "gambling", "hot", "jackpot", "keygen", "loan", "loans", "payday",
+    "pills", "poker", "popup", "promo", "serial", "sex", "sexy", "torrent", "track", "tracker", "tracking", "warez", "win",
+    "billig", "gewinn", "gewinnspiel", "gratis", "kostenlos", "kredit", "nackt", "rabatt", "werbung", "wetten",
+    "barato", "baratos", "citas", "clic", "desnudas", "ganar", "premio", "prestamo", "prestamos", "publicidad", "sorteo",
+    "cadeau", "credit", "gagner", "gratuit", "nue", "nues", "pari", "publicite", "rencontre", "rencontres",
 )
 SOFT_HITS = 2
 

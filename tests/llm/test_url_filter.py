@@ -19,6 +19,11 @@ CASES = [
     ("http://free-bets.example.net/en", "free-bets.example.net", "/en", None, "block"),
     ("http://free-free.example.net/en", "free-free.example.net", "/en", None, "allow"),
     ("http://alphabets.freedom.net/", "alphabets.freedom.net", "/", None, "allow"),
+    ("http://ads-track.example.net/en", "ads-track.example.net", "/en", None, "block"),
+    ("http://x.net/gratis/GEWINNSPIEL", "x.net", "/gratis/GEWINNSPIEL", None, "block"),
+    ("http://x.net/citas/premio", "x.net", "/citas/premio", None, "block"),
+    ("http://x.net/machines-a-sous", "x.net", "/machines-a-sous", None, "block"),
+    ("http://x.net/rencontre", "x.net", "/rencontre", None, "allow"),
     ("no scheme casino", "", "", None, "block"),
     ("a://b://c/d", "b:", "//c/d", None, "allow"),
     ("http://É.net/É\n?q", "É.net", "/É\n", None, "allow"),
