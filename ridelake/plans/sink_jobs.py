@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.plans.enrich_jobs import ENRICH_BOTH_SQL, enriched_trips, trip_fact
+from ridelake.plans.enrich_jobs import ENRICH_BOTH_SQL, enriched_trips, trip_fact, zone_dimension
+from ridelake.plans.ingest import write_enriched
 from ridelake.plans.trip_jobs import DEDUP_TRIPS_SQL
 from ridelake.schemas import TYPED_TRIP_SCHEMA
 from ridelake.sinks import parquet, workspace
@@ -19,7 +20,7 @@ from ridelake.sinks import parquet, workspace
 def sink_parquet_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Write under ``trips_by_date/date=<value>/`` and read back with the fixed schema."""
     out = workspace.run_folder(spark, "sink-partitioned")
-    path = parquet.write_partitioned(enriched_trips(spark, folder), out, ["date"])
+    path = write_enriched(trip_fact(spark, folder), zone_dimension(spark, folder), out)
     return parquet.read_partitioned(spark, path)
 
 
@@ -39,9 +40,9 @@ SINK_PARQUET_MULTI_COLUMN_SQL = ENRICH_BOTH_SQL
 def sink_parquet_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the same rows twice to a new dataset; every row comes back twice."""
     out = workspace.run_folder(spark, "sink-append")
-    rows = enriched_trips(spark, folder)
-    parquet.write_partitioned(rows, out, ["date"])
-    path = parquet.write_partitioned(rows, out, ["date"])
+    fact, zones = trip_fact(spark, folder), zone_dimension(spark, folder)
+    write_enriched(fact, zones, out)
+    path = write_enriched(fact, zones, out)
     return parquet.read_partitioned(spark, path)
 
 
@@ -53,9 +54,9 @@ OVERWRITE_BEFORE_DATE = "20170201"
 def sink_parquet_overwrite(spark: SparkSession, folder: str, before: str = OVERWRITE_BEFORE_DATE) -> DataFrame:
     """Write everything, then replace the whole dataset with the rows dated before ``before``."""
     out = workspace.run_folder(spark, "sink-overwrite")
-    rows = enriched_trips(spark, folder)
-    parquet.write_partitioned(rows, out, ["date"])
-    path = parquet.write_partitioned(rows.where(F.col("date") < before), out, ["date"], overwrite=True)
+    fact, zones = trip_fact(spark, folder), zone_dimension(spark, folder)
+    write_enriched(fact, zones, out)
+    path = write_enriched(fact.where(F.col("date") < before), zones, out, overwrite=True)
     return parquet.read_partitioned(spark, path)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 
 from ridelake.plans import ingest
 from ridelake.sinks import parquet
-from tests.recovery_inputs import HEADER, write_landing
+from tests.made_up_trips import trip, trips
+from tests.recovery_inputs import HEADER, write_landing, zones
 
 
 def _zones_file(folder):
@@ -88,3 +90,15 @@ def test_command_line_fails_with_an_error_status(landing, tmp_path):
     )
     assert run.returncode != 0
     assert b"missing.geojson" in run.stderr
+
+
+def test_trips_are_regrouped_before_they_get_zones(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(parquet, "write_partitioned", lambda df, *_, **options: written.append((df, options["regroup"])))
+    made_up = trips(spark, [trip(dt.datetime(2017, 2, 1, 8), 10, "1")])
+    ingest.write_enriched(made_up, zones(spark), str(tmp_path))
+    ingest.write_enriched(made_up, zones(spark), str(tmp_path), "pickup_borough")
+    (by_date, regroup), (_, regroup_by_borough) = written
+    plan = by_date._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Join LeftOuter") < plan.index("RebalancePartitions")
+    assert regroup is None and regroup_by_borough == "rebalance"
