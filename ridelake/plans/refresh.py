@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import enrich as E
+from ridelake.operators.trips import row_digest
 from ridelake.schemas import TYPED_TRIP_COLUMNS, ZONE_ATTRIBUTES
 from ridelake.sinks import parquet
-from ridelake.sinks.workspace import cut_lineage
+from ridelake.sinks.workspace import cut_lineage, remove_run_folder, run_folder
 
 LOCATIONS = ["pickup_location_id", "dropoff_location_id"]
 ATTRIBUTES = [f"{role}_{name}" for role in ("pickup", "dropoff") for name, _ in ZONE_ATTRIBUTES]
@@ -18,16 +19,18 @@ def outdated_dates(stored: DataFrame, zones: DataFrame) -> DataFrame:
     """The dates of ``stored`` enriched trips whose zone columns or copies differ from what ``zones`` give.
 
     Per date and pair of locations, the stored attributes and the number of copies of each trip are
-    compared with those that the zones would give that pair. Only counts and one hash per
-    trip are shuffled, not the trips.
+    compared with those that the zones would give that pair. Only counts and hashes of each
+    trip and its attributes are shuffled, not the trips.
     """
-    trip = F.xxhash64(*TYPED_TRIP_COLUMNS)
-    copies = (F.count(F.lit(1)) / F.count_distinct(trip)).alias("copies")
-    held = cut_lineage(stored.groupBy("date", *LOCATIONS, *ATTRIBUTES).agg(copies))
+    keys = ["date", *LOCATIONS, "digest_1", "digest_2"]
+    trip = F.xxhash64(*TYPED_TRIP_COLUMNS).alias("trip")
+    copies = (F.count(F.lit(1)) / F.count_distinct("trip")).alias("copies")
+    held = cut_lineage(stored.select("date", *LOCATIONS, *row_digest(ATTRIBUTES), trip).groupBy(*keys).agg(copies))
     pairs = held.select("date", *LOCATIONS).distinct()
-    wanted = E.enrich_both(pairs, zones).groupBy("date", *LOCATIONS, *ATTRIBUTES).agg(F.count(F.lit(1)).cast("double").alias("copies"))
+    given = E.enrich_both(pairs, zones).select("date", *LOCATIONS, *row_digest(ATTRIBUTES))
+    wanted = given.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("copies"))
     sides = held.withColumn("side", F.lit(1)).unionByName(wanted.withColumn("side", F.lit(-1)))
-    differing = sides.groupBy("date", *LOCATIONS, *ATTRIBUTES, "copies").agg(F.sum("side").alias("side")).where("side != 0")
+    differing = sides.groupBy(*keys, "copies").agg(F.sum("side").alias("side")).where("side != 0")
     return differing.select("date").distinct()
 
 
@@ -42,6 +45,9 @@ def refresh_zone_attributes(spark: SparkSession, dataset: str, zones: DataFrame)
     dates = sorted(row.date for row in outdated_dates(stored, zones).collect())
     if dates:
         trips = stored.where(F.col("date").isin(dates)).select(*TYPED_TRIP_COLUMNS).dropDuplicates()
-        # Stored apart first, as the folders read are those replaced.
-        parquet.replace_partitions(cut_lineage(E.enrich_both(trips, zones)), dataset, ["date"])
+        # Stored apart first, as the folders read are those replaced; without zones, which are added on the way back.
+        apart = run_folder(spark, "refreshed-trips")
+        trips.write.parquet(apart)
+        parquet.replace_partitions(E.enrich_both(spark.read.schema(trips.schema).parquet(apart), zones), dataset, ["date"])
+        remove_run_folder(spark, apart)
     return dates
