@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.enrich import maybe_broadcast
 from ridelake.plans.dispatch import detected_trip_fact
 from ridelake.schemas import TYPED_TRIP_COLUMNS
-from ridelake.sinks.workspace import cut_lineage, run_folder
+from ridelake.sinks.workspace import cut_lineage, remove_run_folder, run_folder
 
 FILES = 64
 BANDS = 8
@@ -45,10 +45,13 @@ def with_file_numbers(trips: DataFrame, files: int = FILES, bands: int = BANDS)
 
 def write_clustered(trips: DataFrame, path: str, files: int = FILES, bands: int = BANDS) -> None:
     """Write ``trips`` to the new folder ``path`` as about ``files`` files, each for some locations and times."""
-    numbered = cut_lineage(with_file_numbers(trips, files, bands))
+    spark, apart = trips.sparkSession, run_folder(trips.sparkSession, "unclustered-trips")
+    trips.write.parquet(apart)  # the cuts and the files are both made from these
+    numbered = with_file_numbers(spark.read.schema(trips.schema).parquet(apart), files, bands)
     last = numbered.agg(F.max("file_number")).first()[0] or 0
     dealt = numbered.repartitionById(last + 1, F.col("file_number").cast("int")).drop("file_number")
     dealt.sortWithinPartitions("pickup_location_id", "pickup_timestamp").write.parquet(path)
+    remove_run_folder(spark, apart)
 
 
 def cluster_trips_by_zone_and_time(spark: SparkSession, folder: str) -> DataFrame:
