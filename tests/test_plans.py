@@ -92,3 +92,4 @@ def test_quality_report_scans_the_trips_once(spark, small_tables):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert len(scans) == 1
     assert "Python" not in plan
+    assert "fare_amount" not in "".join(line for line in plan.splitlines() if "HashAggregate" in line)
