@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ridelake.functions import parsing as P
 from ridelake.operators import cleaning as C
 from ridelake.operators import trips as T
-from ridelake.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TYPED_TRIP_SCHEMA
+from ridelake.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TYPED_TRIP_COLUMNS, TYPED_TRIP_SCHEMA
+from tests.made_up_trips import trip, trips
 
 # A made-up trip for the tests; each case below changes one of its raw values.
 BASE = {
@@ -222,3 +223,15 @@ def test_a_trailing_newline_is_not_a_time(spark):
 
     df = spark.createDataFrame([("13/01/2017 02:29:46 PM\n",), ("13/01/2017 02:29:46 PM",)], "t string")
     assert [r.p is None for r in df.select(parsing.parse_trip_time("t").alias("p")).collect()] == [True, False]
+
+
+def test_only_repeated_trips_are_grouped_whole(spark):
+    start = dt.datetime(2017, 1, 1)
+    plain = trip(start, 5, "1")
+    at = TYPED_TRIP_COLUMNS.index("trip_distance")
+    # Zeros of either sign are equal, as are NaNs and NULLs.
+    odd = [(*plain[:at], distance, *plain[at + 1 :]) for distance in (0.0, -0.0, float("nan"), float("nan"), None, None)]
+    single = [trip(start + dt.timedelta(minutes=i), 5, "1") for i in range(50)]
+    report = T.duplicate_trip_report(trips(spark, odd + single))
+    assert [r.copies for r in report.collect()] == [2, 2, 2]
+    assert "LeftSemi" in report._jdf.queryExecution().executedPlan().toString()
