@@ -38,11 +38,14 @@ SINK_PARQUET_MULTI_COLUMN_SQL = ENRICH_BOTH_SQL
 
 
 def sink_parquet_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the same rows twice to a new dataset; every row comes back twice."""
+    """Append the same rows twice to a new dataset; every row comes back twice.
+
+    The trips are cleaned, de-duplicated and grouped by date once, in a table that both appends read.
+    """
     out = workspace.run_folder(spark, "sink-append")
-    fact, zones = trip_fact(spark, folder), zone_dimension(spark, folder)
-    write_enriched(fact, zones, out)
-    path = write_enriched(fact, zones, out)
+    fact, zones = build_trip_fact_table(spark, folder), zone_dimension(spark, folder)
+    write_enriched(fact, zones, out, regroup=None)
+    path = write_enriched(fact, zones, out, regroup=None)
     return parquet.read_partitioned(spark, path)
 
 

@@ -93,3 +93,20 @@ def test_quality_report_scans_the_trips_once(spark, small_tables):
     assert len(scans) == 1
     assert "Python" not in plan
     assert "fare_amount" not in "".join(line for line in plan.splitlines() if "HashAggregate" in line)
+
+
+def test_appends_clean_the_trips_once(spark, small_tables, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from ridelake.plans import sink_jobs
+
+    fact, read = sink_jobs.trip_fact(spark, small_tables), spark.sparkContext.accumulator(0)
+
+    def counted(date):
+        read.add(1)
+        return True
+
+    seen = F.udf(counted, "boolean").asNondeterministic()
+    monkeypatch.setattr(sink_jobs, "trip_fact", lambda *_: fact.where(seen("date")))
+    assert sink_jobs.sink_parquet_append(spark, small_tables).count() >= 2 * fact.count()
+    assert read.value == fact.count()
