@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.words import line_tokens, mix
 from ridelake.operators.components import smallest_reachable
 from ridelake.operators.enrich import maybe_broadcast
-from ridelake.sinks.workspace import cut_lineage
+from ridelake.sinks.workspace import cut_lineage, free_unused_files
 from ridelake.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -139,6 +139,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     postings = lines.agg(F.sum(F.size("tokens"))).first()[0] or 0
     members = _with_partners(sets, similarity, frequent, 1 + postings // HELD_POSTINGS)
     members = cut_lineage(members.dropDuplicates(["key", "doc_id", "line"]).withColumn("load", load))
+    free_unused_files(docs.sparkSession)  # the postings
     # Of tokens shared by the same lines, the first in order stands for all.
     groups = members.groupBy("key").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", "line")).alias("who"), F.sum("place").alias("places"), F.ceil(F.sum("load")).alias("parts")
@@ -146,11 +147,13 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     groups = groups.where("n > 1").groupBy("who", "n").agg(F.min_by(F.struct("key", "parts"), F.struct("places", "key")).alias("first"))
     members = cut_lineage(members.join(groups.select("first.*"), "key"))
     tokens = maybe_broadcast(cut_lineage(_token_sets(docs, members.select("doc_id", "line").distinct(), ranks)))
+    free_unused_files(docs.sparkSession)
 
     # Each part of a group is joined up in itself, then across parts.
     part = F.pmod(F.xxhash64("doc_id", "line"), "parts")
     alone = members.withColumn("cell", part).withColumn("class", item)
     links = cut_lineage(_links(alone.join(tokens, ["doc_id", "line"]), similarity))
+    free_unused_files(docs.sparkSession)  # the token sets that travelled
     crowded = members.where("parts > 1")
     if not crowded.isEmpty():
         across = _across_parts(crowded, smallest_reachable(links)).join(tokens, ["doc_id", "line"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from ridelake.sinks import workspace
@@ -56,3 +58,20 @@ def test_local_session_without_a_folder_gets_its_own():
     context = _Context("local[2]")
     folder = workspace.checkpoint_folder(_Session(context))
     assert folder.endswith("/set") and context.getCheckpointDir() == folder
+
+
+def test_shuffle_files_of_stored_results_are_deleted(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    workspace.free_unused_files(spark)
+    before = shuffle_files()
+    stored = workspace.cut_lineage(spark.range(1000).repartition(3, "id"))
+    made = shuffle_files() - before
+    assert made and stored.count() == 1000
+    workspace.free_unused_files(spark)
+    end = time.monotonic() + 20  # Spark deletes them in the background
+    while made & shuffle_files() and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not made & shuffle_files()
