@@ -106,8 +106,7 @@ def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Lang
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            grams = [present_grams(text) for text in batch["text"]]
-            batch["grams"] = [None if g is None else np.packbits(g).tobytes() for g in grams]
+            batch["grams"] = [None if (g := present_grams(text)) is None else np.packbits(g).tobytes() for text in batch["text"]]
             yield batch.loc[batch["grams"].notna(), ["lang", "place", "grams"]]
 
     sample = labelled.select("lang", place.alias("place"), F.coalesce("text", F.lit("")).alias("text"))
@@ -143,7 +142,8 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
                         langs[i], scores[i] = model.languages[best], min(1.0, max(0.0, (float(value) + 1) / 2))
             yield pd.DataFrame({"lang": langs, "score": scores})
 
-    return predicted(F.coalesce(text, F.lit("")))
+    # Spark would run a deterministic function again for each filter on its result.
+    return predicted.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def held_out(doc_id: Column) -> Column:

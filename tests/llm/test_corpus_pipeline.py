@@ -41,3 +41,9 @@ def test_no_documents(spark, small_tables):
     docs = read_table(spark, small_tables, "documents").where("false")
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_tables).count() == 0, name
+
+
+def test_languages_are_predicted_once(spark, small_tables):
+    kept = corpus_pipeline.keep_known_languages(spark, read_table(spark, small_tables, "documents"), small_tables)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
