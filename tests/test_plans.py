@@ -92,7 +92,8 @@ def test_quality_report_scans_the_trips_once(spark, small_tables):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert len(scans) == 1
     assert "Python" not in plan
-    assert "fare_amount" not in "".join(line for line in plan.splitlines() if "HashAggregate" in line)
+    keys = [line.split("hashpartitioning(")[1].split(")")[0] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert max(key.count("#") for key in keys) == 4  # file, reason and a digest of two numbers, not the trip's values
 
 
 def test_appends_clean_the_trips_once(spark, small_tables, monkeypatch):
